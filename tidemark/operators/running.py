@@ -1,0 +1,48 @@
+"""Running totals over long ordered partitions, in two levels.
+
+A plain window over a whole partition (a file, a source) puts it into one
+task.  Here rows are cut into blocks of ``block_size`` consecutive order
+values: each block is summed on its own, the block totals (one row per block)
+get their own running sum, and each row adds the total of the blocks before
+its own.  No task ever holds more than one block.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tidemark.functions.columns import col, internal
+
+DEFAULT_BLOCK = 1 << 16
+
+
+def running_sum(
+    df: DataFrame,
+    partition_cols: Sequence[str],
+    order_col: str,
+    value: Column,
+    out_col: str,
+    inclusive: bool = True,
+    block_size: int = DEFAULT_BLOCK,
+) -> DataFrame:
+    """Add ``out_col``: the sum of ``value`` over the partition up to this row.
+
+    ``order_col`` must be an integer column unique within a partition (a line
+    number).  With ``inclusive=False`` the row's own value is left out.
+    """
+    blk, val, within, total, carry = (internal(n) for n in ("blk", "val", "within", "total", "carry"))
+    parts = [col(c) for c in partition_cols]
+    d = df.withColumns({blk: F.floor(col(order_col) / F.lit(block_size)), val: value})
+    w_in = Window.partitionBy(*parts, F.col(blk)).orderBy(col(order_col)).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    d = d.withColumn(within, F.sum(F.col(val)).over(w_in))
+    totals = d.groupBy(*parts, F.col(blk)).agg(F.sum(F.col(val)).alias(total))
+    w_blk = Window.partitionBy(*parts).orderBy(F.col(blk)).rowsBetween(Window.unboundedPreceding, -1)
+    carries = totals.select(*parts, F.col(blk), F.coalesce(F.sum(F.col(total)).over(w_blk), F.lit(0)).alias(carry))
+    out = d.join(carries, [*partition_cols, blk])
+    result = F.col(carry) + F.col(within) - (F.lit(0) if inclusive else F.col(val))
+    return out.withColumn(out_col, result).drop(blk, val, within, carry)
