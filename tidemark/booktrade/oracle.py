@@ -1,0 +1,3 @@
+"""DuckDB statements of what some jobs return, over the tables as views of their names."""
+
+ORACLE_SQL: dict[str, str] = {}

@@ -78,8 +78,9 @@ def change_history(
     Output columns: ``order_col`` (the run), ``run_seq`` (1 for the first run),
     ``change_type`` (insert, update, delete or unchanged), the key columns,
     ``old`` (stored row before the run; NULL for inserts), ``new`` (the
-    snapshot's row; NULL for deletes) and ``stored`` (stored row after the run;
-    NULL for deletes).  Row structs hold all declared columns, plus the digests
+    snapshot's row; NULL for deletes), ``stored`` (stored row after the run;
+    NULL for deletes) and ``prior`` (the key's row in the previous snapshot,
+    NULL when it was absent there).  Row structs hold all declared columns, plus the digests
     in digest mode.  A key with two different rows in one snapshot fails the
     evaluation.
     """
@@ -110,7 +111,13 @@ def change_history(
         .otherwise(F.lit(UPDATE))
     )
     kind_col = internal("kind")
-    d = d.select("*", kind.alias(kind_col), F.lead(col(order_col)).over(w).alias(internal("after")))
+    prior = F.when(seen_before.eqNullSafe(F.col(internal("prev"))), F.lag(F.col(row)).over(w))
+    d = d.select(
+        "*",
+        kind.alias(kind_col),
+        F.lead(col(order_col)).over(w).alias(internal("after")),
+        prior.alias(internal("prior")),
+    )
 
     started = F.when(F.col(kind_col) != UNCHANGED, F.col(row))
     stored = F.last(started, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -126,6 +133,7 @@ def change_history(
         F.when(F.col(kind_col) != INSERT, F.col(internal("before"))).otherwise(no_row).alias("old"),
         F.col(row).alias("new"),
         F.col(internal("stored")).alias("stored"),
+        F.col(internal("prior")).alias("prior"),
     )
     nxt = F.col(internal("next"))
     vanishes = nxt.isNotNull() & (F.col(internal("after")).isNull() | (F.col(internal("after")) != nxt))
@@ -138,6 +146,7 @@ def change_history(
             F.col(internal("stored")).alias("old"),
             no_row.alias("new"),
             no_row.alias("stored"),
+            F.col(row).alias("prior"),
         ),
     )
     events = d.select(F.inline(F.filter(F.array(present, gone), lambda e: e.isNotNull())))
@@ -146,7 +155,7 @@ def change_history(
         for c in spec.key_columns
     ]
     return events.select(
-        F.col("run").alias(order_col), "run_seq", "change_type", *keys, "old", "new", "stored"
+        F.col("run").alias(order_col), "run_seq", "change_type", *keys, "old", "new", "stored", "prior"
     )
 
 

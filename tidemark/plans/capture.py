@@ -127,10 +127,9 @@ def capture(
         path = state_path(root, previous_run)
         if not state_exists(spark, path, rows.schema):
             raise MissingStateError(f"no state stored for run {previous_run} at {path}")
+        # An empty stored state aligns every row as an insert, exactly as an initial load.
         previous = read_state(spark, path, rows.schema)
         _check_state_columns(previous, rows)
-        if previous.isEmpty():
-            previous = None
 
     pairs = initial_pairs(rows, spec, compare) if previous is None else align(previous, rows, spec, compare)
     pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
@@ -165,17 +164,23 @@ def capture_chain(
     order_col: str = "extract_id",
     runs: Sequence | None = None,
     previous_run=None,
+    stage: bool = True,
     **options,
 ) -> list[CaptureResult]:
     """Run :func:`capture` once per snapshot in ``runs`` order (default: ascending ``order_col``).
 
     Each run reads the state the run before it wrote.  ``previous_run`` names
     an existing state to continue from; by default the first run is an initial
-    load.  Each run's snapshot is selected with a filter on ``order_col``, which
-    prunes partitions or row groups of a partitioned source.
+    load.  With ``stage=True`` (default) the snapshots are first written once
+    under ``<root>/snapshots`` partitioned by ``order_col``, so each run reads
+    only its own partition instead of scanning or recomputing every snapshot.
     """
     if runs is None:
         runs = run_order(snapshots, order_col)
+    if stage:
+        staged = f"{root}/snapshots"
+        snapshots.write.mode("overwrite").partitionBy(order_col).parquet(staged)
+        snapshots = snapshots.sparkSession.read.schema(snapshots.schema).parquet(staged)
     results = []
     for run in runs:
         snapshot = snapshots.where(col(order_col) == F.lit(run)).drop(order_col)

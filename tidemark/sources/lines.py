@@ -118,8 +118,8 @@ def malformed(records: DataFrame) -> DataFrame:
     return records.where(F.size("fields") != F.size("header")).withColumn("reason", reason)
 
 
-def conform_records(records: DataFrame, spec: ChangeSpec) -> DataFrame:
-    """Declared columns taken by header name from well-formed records.
+def conform_records(records: DataFrame, spec: ChangeSpec, only_well_formed: bool = True) -> DataFrame:
+    """Declared columns taken by header name from records (well-formed ones by default).
 
     Files whose header lacks a declared column are left out whole; undeclared
     columns are dropped; reordered columns land under their own names.
@@ -127,6 +127,7 @@ def conform_records(records: DataFrame, spec: ChangeSpec) -> DataFrame:
     declared = F.array(*[F.lit(c) for c in spec.columns])
     complete = F.forall(declared, lambda c: F.array_contains(F.col("header"), c))
     m = internal("m")
-    rows = well_formed(records).where(complete).withColumn(m, field_map(F.col("header"), F.col("fields")))
+    kept = well_formed(records) if only_well_formed else records
+    rows = kept.where(complete).withColumn(m, field_map(F.col("header"), F.col("fields")))
     keep = [c for c in records.columns if c not in ("record", "raw", "fields", "header")]
     return rows.select(*[col(c) for c in keep], *[F.element_at(F.col(m), F.lit(c)).alias(c) for c in spec.columns])
