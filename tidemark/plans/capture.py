@@ -41,7 +41,7 @@ from tidemark.operators.dedupe import DUPLICATE_KEY_MESSAGE, DuplicateKeyError,
 from tidemark.operators.history import run_order
 from tidemark.sources.changes import read_changes, write_changes
 from tidemark.sources.csv import conform
-from tidemark.sources.state import read_state, state_exists, write_state
+from tidemark.sources.state import read_state, state_exists, stored_columns, write_state
 from tidemark.spec import ChangeSpec, RoleError
 
 
@@ -81,10 +81,11 @@ class CaptureResult:
         return read_state(spark, self.state_path, self.row_schema)
 
 
-def _check_state_columns(previous: DataFrame, rows: DataFrame) -> None:
-    if previous.columns != rows.columns:
+def _check_state_columns(spark: SparkSession, path: str, rows: DataFrame) -> None:
+    stored = stored_columns(spark, path)
+    if stored is not None and stored != rows.columns:
         raise RoleError(
-            f"stored columns {previous.columns} differ from the declared columns {rows.columns}; "
+            f"stored columns {stored} differ from the declared columns {rows.columns}; "
             "changing roles or column order needs a new chain"
         )
 
@@ -128,8 +129,8 @@ def capture(
         if not state_exists(spark, path, rows.schema):
             raise MissingStateError(f"no state stored for run {previous_run} at {path}")
         # An empty stored state aligns every row as an insert, exactly as an initial load.
+        _check_state_columns(spark, path, rows)
         previous = read_state(spark, path, rows.schema)
-        _check_state_columns(previous, rows)
 
     pairs = initial_pairs(rows, spec, compare) if previous is None else align(previous, rows, spec, compare)
     pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
