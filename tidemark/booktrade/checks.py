@@ -209,3 +209,106 @@ def from_state_layout(spark: SparkSession, tables: str, extract_id: int = LAST_E
     spec = roles(spark, tables, CATALOG)
     stored = to_state_layout(fingerprint(extract(catalog_lines(spark, tables), extract_id), spec), spec)
     return from_layout(stored, spec)
+
+
+# DuckDB statements of what the checks return, over the tables as views of their names.
+EXTRACT_PROFILE_SQL = """
+SELECT extract_id,
+       count(*) AS lines,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM catalog_extracts d WHERE d.extract_id = c.extract_id)) AS distinct_rows,
+       count(DISTINCT isbn_10) AS distinct_keys,
+       count(*) FILTER (WHERE price IS NULL) AS null_price,
+       count(*) FILTER (WHERE price = '') AS empty_price,
+       count(*) FILTER (WHERE qty_in_stock IS NULL) AS null_qty
+FROM catalog_extracts c GROUP BY extract_id
+"""
+
+DEDUPE_EXTRACT_SQL = "SELECT DISTINCT * FROM catalog_extracts"
+
+NULL_TEXT_CONFLICTS_SQL = """
+SELECT DISTINCT extract_id, isbn_10, column_name FROM (
+  SELECT extract_id, isbn_10, 'publisher' AS column_name FROM catalog_extracts WHERE publisher = 'null'
+  UNION ALL SELECT extract_id, isbn_10, 'price' FROM catalog_extracts WHERE price = 'null'
+  UNION ALL SELECT extract_id, isbn_10, 'qty_in_stock' FROM catalog_extracts WHERE qty_in_stock = 'null'
+)
+"""
+
+DIGEST_COLLISIONS_SQL = """
+SELECT extract_id, key_text, count(*) AS keys FROM (
+  SELECT DISTINCT extract_id, warehouse_code, bin_code, isbn_10,
+         coalesce(warehouse_code, 'null') || coalesce(bin_code, 'null') || coalesce(isbn_10, 'null') AS key_text
+  FROM stock_extracts
+) GROUP BY extract_id, key_text HAVING count(*) >= 2
+"""
+
+TRUNCATED_EXTRACT_GUARD_SQL = """
+WITH k AS (
+  SELECT 'catalog' AS source, extract_id, count(*) AS keys
+  FROM (SELECT DISTINCT extract_id, isbn_10 FROM catalog_extracts) GROUP BY extract_id
+  UNION ALL
+  SELECT 'stock', extract_id, count(*)
+  FROM (SELECT DISTINCT extract_id, warehouse_code, bin_code, isbn_10 FROM stock_extracts) GROUP BY extract_id
+), p AS (
+  SELECT *, lag(keys) OVER (PARTITION BY source ORDER BY extract_id) AS previous_keys FROM k
+)
+SELECT source, extract_id, keys, previous_keys, keys * 2 < previous_keys AS flagged FROM p WHERE previous_keys IS NOT NULL
+"""
+
+ROLE_VALIDATION_SQL = r"""
+WITH n AS (
+  SELECT *, lower('PCP' || regexp_replace(column_name, '[\s,;{}()]+', '_', 'g')) AS folded FROM role_specs
+)
+SELECT source, 'no_key' AS problem, CAST(NULL AS VARCHAR) AS column_name
+FROM role_specs GROUP BY source HAVING NOT bool_or(is_key AND NOT is_ignored)
+UNION ALL SELECT source, 'key_and_ignored', column_name FROM role_specs WHERE is_key AND is_ignored
+UNION ALL SELECT source, 'reserved_name', column_name FROM role_specs
+  WHERE lower(column_name) IN ('keyhash', 'nonkeyhash', 'currentkeyhash', 'currentnonkeyhash')
+UNION ALL SELECT a.source, 'name_collision', a.column_name FROM n a
+  WHERE (SELECT count(*) FROM n b WHERE b.source = a.source AND b.folded = a.folded) > 1
+"""
+
+COLUMN_ROLES_SQL = """
+SELECT source,
+       coalesce(list(column_name ORDER BY position) FILTER (WHERE is_key AND NOT is_ignored), []) AS key_columns,
+       coalesce(list(column_name ORDER BY position) FILTER (WHERE NOT is_key AND NOT is_ignored), []) AS compared_columns,
+       coalesce(list(column_name ORDER BY position) FILTER (WHERE is_ignored), []) AS ignored_columns
+FROM role_specs GROUP BY source
+"""
+
+TO_STATE_LAYOUT_SQL = r"""
+SELECT source, position, column_name, 'PCP' || regexp_replace(column_name, '[\s,;{}()]+', '_', 'g') AS state_name
+FROM role_specs
+"""
+
+NULL_TOKEN_CONCAT_SQL = """
+SELECT DISTINCT extract_id, isbn_10, coalesce(isbn_10, 'null') AS key_text,
+       coalesce(publisher, 'null') || coalesce(price, 'null') || coalesce(qty_in_stock, 'null') AS value_text
+FROM catalog_extracts
+"""
+
+KEY_DIGEST_SQL = """
+SELECT extract_id, warehouse_code, bin_code, isbn_10,
+       md5(coalesce(warehouse_code, 'null') || coalesce(bin_code, 'null') || coalesce(isbn_10, 'null')) AS keyhash
+FROM stock_extracts
+"""
+
+VALUE_DIGEST_SQL = """
+SELECT DISTINCT extract_id, isbn_10,
+       md5(coalesce(publisher, 'null') || coalesce(price, 'null') || coalesce(qty_in_stock, 'null')) AS nonkeyhash
+FROM catalog_extracts
+"""
+
+ADD_FINGERPRINTS_SQL = """
+SELECT *, md5(coalesce(isbn_10, 'null')) AS keyhash,
+       md5(coalesce(publisher, 'null') || coalesce(price, 'null') || coalesce(qty_in_stock, 'null')) AS nonkeyhash
+FROM catalog_extracts
+"""
+
+STRIP_FINGERPRINTS_SQL = "SELECT * FROM catalog_extracts"
+
+FROM_STATE_LAYOUT_SQL = f"""
+SELECT isbn_10, title, author, publisher, price, qty_in_stock, md5(coalesce(isbn_10, 'null')) AS keyhash,
+       md5(coalesce(publisher, 'null') || coalesce(price, 'null') || coalesce(qty_in_stock, 'null')) AS nonkeyhash
+FROM (SELECT DISTINCT isbn_10, title, author, publisher, price, qty_in_stock
+      FROM catalog_extracts WHERE extract_id = {LAST_EXTRACT})
+"""

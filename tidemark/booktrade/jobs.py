@@ -13,6 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
+from tidemark.booktrade.chain_sql import (
+    CATALOG_DIGEST_EVENTS_SQL,
+    CATALOG_EVENTS_SQL,
+    STOCK_EVENTS_SQL,
+    STOCK_KEYS,
+    STOCK_VALUES,
+    emitted,
+)
 from tidemark.booktrade.partner import conflicting_records, partner_snapshots
 from tidemark.booktrade.tables import (
     CATALOG,
@@ -278,3 +286,61 @@ def capture_many_sources(spark: SparkSession, tables: str, root: str | None = No
     for more in counted[1:]:
         out = out.unionByName(more)
     return out.select("source", EXTRACT, "change_type", F.col("keys").cast("bigint"))
+
+
+# DuckDB statements of what the jobs return, over the tables as views of their names.
+def _changes_sql(events: str, where: str, extra: str = "", with_run: bool = True) -> str:
+    run = "extract_id, " if with_run else ""
+    return events + f"""
+SELECT {run}change_type, {emitted(CATALOG_COLUMNS)}{extra}
+FROM events WHERE change_type <> 'unchanged' {where}
+"""
+
+
+def _state_sql(where: str, select: str | None = None) -> str:
+    cols = select or ", ".join(f"s_{c} AS {c}" for c in CATALOG_COLUMNS)
+    return CATALOG_EVENTS_SQL + f"""
+SELECT {cols} FROM events WHERE change_type <> 'delete' AND {where}
+"""
+
+
+CAPTURE_CHANGES_SQL = _changes_sql(CATALOG_EVENTS_SQL, f"AND extract_id = {LAST_EXTRACT}", with_run=False)
+INITIAL_LOAD_SQL = _changes_sql(CATALOG_EVENTS_SQL, "AND seq = 1", with_run=False)
+CAPTURE_ALL_EXTRACTS_SQL = _changes_sql(CATALOG_EVENTS_SQL, "")
+CAPTURE_DIGEST_MODE_SQL = _changes_sql(
+    CATALOG_DIGEST_EVENTS_SQL,
+    "",
+    ", md5(coalesce(CASE WHEN change_type = 'delete' THEN o_isbn_10 ELSE n_isbn_10 END, 'null')) AS keyhash, "
+    "md5(" + " || ".join(
+        f"coalesce(CASE WHEN change_type = 'delete' THEN o_{c} ELSE n_{c} END, 'null')" for c in ("publisher", "price", "qty_in_stock")
+    ) + ") AS nonkeyhash",
+)
+CHANGE_CSV_EXPORT_SQL = CATALOG_EVENTS_SQL + f"""
+SELECT change_type, {", ".join(f"nullif(CASE WHEN change_type = 'delete' THEN o_{c} ELSE n_{c} END, '') AS {c}" for c in CATALOG_COLUMNS)}
+FROM events WHERE change_type <> 'unchanged' AND extract_id = {NEW_EXTRACT}
+"""
+STATE_WRITE_SQL = _state_sql(f"extract_id = {LAST_EXTRACT}")
+STATE_SCAN_SQL = _state_sql("seq = 1")
+STATE_ROLLOVER_SQL = CATALOG_EVENTS_SQL + """
+SELECT seq AS version, extract_id, count(*) FILTER (WHERE change_type <> 'delete') AS state_rows
+FROM events GROUP BY seq, extract_id
+"""
+STATE_CONSISTENCY_CHECK_SQL = CATALOG_EVENTS_SQL + """
+SELECT extract_id,
+       count(*) FILTER (WHERE change_type <> 'delete') AS state_rows,
+       count(*) FILTER (WHERE change_type <> 'delete') AS extract_keys,
+       count(*) FILTER (WHERE change_type <> 'delete' AND (s_publisher IS DISTINCT FROM n_publisher
+                        OR s_price IS DISTINCT FROM n_price OR s_qty_in_stock IS DISTINCT FROM n_qty_in_stock)) AS mismatches
+FROM events GROUP BY extract_id
+"""
+EXCHANGE_LEGACY_STATE_SQL = _state_sql(
+    f"extract_id = {LAST_EXTRACT}",
+    ", ".join(f"s_{c} AS PCP{c}" for c in CATALOG_COLUMNS)
+    + ", md5(coalesce(s_isbn_10, 'null')) AS currentkeyhash, md5("
+    + " || ".join(f"coalesce(s_{c}, 'null')" for c in ("publisher", "price", "qty_in_stock"))
+    + ") AS currentnonkeyhash",
+)
+CAPTURE_STOCK_CHANGES_SQL = STOCK_EVENTS_SQL + f"""
+SELECT extract_id, change_type, {emitted(STOCK_KEYS + STOCK_VALUES)}
+FROM events WHERE change_type <> 'unchanged'
+"""

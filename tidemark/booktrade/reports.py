@@ -24,6 +24,7 @@ from tidemark.booktrade.tables import (
     roles,
     stock_history,
 )
+from tidemark.booktrade.chain_sql import CATALOG_EVENTS_SQL, STOCK_EVENTS_SQL, emitted, struct_of
 from tidemark.functions.columns import col
 from tidemark.operators.align import DELETE, INSERT, UNCHANGED, UPDATE, align
 from tidemark.operators.history import emitted_row, history_changes, run_order, run_table, state_after
@@ -353,3 +354,149 @@ __all__ = [
     "validity_history",
     "warehouse_churn",
 ]
+
+
+# DuckDB statements of what the reports return, over the tables as views of their names.
+_ROW = ["isbn_10", "title", "author", "publisher", "price", "qty_in_stock"]
+_VALUES = ["title", "author", "publisher", "price", "qty_in_stock"]
+
+CHANGE_COUNTS_SQL = CATALOG_EVENTS_SQL + """
+SELECT extract_id,
+       count(*) FILTER (WHERE change_type = 'insert') AS inserted,
+       count(*) FILTER (WHERE change_type = 'update') AS updated,
+       count(*) FILTER (WHERE change_type = 'delete') AS deleted,
+       count(*) FILTER (WHERE change_type = 'unchanged') AS unchanged,
+       count(*) FILTER (WHERE change_type <> 'delete') AS state_rows
+FROM events GROUP BY extract_id
+"""
+
+PUBLISHER_CHURN_SQL = CATALOG_EVENTS_SQL + """
+SELECT extract_id, CASE WHEN change_type = 'delete' THEN o_publisher ELSE n_publisher END AS publisher,
+       count(*) FILTER (WHERE change_type = 'insert') AS inserted,
+       count(*) FILTER (WHERE change_type = 'update') AS updated,
+       count(*) FILTER (WHERE change_type = 'delete') AS deleted
+FROM events WHERE seq > 1 AND change_type <> 'unchanged' GROUP BY 1, 2
+"""
+
+TOP_CHURN_PUBLISHERS_SQL = CATALOG_EVENTS_SQL + """
+, totals AS (
+  SELECT CASE WHEN change_type = 'delete' THEN o_publisher ELSE n_publisher END AS publisher, count(*) AS changes
+  FROM events WHERE seq > 1 AND change_type <> 'unchanged' GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY changes DESC, publisher ASC NULLS LAST) AS INTEGER) AS rank, publisher, changes
+FROM totals ORDER BY changes DESC, publisher ASC NULLS LAST LIMIT 10
+"""
+
+CHANGED_COLUMNS_SQL = CATALOG_EVENTS_SQL + """
+SELECT extract_id, isbn_10,
+       list_filter([CASE WHEN o_publisher IS DISTINCT FROM n_publisher THEN 'publisher' END,
+                    CASE WHEN o_price IS DISTINCT FROM n_price THEN 'price' END,
+                    CASE WHEN o_qty_in_stock IS DISTINCT FROM n_qty_in_stock THEN 'qty_in_stock' END],
+                   lambda x: x IS NOT NULL) AS changed_columns
+FROM events WHERE change_type = 'update'
+"""
+
+COLUMN_CHANGE_FREQUENCY_SQL = CATALOG_EVENTS_SQL + """
+, per_run AS (
+  SELECT extract_id,
+         count(*) FILTER (WHERE change_type = 'update' AND o_publisher IS DISTINCT FROM n_publisher) AS publisher,
+         count(*) FILTER (WHERE change_type = 'update' AND o_price IS DISTINCT FROM n_price) AS price,
+         count(*) FILTER (WHERE change_type = 'update' AND o_qty_in_stock IS DISTINCT FROM n_qty_in_stock) AS qty_in_stock
+  FROM events WHERE seq > 1 GROUP BY extract_id
+)
+SELECT extract_id, 'publisher' AS column_name, publisher AS updates FROM per_run
+UNION ALL SELECT extract_id, 'price', price FROM per_run
+UNION ALL SELECT extract_id, 'qty_in_stock', qty_in_stock FROM per_run
+"""
+
+DIFF_SNAPSHOTS_SQL = CATALOG_EVENTS_SQL + f"""
+SELECT extract_id, change_type, isbn_10,
+       CASE WHEN p_isbn_10 IS NULL THEN NULL ELSE {{{", ".join(f"'{c}': p_{c}" for c in _VALUES)}}} END AS old,
+       CASE WHEN n_isbn_10 IS NULL THEN NULL ELSE {{{", ".join(f"'{c}': n_{c}" for c in _VALUES)}}} END AS new
+FROM events WHERE seq > 1 AND change_type <> 'unchanged'
+"""
+
+
+def _state_after_sql(extract_id: int) -> str:
+    cols = ", ".join(f"s_{c} AS {c}" for c in _ROW)
+    return CATALOG_EVENTS_SQL + f"""
+SELECT {cols} FROM events WHERE extract_id = {extract_id} AND change_type <> 'delete'
+"""
+
+
+NEXT_STATE_SQL = _state_after_sql(LAST_EXTRACT)
+APPLY_CHANGES_SQL = _state_after_sql(NEW_EXTRACT)
+REBUILD_STATE_FROM_CHANGES_SQL = _state_after_sql(LAST_EXTRACT)
+
+VALIDITY_HISTORY_SQL = CATALOG_EVENTS_SQL + f"""
+, v AS (
+  SELECT *, lead(extract_id) OVER (PARTITION BY isbn_10 ORDER BY seq) AS valid_to
+  FROM events WHERE change_type <> 'unchanged'
+)
+SELECT {", ".join(f"n_{c} AS {c}" for c in _ROW)}, extract_id AS valid_from, valid_to, valid_to IS NULL AS is_current
+FROM v WHERE change_type IN ('insert', 'update')
+"""
+
+NET_CHANGES_SQL = CATALOG_EVENTS_SQL + f"""
+, a AS (SELECT * FROM events WHERE extract_id = {FIRST_EXTRACT} AND change_type <> 'delete'),
+  b AS (SELECT * FROM events WHERE extract_id = {LAST_EXTRACT} AND change_type <> 'delete')
+SELECT CASE WHEN a.isbn_10 IS NULL THEN 'insert' WHEN b.isbn_10 IS NULL THEN 'delete' ELSE 'update' END AS change_type,
+       coalesce(b.isbn_10, a.isbn_10) AS isbn_10,
+       CASE WHEN a.isbn_10 IS NULL THEN NULL ELSE {{{", ".join(f"'{c}': a.s_{c}" for c in _VALUES)}}} END AS old,
+       CASE WHEN b.isbn_10 IS NULL THEN NULL ELSE {{{", ".join(f"'{c}': b.s_{c}" for c in _VALUES)}}} END AS new
+FROM a FULL OUTER JOIN b ON a.isbn_10 = b.isbn_10
+WHERE a.isbn_10 IS NULL OR b.isbn_10 IS NULL
+   OR a.s_publisher IS DISTINCT FROM b.s_publisher OR a.s_price IS DISTINCT FROM b.s_price
+   OR a.s_qty_in_stock IS DISTINCT FROM b.s_qty_in_stock
+"""
+
+KEY_LIFECYCLE_SQL = CATALOG_EVENTS_SQL + """
+SELECT isbn_10,
+       min(extract_id) FILTER (WHERE change_type <> 'delete') AS first_seen,
+       max(extract_id) FILTER (WHERE change_type <> 'delete') AS last_seen,
+       count(*) FILTER (WHERE change_type <> 'delete') AS extracts_present,
+       count(*) FILTER (WHERE change_type = 'insert') AS inserts,
+       count(*) FILTER (WHERE change_type = 'delete') AS deletes
+FROM events GROUP BY isbn_10
+"""
+
+REAPPEARING_KEYS_SQL = CATALOG_EVENTS_SQL + """
+, d AS (
+  SELECT isbn_10, extract_id, change_type,
+         min(extract_id) FILTER (WHERE change_type = 'insert')
+           OVER (PARTITION BY isbn_10 ORDER BY seq ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS returned_in
+  FROM events
+)
+SELECT isbn_10, extract_id AS deleted_in, returned_in FROM d WHERE change_type = 'delete' AND returned_in IS NOT NULL
+"""
+
+IGNORED_ONLY_EDITS_SQL = CATALOG_EVENTS_SQL + """
+SELECT extract_id, isbn_10, o_title AS stored_title, o_author AS stored_author, n_title AS new_title, n_author AS new_author
+FROM events
+WHERE seq > 1 AND change_type = 'unchanged' AND (o_title IS DISTINCT FROM n_title OR o_author IS DISTINCT FROM n_author)
+"""
+
+STALE_IGNORED_VALUES_SQL = CATALOG_EVENTS_SQL + """
+SELECT isbn_10, s_title AS state_title, s_author AS state_author, n_title AS extract_title, n_author AS extract_author
+FROM events
+WHERE seq = (SELECT max(seq) FROM runs) AND change_type <> 'delete'
+  AND (s_title IS DISTINCT FROM n_title OR s_author IS DISTINCT FROM n_author)
+"""
+
+MOVED_KEY_CANDIDATES_SQL = CATALOG_EVENTS_SQL + r"""
+, d AS (SELECT extract_id, isbn_10, o_publisher AS pu, o_price AS pr, o_qty_in_stock AS q,
+               upper(regexp_replace(isbn_10, '^\s+|\s+$', '', 'g')) AS norm FROM events WHERE change_type = 'delete'),
+  i AS (SELECT extract_id, isbn_10, n_publisher AS pu, n_price AS pr, n_qty_in_stock AS q,
+               upper(regexp_replace(isbn_10, '^\s+|\s+$', '', 'g')) AS norm FROM events WHERE change_type = 'insert')
+SELECT d.extract_id, d.isbn_10 AS deleted_key, i.isbn_10 AS inserted_key,
+       d.pu IS NOT DISTINCT FROM i.pu AND d.pr IS NOT DISTINCT FROM i.pr AND d.q IS NOT DISTINCT FROM i.q AS same_values
+FROM d JOIN i ON d.extract_id = i.extract_id AND d.norm = i.norm
+"""
+
+WAREHOUSE_CHURN_SQL = STOCK_EVENTS_SQL + """
+SELECT extract_id, CASE WHEN change_type = 'delete' THEN o_warehouse_code ELSE n_warehouse_code END AS warehouse_code,
+       count(*) FILTER (WHERE change_type = 'insert') AS inserted,
+       count(*) FILTER (WHERE change_type = 'update') AS updated,
+       count(*) FILTER (WHERE change_type = 'delete') AS deleted
+FROM events WHERE seq > 1 AND change_type <> 'unchanged' GROUP BY 1, 2
+"""

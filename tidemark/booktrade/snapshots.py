@@ -80,3 +80,61 @@ def unchanged_rows(spark: SparkSession, tables: str, old_extract: int = OLD_EXTR
 def nonempty_classes(spark: SparkSession, tables: str, old_extract: int = OLD_EXTRACT, new_extract: int = NEW_EXTRACT) -> DataFrame:
     """Whether each of the four change classes has any key."""
     return classes(_pairs(spark, tables, old_extract, new_extract))
+
+
+# DuckDB statements of what the jobs return, over the tables as views of their names.
+_SIDES_SQL = f"""
+WITH a AS (SELECT DISTINCT isbn_10, title, author, publisher, price, qty_in_stock
+           FROM catalog_extracts WHERE extract_id = {OLD_EXTRACT}),
+     b AS (SELECT DISTINCT isbn_10, title, author, publisher, price, qty_in_stock
+           FROM catalog_extracts WHERE extract_id = {NEW_EXTRACT}),
+     pairs AS (
+  SELECT coalesce(b.isbn_10, a.isbn_10) AS isbn_10,
+         a.isbn_10 AS a_key, a.title AS a_title, a.author AS a_author, a.publisher AS a_publisher,
+         a.price AS a_price, a.qty_in_stock AS a_qty_in_stock,
+         b.isbn_10 AS b_key, b.title AS b_title, b.author AS b_author, b.publisher AS b_publisher,
+         b.price AS b_price, b.qty_in_stock AS b_qty_in_stock,
+         a.publisher IS NOT DISTINCT FROM b.publisher AND a.price IS NOT DISTINCT FROM b.price
+           AND a.qty_in_stock IS NOT DISTINCT FROM b.qty_in_stock AS same
+  FROM a FULL OUTER JOIN b ON a.isbn_10 IS NOT DISTINCT FROM b.isbn_10
+)
+"""
+
+ALIGN_SNAPSHOTS_SQL = _SIDES_SQL + """
+SELECT isbn_10,
+       CASE WHEN a_key IS NULL THEN NULL ELSE {'title': a_title, 'author': a_author, 'publisher': a_publisher,
+            'price': a_price, 'qty_in_stock': a_qty_in_stock} END AS old,
+       CASE WHEN b_key IS NULL THEN NULL ELSE {'title': b_title, 'author': b_author, 'publisher': b_publisher,
+            'price': b_price, 'qty_in_stock': b_qty_in_stock} END AS new
+FROM pairs
+"""
+
+NEW_IMAGE_SQL = _SIDES_SQL + "SELECT * FROM b"
+OLD_IMAGE_SQL = _SIDES_SQL + "SELECT * FROM a"
+
+INSERTED_ROWS_SQL = _SIDES_SQL + """
+SELECT b_key AS isbn_10, b_title AS title, b_author AS author, b_publisher AS publisher, b_price AS price,
+       b_qty_in_stock AS qty_in_stock FROM pairs WHERE a_key IS NULL
+"""
+
+DELETED_ROWS_SQL = _SIDES_SQL + """
+SELECT a_key AS isbn_10, a_title AS title, a_author AS author, a_publisher AS publisher, a_price AS price,
+       a_qty_in_stock AS qty_in_stock FROM pairs WHERE b_key IS NULL
+"""
+
+UPDATED_ROWS_SQL = _SIDES_SQL + """
+SELECT b_key AS isbn_10, b_title AS title, b_author AS author, b_publisher AS publisher, b_price AS price,
+       b_qty_in_stock AS qty_in_stock FROM pairs WHERE a_key IS NOT NULL AND b_key IS NOT NULL AND NOT same
+"""
+
+UNCHANGED_ROWS_SQL = _SIDES_SQL + """
+SELECT a_key AS isbn_10, a_title AS title, a_author AS author, a_publisher AS publisher, a_price AS price,
+       a_qty_in_stock AS qty_in_stock FROM pairs WHERE a_key IS NOT NULL AND b_key IS NOT NULL AND same
+"""
+
+NONEMPTY_CLASSES_SQL = _SIDES_SQL + """
+SELECT 'insert' AS change_type, coalesce(bool_or(a_key IS NULL), false) AS has_rows FROM pairs
+UNION ALL SELECT 'update', coalesce(bool_or(a_key IS NOT NULL AND b_key IS NOT NULL AND NOT same), false) FROM pairs
+UNION ALL SELECT 'delete', coalesce(bool_or(b_key IS NULL), false) FROM pairs
+UNION ALL SELECT 'unchanged', coalesce(bool_or(a_key IS NOT NULL AND b_key IS NOT NULL AND same), false) FROM pairs
+"""
