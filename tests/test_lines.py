@@ -8,7 +8,7 @@ from tidemark.sources.lines import csv_records, malformed, with_header
 # Invented file contents: quoted commas and line breaks, doubled quotes, empty
 # fields, a byte-order mark, carriage returns and short and long records.
 FILES = {
-    "a.csv": '﻿ISBN-10,Title,Price\r\n0001,"Hello, world",$1\r\n0002,"Two\r\nlines","£2"\r\n0003,,""\r\n',
+    "a.csv": '\ufeffISBN-10,Title,Price\r\n0001,"Hello, world",$1\r\n0002,"Two\r\nlines","£2"\r\n0003,,""\r\n',
     "b.csv": 'ISBN-10,Title,Price\n0004,"He said ""hi""", €3\n0005,short\n0006,a,b,c\n0007,"multi\nline\nfield, with comma",x\n',
 }
 
@@ -24,7 +24,7 @@ def physical_lines(files):
 def expected_records(files):
     got = {}
     for name, text in files.items():
-        clean = "\n".join(l[:-1] if l.endswith("\r") else l for l in text.split("\n")).lstrip("﻿")
+        clean = "\n".join(l[:-1] if l.endswith("\r") else l for l in text.split("\n")).lstrip("\ufeff")
         reader = csv.reader(io.StringIO(clean, newline=""))
         records = []
         for fields in reader:

@@ -219,6 +219,18 @@ def exchange_legacy_state(
     return spark.read.schema(layout.schema).parquet(path)
 
 
+def capture_from_csv(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """The partner chain: CSV records parsed from raw lines, taken by header name, captured per extract.
+
+    Malformed records and keys named by disagreeing records are set aside
+    (see :func:`tidemark.booktrade.partner.partner_set_aside`) and never reach a run.
+    """
+    root = root or new_job_folder(spark, "partner")
+    spec = roles(spark, tables, PARTNER)
+    results = capture_chain(partner_snapshots(spark, tables), spec, root, EXTRACT, change_format="parquet")
+    return read_chain_changes(spark, root, results).select(EXTRACT, "change_type", *[col(c) for c in spec.columns])
+
+
 def source_snapshots(spark: SparkSession, tables: str, source: str) -> DataFrame:
     """The extracts of one source with ``extract_id``: catalogue and stock lines, or partner records."""
     if source == CATALOG:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.booktrade.tables import EXTRACT, PARTNER, roles, table
@@ -10,12 +10,30 @@ from tidemark.sources.lines import conform_records, csv_records, field_map, malf
 
 
 def partner_records(spark: SparkSession, tables: str, only_well_formed: bool = True) -> DataFrame:
-    """Partner records under the declared names, from files whose header has every declared column."""
+    """Partner records under the declared names, from files whose header has every declared column.
+
+    Output: ``file_name``, ``extract_id``, ``line_no`` and the declared columns.
+    """
     spec = roles(spark, tables, PARTNER)
     records = with_header(csv_records(table(spark, tables, "extract_lines")))
     return conform_records(records, spec, only_well_formed=only_well_formed)
 
 
+def _conflicting_keys(rows: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """(extract, key) pairs carried by two or more different rows; copies combine map-side first."""
+    distinct = rows.select(*[F.col(f"`{c}`") for c in dict.fromkeys([EXTRACT, *columns])]).distinct()
+    return (
+        distinct.groupBy(*[F.col(f"`{k}`") for k in keys])
+        .agg(F.count(F.lit(1)).alias("_tm_rows"))
+        .where(F.col("_tm_rows") > 1)
+        .drop("_tm_rows")
+    )
+
+
+def _on_keys(left: DataFrame, right: DataFrame, keys: list[str]):
+    return [left[f"`{k}`"].eqNullSafe(right[f"`{k}`"]) for k in keys]
+
+
 def partner_snapshots(spark: SparkSession, tables: str) -> DataFrame:
     """Partner extracts ready for capture: well-formed records without conflicting keys.
 
@@ -25,10 +43,10 @@ def partner_snapshots(spark: SparkSession, tables: str) -> DataFrame:
     that run.
     """
     spec = roles(spark, tables, PARTNER)
-    rows = partner_records(spark, tables).drop("file_name", "line_no").distinct()
+    rows = partner_records(spark, tables).select(EXTRACT, *[F.col(f"`{c}`") for c in spec.columns])
     keys = [EXTRACT, *spec.key_columns]
-    n = F.count(F.lit(1)).over(Window.partitionBy(*[F.col(f"`{k}`") for k in keys]))
-    return rows.withColumn("_tm_n", n).where(F.col("_tm_n") == 1).drop("_tm_n")
+    bad = _conflicting_keys(rows, keys, list(spec.columns))
+    return rows.join(bad, _on_keys(rows, bad, keys), "left_anti")
 
 
 def conflicting_records(spark: SparkSession, tables: str) -> DataFrame:
@@ -36,10 +54,29 @@ def conflicting_records(spark: SparkSession, tables: str) -> DataFrame:
     spec = roles(spark, tables, PARTNER)
     records = partner_records(spark, tables)
     keys = [EXTRACT, *spec.key_columns]
-    distinct_rows = F.size(F.collect_set(F.struct(*[F.col(f"`{c}`") for c in spec.columns])).over(
-        Window.partitionBy(*[F.col(f"`{k}`") for k in keys])
-    ))
-    return records.withColumn("_tm_n", distinct_rows).where(F.col("_tm_n") > 1).drop("_tm_n")
+    bad = _conflicting_keys(records, keys, list(spec.columns))
+    return records.join(bad, _on_keys(records, bad, keys), "left_semi")
+
+
+def partner_set_aside(spark: SparkSession, tables: str) -> DataFrame:
+    """Partner records kept out of every capture run, with the reason.
+
+    ``too_few_fields`` and ``too_many_fields`` come from the field count,
+    ``conflicting_key`` from a key named by disagreeing records of one extract.
+    """
+    lines = with_header(csv_records(table(spark, tables, "extract_lines")))
+    bad_shape = malformed(lines).select("file_name", EXTRACT, "line_no", "reason", "raw")
+    spec = roles(spark, tables, PARTNER)
+    records = partner_records(spark, tables)
+    keys = [EXTRACT, *spec.key_columns]
+    bad = _conflicting_keys(records, keys, list(spec.columns))
+    conflicts = records.join(bad, _on_keys(records, bad, keys), "left_semi").select("file_name", EXTRACT, "line_no")
+    raw = lines.select("file_name", "line_no", "raw")
+    return bad_shape.unionByName(
+        conflicts.join(raw, ["file_name", "line_no"]).select(
+            "file_name", EXTRACT, "line_no", F.lit("conflicting_key").alias("reason"), "raw"
+        )
+    )
 
 
 def csv_scan_header(spark: SparkSession, tables: str) -> DataFrame:
