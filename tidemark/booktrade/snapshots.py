@@ -25,9 +25,14 @@ from tidemark.operators.align import (
 VALUES = ["title", "author", "publisher", "price", "qty_in_stock"]
 
 
-def _sides(spark: SparkSession, tables: str, old_extract: int, new_extract: int):
+def _sides(spark: SparkSession, tables: str, old_extract: int, new_extract: int, dedupe_old=True, dedupe_new=True):
+    """The two extracts; a side read only for its keys (by an anti join) keeps its repeated lines."""
     lines = catalog_lines(spark, tables)
-    return extract(lines, old_extract), extract(lines, new_extract), roles(spark, tables, CATALOG)
+
+    def side(extract_id, dedupe):
+        return extract(lines, extract_id) if dedupe else lines.where(F.col("extract_id") == extract_id).drop("extract_id")
+
+    return side(old_extract, dedupe_old), side(new_extract, dedupe_new), roles(spark, tables, CATALOG)
 
 
 def _pairs(spark, tables, old_extract, new_extract) -> DataFrame:
@@ -59,7 +64,7 @@ def old_image(spark: SparkSession, tables: str, old_extract: int = OLD_EXTRACT,
 
 def inserted_rows(spark: SparkSession, tables: str, old_extract: int = OLD_EXTRACT, new_extract: int = NEW_EXTRACT) -> DataFrame:
     """New rows whose key the old extract lacks."""
-    return inserted(*_sides(spark, tables, old_extract, new_extract))
+    return inserted(*_sides(spark, tables, old_extract, new_extract, dedupe_old=False))
 
 
 def updated_rows(spark: SparkSession, tables: str, old_extract: int = OLD_EXTRACT, new_extract: int = NEW_EXTRACT) -> DataFrame:
@@ -69,7 +74,7 @@ def updated_rows(spark: SparkSession, tables: str, old_extract: int = OLD_EXTRAC
 
 def deleted_rows(spark: SparkSession, tables: str, old_extract: int = OLD_EXTRACT, new_extract: int = NEW_EXTRACT) -> DataFrame:
     """Old rows whose key is missing from the new extract, with the old values."""
-    return deleted(*_sides(spark, tables, old_extract, new_extract))
+    return deleted(*_sides(spark, tables, old_extract, new_extract, dedupe_new=False))
 
 
 def unchanged_rows(spark: SparkSession, tables: str, old_extract: int = OLD_EXTRACT, new_extract: int = NEW_EXTRACT) -> DataFrame:

@@ -55,9 +55,11 @@ def match_value(df: DataFrame, spec: ChangeSpec, compare: str) -> Column:
 
 
 def _side(df: DataFrame, spec: ChangeSpec, compare: str, tag: str) -> DataFrame:
-    rows = prepare(df, spec, compare)
+    keyed = internal("key") in df.columns
+    rows = prepare(df, spec, compare, keep=(internal("key"),) if keyed else ())
+    key = F.col(internal("key")) if keyed else match_key(rows, spec, compare)
     return rows.select(
-        match_key(rows, spec, compare).alias(internal(tag + "k")),
+        key.alias(internal(tag + "k")),
         match_value(rows, spec, compare).alias(internal(tag + "v")),
         F.struct(*[col(c).alias(c) for c in row_columns(spec, compare)]).alias(internal(tag + "row")),
     )

@@ -31,18 +31,22 @@ def guard_unique_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     The check is a window count over the key, evaluated in the same pass as the
     consumer; a key shared by two different rows raises a ``SparkRuntimeException``
-    whose message starts with :data:`DUPLICATE_KEY_MESSAGE`.
+    whose message starts with :data:`DUPLICATE_KEY_MESSAGE`.  The rows gain the
+    key as a struct column (``_tm_key``), which :func:`tidemark.operators.align`
+    joins on directly.
     """
-    n = internal("n")
-    counted = rows.withColumn(n, F.count(F.lit(1)).over(Window.partitionBy(*[col(k) for k in keys])))
-    offending = F.to_json(F.struct(*[col(k) for k in keys]))
+    n, key = internal("n"), internal("key")
+    # The key struct stays as a column: the alignment joins on it and reuses this shuffle.
+    keyed = rows.withColumn(key, F.struct(*[col(k).alias(k) for k in keys]))
+    counted = keyed.withColumn(n, F.count(F.lit(1)).over(Window.partitionBy(key)))
+    offending = F.to_json(F.col(key))
     guard = F.when(F.col(n) > 1, F.raise_error(F.concat(F.lit(DUPLICATE_KEY_MESSAGE), offending))).otherwise(F.lit(True))
     return counted.where(guard).drop(n)
 
 
 def unique_key_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Distinct rows of a snapshot whose keys are checked to be unique."""
-    return guard_unique_keys(distinct_rows(df), keys)
+    return guard_unique_keys(distinct_rows(df), keys).drop(internal("key"))
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -120,8 +120,9 @@ def capture(
     spec.validate()
     rows = prepare(conform(snapshot, spec), spec, compare)
     rows = distinct_rows(rows)
+    snapshot_rows = rows
     if check_keys:
-        rows = guard_unique_keys(rows, [KEY_DIGEST] if compare == "digest" else list(spec.key_columns))
+        snapshot_rows = guard_unique_keys(rows, [KEY_DIGEST] if compare == "digest" else list(spec.key_columns))
 
     previous = None
     if previous_run is not None:
@@ -132,7 +133,10 @@ def capture(
         _check_state_columns(spark, path, rows)
         previous = read_state(spark, path, rows.schema)
 
-    pairs = initial_pairs(rows, spec, compare) if previous is None else align(previous, rows, spec, compare)
+    if previous is None:
+        pairs = initial_pairs(snapshot_rows, spec, compare)
+    else:
+        pairs = align(previous, snapshot_rows, spec, compare)
     pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         try:
