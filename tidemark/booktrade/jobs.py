@@ -37,8 +37,6 @@ from tidemark.booktrade.tables import (
     table,
 )
 from tidemark.functions.columns import col
-from tidemark.functions.digest import add_fingerprints
-from tidemark.functions.naming import to_state_layout
 from tidemark.operators.align import CHANGE_TYPES
 from tidemark.operators.history import run_order, state_after
 from tidemark.plans.capture import (
@@ -49,6 +47,7 @@ from tidemark.plans.capture import (
     read_chain_states,
     state_path,
 )
+from tidemark.plans.legacy import export_legacy_state
 from tidemark.plans.workspace import new_job_folder
 from tidemark.sources.state import read_state, write_state
 from tidemark.spec import ChangeSpec, spec_from_roles
@@ -213,10 +212,9 @@ def exchange_legacy_state(
     root = root or new_job_folder(spark, "legacy")
     spec = roles(spark, tables, CATALOG)
     state = state_after(catalog_history(spark, tables), extract_id).select(*[col(c) for c in spec.columns])
-    layout = to_state_layout(add_fingerprints(state, spec), spec)
     path = f"{root}/legacy_state"
-    layout.write.mode("overwrite").parquet(path)
-    return spark.read.schema(layout.schema).parquet(path)
+    export_legacy_state(state, spec, path)
+    return spark.read.parquet(path)
 
 
 def capture_from_csv(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from tidemark.plans.capture import (
     read_chain_states,
     state_path,
 )
+from tidemark.plans.legacy import export_legacy_state, import_legacy_state, read_legacy_state
 from tidemark.plans.workspace import new_job_folder, shared_folder
 
 __all__ = [
@@ -20,6 +21,9 @@ __all__ = [
     "capture",
     "capture_chain",
     "changes_path",
+    "export_legacy_state",
+    "import_legacy_state",
+    "read_legacy_state",
     "new_job_folder",
     "read_chain_changes",
     "read_chain_states",
