@@ -60,11 +60,13 @@ def seed_state(spark: SparkSession, tables: str, root: str, extract_id: int) ->
 
     Returns the id of that previous run, or None when ``extract_id`` is the first extract.
     """
-    earlier = [r for r in run_order(catalog_lines(spark, tables), EXTRACT) if r < extract_id]
+    runs = run_order(catalog_lines(spark, tables), EXTRACT)
+    earlier = [r for r in runs if r < extract_id]
     if not earlier:
         return None
     spec = roles(spark, tables, CATALOG)
-    state = state_after(catalog_history(spark, tables), earlier[-1]).select(*[col(c) for c in spec.columns])
+    history = catalog_history(spark, tables, runs=runs)
+    state = state_after(history, earlier[-1]).select(*[col(c) for c in spec.columns])
     write_state(state, state_path(root, earlier[-1]))
     return earlier[-1]
 

@@ -19,6 +19,16 @@ def partner_records(spark: SparkSession, tables: str, only_well_formed: bool = T
     return conform_records(records, spec, only_well_formed=only_well_formed)
 
 
+def conform_schema(spark: SparkSession, tables: str) -> DataFrame:
+    """Partner records put on the declared columns by header name, in declared order, as text.
+
+    Reordered columns land under their own names, undeclared ones are dropped
+    and files lacking a declared column are left out.  Records with a wrong
+    field count are included, missing trailing fields as NULL.
+    """
+    return partner_records(spark, tables, only_well_formed=False)
+
+
 def _conflicting_keys(rows: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
     """(extract, key) pairs carried by two or more different rows; copies combine map-side first."""
     distinct = rows.select(*[F.col(f"`{c}`") for c in dict.fromkeys([EXTRACT, *columns])]).distinct()

@@ -125,8 +125,9 @@ def next_state(spark: SparkSession, tables: str, extract_id: int = LAST_EXTRACT)
 
 def apply_changes(spark: SparkSession, tables: str, extract_id: int = NEW_EXTRACT) -> DataFrame:
     """Merge the change rows of the run on ``extract_id`` into the state the run before it left."""
-    h = catalog_history(spark, tables)
-    earlier = [r for r in run_order(catalog_lines(spark, tables), EXTRACT) if r < extract_id]
+    runs = run_order(catalog_lines(spark, tables), EXTRACT)
+    h = catalog_history(spark, tables, runs=runs)
+    earlier = [r for r in runs if r < extract_id]
     target = state_after(h, earlier[-1]).select(*CATALOG_COLUMNS) if earlier else None
     run_changes = history_changes(h.where(col(EXTRACT) == F.lit(extract_id))).select("change_type", *CATALOG_COLUMNS)
     if target is None:
@@ -213,8 +214,9 @@ def ignored_only_edits(spark: SparkSession, tables: str) -> DataFrame:
 
 def stale_ignored_values(spark: SparkSession, tables: str) -> DataFrame:
     """After the last run, stored rows whose title or author differ from the last extract's."""
-    h = catalog_history(spark, tables)
-    last = run_order(catalog_lines(spark, tables), EXTRACT)[-1]
+    runs = run_order(catalog_lines(spark, tables), EXTRACT)
+    h = catalog_history(spark, tables, runs=runs)
+    last = runs[-1]
     s = h.where((col(EXTRACT) == F.lit(last)) & (F.col("change_type") != DELETE))
     s = s.where(
         ~F.col("stored")["title"].eqNullSafe(F.col("new")["title"])

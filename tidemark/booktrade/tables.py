@@ -30,8 +30,15 @@ def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 
+_ROLES: dict[tuple[int, str, str], ChangeSpec] = {}
+
+
 def roles(spark: SparkSession, tables: str, source: str) -> ChangeSpec:
-    return spec_from_roles(table(spark, tables, "role_specs"), source)
+    """A source's declared roles; the role table is configuration, read once per session and folder."""
+    key = (id(spark), tables, source)
+    if key not in _ROLES:
+        _ROLES[key] = spec_from_roles(table(spark, tables, "role_specs"), source)
+    return _ROLES[key]
 
 
 def catalog_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -47,9 +54,9 @@ def extract(lines: DataFrame, extract_id: int) -> DataFrame:
     return lines.where(col(EXTRACT) == F.lit(extract_id)).drop(EXTRACT).distinct()
 
 
-def catalog_history(spark: SparkSession, tables: str, compare: str = "exact") -> DataFrame:
+def catalog_history(spark: SparkSession, tables: str, compare: str = "exact", runs=None) -> DataFrame:
     """Every catalogue capture run in extract order, as history events."""
-    return change_history(catalog_lines(spark, tables), roles(spark, tables, CATALOG), EXTRACT, compare)
+    return change_history(catalog_lines(spark, tables), roles(spark, tables, CATALOG), EXTRACT, compare, runs)
 
 
 def stock_history(spark: SparkSession, tables: str) -> DataFrame:
