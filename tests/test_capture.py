@@ -174,7 +174,7 @@ def test_truncated_snapshot_is_refused(spark, workdir):
     spec = ChangeSpec.of(["k", "a"], keys=["k"])
     capture(frame(spark, [(str(i), "x") for i in range(10)], ["k", "a"]), spec, workdir, 1)
     with pytest.raises(TruncatedSnapshotError):
-        capture(frame(spark, [("1", "x")], ["k", "a"]), spec, workdir, 2, 1, min_kept_ratio=0.5)
+        capture(frame(spark, [("1", "x")], ["k", "a"]), spec, workdir, 2, 1, min_size_ratio=0.5)
     assert not os.path.exists(os.path.join(workdir, "changes", "run=2"))
 
 

@@ -26,6 +26,7 @@ from tidemark.booktrade.tables import (
     CATALOG,
     EXTRACT,
     LAST_EXTRACT,
+    MIN_SIZE_RATIO,
     NEW_EXTRACT,
     PARTNER,
     STOCK,
@@ -79,6 +80,7 @@ def capture_catalog_run(
     spark: SparkSession, tables: str, extract_id: int, root: str, **options
 ) -> CaptureResult:
     """The catalogue run on ``extract_id`` against the state of the runs before it."""
+    options.setdefault("min_size_ratio", MIN_SIZE_RATIO)
     previous = seed_state(spark, tables, root, extract_id)
     spec = roles(spark, tables, CATALOG)
     return capture(_snapshot(catalog_lines(spark, tables), extract_id), spec, root, extract_id, previous, **options)
@@ -101,7 +103,11 @@ def initial_load(spark: SparkSession, tables: str, root: str | None = None) -> D
 
 
 def catalog_chain(spark: SparkSession, tables: str, root: str, **options) -> list[CaptureResult]:
-    """Every catalogue extract captured in order, each run reading the previous run's state."""
+    """Every catalogue extract captured in order, each run reading the previous run's state.
+
+    A truncated extract (fewer than half the stored keys) stops the chain before its run writes anything.
+    """
+    options.setdefault("min_size_ratio", MIN_SIZE_RATIO)
     return capture_chain(catalog_lines(spark, tables), roles(spark, tables, CATALOG), root, EXTRACT, **options)
 
 
@@ -125,7 +131,9 @@ def capture_stock_changes(spark: SparkSession, tables: str, root: str | None = N
     """The stock chain: composite key with a nullable part, typed and nested values compared by value."""
     root = root or new_job_folder(spark, "stock")
     spec = roles(spark, tables, STOCK)
-    results = capture_chain(stock_rows(spark, tables), spec, root, EXTRACT, change_format="parquet")
+    results = capture_chain(
+        stock_rows(spark, tables), spec, root, EXTRACT, change_format="parquet", min_size_ratio=MIN_SIZE_RATIO
+    )
     return read_chain_changes(spark, root, results).select(EXTRACT, "change_type", *spec.columns)
 
 
@@ -288,7 +296,12 @@ def capture_many_sources(spark: SparkSession, tables: str, root: str | None = No
                 f"{root}/partner_set_aside"
             )
         results = capture_chain(
-            source_snapshots(spark, tables, source), spec, source_root, EXTRACT, change_format="parquet"
+            source_snapshots(spark, tables, source),
+            spec,
+            source_root,
+            EXTRACT,
+            change_format="parquet",
+            min_size_ratio=MIN_SIZE_RATIO,
         )
         counted.append(chain_class_counts(spark, source_root, results).select(F.lit(source).alias("source"), "*"))
     spark.createDataFrame(refused, "source string, problem string, column_name string").write.mode(

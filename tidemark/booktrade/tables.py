@@ -25,6 +25,9 @@ NEW_EXTRACT = 2026030601
 FIRST_EXTRACT = 2026030201
 LAST_EXTRACT = 2026030901
 
+# Chains refuse an extract holding fewer than half the stored keys (a truncated delivery).
+MIN_SIZE_RATIO = 0.5
+
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")

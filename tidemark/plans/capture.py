@@ -28,6 +28,7 @@ from tidemark.functions.digest import KEY_DIGEST, strip_fingerprints
 from tidemark.operators.align import (
     CHANGE_TYPES,
     DELETE,
+    INSERT,
     UNCHANGED,
     UPDATE,
     align,
@@ -102,15 +103,16 @@ def capture(
     header: bool = True,
     change_format: str = "csv",
     single_file: bool = False,
-    min_kept_ratio: float | None = None,
+    min_size_ratio: float | None = None,
 ) -> CaptureResult:
     """Compare ``snapshot`` with the state of ``previous_run`` and write both outputs.
 
     Lines equal in all columns count once.  With ``check_keys`` a key carried
     by two different rows fails the run before anything is written.  With
-    ``min_kept_ratio`` a snapshot keeping fewer than that share of the stored
-    keys fails the run before anything is written (a truncated extract would
-    otherwise delete most of the state).
+    ``min_size_ratio`` a snapshot holding fewer keys than that share of the
+    stored keys fails the run before anything is written (a truncated extract
+    would otherwise delete most of the state); 0.5 refuses an extract that
+    shrank to less than half.
 
     The run evaluates the comparison once, keeps it cached for the two writes
     and releases it at the end.  Change sets of nested data need
@@ -146,11 +148,11 @@ def capture(
                 raise DuplicateKeyError(str(error).split(DUPLICATE_KEY_MESSAGE, 1)[1].split("\n")[0]) from None
             raise
         counts = {t: int(counts.get(t, 0)) for t in CHANGE_TYPES}
-        if min_kept_ratio is not None and previous is not None:
+        if min_size_ratio is not None and previous is not None:
             stored = counts[UPDATE] + counts[DELETE] + counts[UNCHANGED]
-            kept = counts[UPDATE] + counts[UNCHANGED]
-            if kept < min_kept_ratio * stored:
-                raise TruncatedSnapshotError(f"run {run_id} keeps {kept} of {stored} stored keys")
+            now = counts[INSERT] + counts[UPDATE] + counts[UNCHANGED]
+            if now < min_size_ratio * stored:
+                raise TruncatedSnapshotError(f"run {run_id} has {now} keys against {stored} stored keys")
         out = changes(pairs)
         if change_format == "csv":
             out = strip_fingerprints(out)
