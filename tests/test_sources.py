@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import rows
 from tidemark.plans import capture, export_legacy_state, import_legacy_state, read_legacy_state

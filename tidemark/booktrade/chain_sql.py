@@ -14,10 +14,6 @@ and ``p_<col>`` (the key's row in the previous extract, NULL when absent).
 from __future__ import annotations
 
 
-def _same(a: str, b: str, cols: list[str]) -> str:
-    return " AND ".join(f"{a}{c} IS NOT DISTINCT FROM {b}{c}" for c in cols)
-
-
 def chain_events_sql(table: str, keys: list[str], values: list[str], compared: list[str], match: str = "exact") -> str:
     """``WITH ...`` clauses ending in ``events``; ``match`` is ``exact`` or ``digest``."""
     allc = keys + values
@@ -98,9 +94,3 @@ STOCK_EVENTS_SQL = chain_events_sql("stock_extracts", STOCK_KEYS, STOCK_VALUES,
 def emitted(prefix_rows: list[str]) -> str:
     """Columns of the reported row: the stored one for deletes, else the extract's."""
     return ", ".join(f"CASE WHEN change_type = 'delete' THEN o_{c} ELSE n_{c} END AS {c}" for c in prefix_rows)
-
-
-def struct_of(prefix: str, cols: list[str]) -> str:
-    """A struct of prefixed columns, NULL when the row is absent (its first column NULL)."""
-    inner = ", ".join(f"'{c}': {prefix}{c}" for c in cols)
-    return f"CASE WHEN {prefix}isbn_10 IS NULL THEN NULL ELSE {{{inner}}} END"

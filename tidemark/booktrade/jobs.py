@@ -9,6 +9,8 @@ one pass instead of replaying every run.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
@@ -32,13 +34,11 @@ from tidemark.booktrade.tables import (
     STOCK,
     catalog_history,
     catalog_lines,
-    extract,
     roles,
     stock_rows,
     table,
 )
 from tidemark.functions.columns import col
-from tidemark.operators.align import CHANGE_TYPES
 from tidemark.operators.history import run_order, state_after
 from tidemark.plans.capture import (
     CaptureResult,
@@ -278,18 +278,21 @@ def capture_many_sources(spark: SparkSession, tables: str, root: str | None = No
     accepted source keeps its own state and change outputs under ``<root>/<source>``.
     Partner records set aside (malformed, or a key with disagreeing records)
     are written to ``<root>/partner_set_aside`` and stay out of every run.
+    The sources' chains are independent, so they run side by side as
+    concurrent Spark jobs from separate driver threads.
     """
     root = root or new_job_folder(spark, "sources")
     role_table = table(spark, tables, "role_specs")
     # The role table is configuration: a few rows per source.
     sources = [r[0] for r in role_table.select("source").distinct().orderBy("source").collect()]
-    counted, refused = [], []
-    for source in sources:
-        spec = spec_from_roles(role_table, source)
-        faults = spec.blocking_faults()
-        if faults:
-            refused += [(source, problem, column) for problem, column in faults]
-            continue
+    specs = {source: spec_from_roles(role_table, source) for source in sources}
+    refused = [(s, problem, column) for s, spec in specs.items() for problem, column in spec.blocking_faults()]
+    spark.createDataFrame(refused, "source string, problem string, column_name string").write.mode(
+        "overwrite"
+    ).parquet(f"{root}/refused")
+    accepted = [s for s in sources if not specs[s].blocking_faults()]
+
+    def run(source: str) -> DataFrame:
         source_root = f"{root}/{source}"
         if source == PARTNER:
             conflicting_records(spark, tables).drop("header", "fields").write.mode("overwrite").parquet(
@@ -297,16 +300,16 @@ def capture_many_sources(spark: SparkSession, tables: str, root: str | None = No
             )
         results = capture_chain(
             source_snapshots(spark, tables, source),
-            spec,
+            specs[source],
             source_root,
             EXTRACT,
             change_format="parquet",
             min_size_ratio=MIN_SIZE_RATIO,
         )
-        counted.append(chain_class_counts(spark, source_root, results).select(F.lit(source).alias("source"), "*"))
-    spark.createDataFrame(refused, "source string, problem string, column_name string").write.mode(
-        "overwrite"
-    ).parquet(f"{root}/refused")
+        return chain_class_counts(spark, source_root, results).select(F.lit(source).alias("source"), "*")
+
+    with ThreadPoolExecutor(max_workers=max(1, len(accepted))) as pool:
+        counted = list(pool.map(run, accepted))
     out = counted[0]
     for more in counted[1:]:
         out = out.unionByName(more)

@@ -24,7 +24,7 @@ from tidemark.booktrade.tables import (
     roles,
     stock_history,
 )
-from tidemark.booktrade.chain_sql import CATALOG_EVENTS_SQL, STOCK_EVENTS_SQL, emitted, struct_of
+from tidemark.booktrade.chain_sql import CATALOG_EVENTS_SQL, STOCK_EVENTS_SQL
 from tidemark.functions.columns import col
 from tidemark.operators.align import DELETE, INSERT, UNCHANGED, UPDATE, align
 from tidemark.operators.history import emitted_row, history_changes, run_order, run_table, state_after

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import col, internal
 from tidemark.functions.compare import value_of
-from tidemark.functions.digest import KEY_DIGEST, VALUE_DIGEST, add_fingerprints, strip_fingerprints
+from tidemark.functions.digest import KEY_DIGEST, VALUE_DIGEST, add_fingerprints
 from tidemark.spec import ChangeSpec
 
 INSERT, UPDATE, DELETE, UNCHANGED = "insert", "update", "delete", "unchanged"
@@ -137,14 +137,6 @@ def nonempty_classes(pairs: DataFrame) -> DataFrame:
     return flags.selectExpr(f"stack({len(CHANGE_TYPES)}, {stacked}) as (change_type, has_rows)")
 
 
-def _key_condition(left: DataFrame, right: DataFrame, spec: ChangeSpec, compare: str) -> Column:
-    return match_key(left, spec, compare) == match_key(right, spec, compare)
-
-
-def _rename(df: DataFrame, suffix: str) -> DataFrame:
-    return df.select(*[col(c).alias(c + suffix) for c in df.columns])
-
-
 def inserted_rows(old: DataFrame, new: DataFrame, spec: ChangeSpec, compare: str = "exact") -> DataFrame:
     """Snapshot rows whose key is not stored (an anti join reading only stored keys)."""
     n = prepare(new, spec, compare)
