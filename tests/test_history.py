@@ -134,3 +134,48 @@ def test_approximations_within_bounds(spark, tables):
     true_keys = {r[0]: r[1] for r in lines.groupBy("extract_id").agg(F.countDistinct("isbn_10")).collect()}
     for r in reports.approx_distinct_keys(spark, tables).collect():
         assert abs(r["approx_keys"] - true_keys[r["extract_id"]]) <= 0.05 * true_keys[r["extract_id"]]
+
+
+def _plain(name, value):
+    import re
+    from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+
+    if value is None:
+        return None
+    text = re.sub(r"^[ \t\n\x0b\f\r]+|[ \t\n\x0b\f\r]+$", "", value)
+    if text.lower() in ("null", ""):
+        return None
+    if name == "price":
+        amount = re.sub(r"^(?:[A-Za-z]{3}[ \t\n\x0b\f\r]*|[$£€][ \t\n\x0b\f\r]*)", "", text)
+        try:
+            return str(Decimal(amount).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+        except InvalidOperation:
+            return text
+    return text
+
+
+def test_cosmetic_updates_match_model(spark, tables):
+    import pyarrow.parquet as pq
+
+    from models import chain
+
+    columns = ["isbn_10", "title", "author", "publisher", "price", "qty_in_stock"]
+    compared = ["publisher", "price", "qty_in_stock"]
+    data = pq.read_table(f"{tables}/catalog_extracts.parquet").to_pylist()
+    snaps = {}
+    for r in data:
+        snaps.setdefault(r["extract_id"], []).append(tuple(r[c] for c in columns))
+    expected = []
+    state = {}
+    for run, out, after in chain(sorted(snaps.items()), columns, ["isbn_10"], compared):
+        for kind, row in out:
+            if kind != "update":
+                continue
+            old = state[(row[0],)]
+            diff = [c for c in compared if old[columns.index(c)] != row[columns.index(c)]]
+            if all(_plain(c, old[columns.index(c)]) == _plain(c, row[columns.index(c)]) for c in diff):
+                expected.append((run, row[0], tuple(diff)))
+        state = after
+    got = sorted((r[0], r[1], tuple(r[2])) for r in reports.cosmetic_updates(spark, tables).collect())
+    assert expected
+    assert got == sorted(expected)

@@ -97,6 +97,35 @@ def changed_columns(spark: SparkSession, tables: str) -> DataFrame:
     return h.select(EXTRACT, "isbn_10", names.alias("changed_columns"))
 
 
+def _normalised(name: str, value: Column) -> Column:
+    """A compared value with formatting removed: outer white space, the text ``null``, currency notation."""
+    text = F.regexp_replace(value, r"^\s+|\s+$", "")
+    text = F.when(F.lower(text).isin("null", ""), F.lit(None)).otherwise(text)
+    if name == "price":
+        amount = F.regexp_replace(text, r"^(?:[A-Za-z]{3}\s*|[$£€]\s*)", "")
+        return F.coalesce(amount.try_cast("decimal(18,2)").cast("string"), text)
+    return text
+
+
+def cosmetic_updates(spark: SparkSession, tables: str) -> DataFrame:
+    """Updates whose changed compared values are all equal once formatting is removed.
+
+    Outer white space, the text ``null`` against NULL, and currency notation of
+    prices (``USD 16.19`` against ``$16.19``) are formatting; such updates are
+    noise in the change feed rather than changes of the book.
+    """
+    spec = roles(spark, tables, CATALOG)
+    h = catalog_history(spark, tables).where(F.col("change_type") == UPDATE)
+    old, new = F.col("old"), F.col("new")
+    changed = [~old[c].eqNullSafe(new[c]) for c in spec.compared_columns]
+    same = [_normalised(c, old[c]).eqNullSafe(_normalised(c, new[c])) for c in spec.compared_columns]
+    cosmetic = F.lit(True)
+    for c, s in zip(changed, same):
+        cosmetic = cosmetic & (~c | s)
+    names = F.array_compact(F.array(*[F.when(c, F.lit(n)) for c, n in zip(changed, spec.compared_columns)]))
+    return h.where(cosmetic).select(EXTRACT, "isbn_10", names.alias("changed_columns"))
+
+
 def column_change_frequency(spark: SparkSession, tables: str) -> DataFrame:
     """Per run after the first and per compared column, how many updated keys changed it (zeros included)."""
     spec = roles(spark, tables, CATALOG)
@@ -341,6 +370,7 @@ __all__ = [
     "change_counts",
     "changed_columns",
     "column_change_frequency",
+    "cosmetic_updates",
     "diff_snapshots",
     "ignored_only_edits",
     "key_lifecycle",
