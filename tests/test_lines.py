@@ -45,6 +45,14 @@ def test_records_match_python_csv(spark):
     assert first_lines[("b.csv", 5)] == 5 and first_lines[("a.csv", 3)] == 3 and first_lines[("a.csv", 4)] == 5
 
 
+def test_repeated_header_names_keep_the_first_position(spark):
+    from tidemark.sources.lines import field_map
+
+    # Made-up header naming one column twice.
+    df = spark.createDataFrame([(["k", "a", "a"], ["1", "x", "y"])], "header array<string>, fields array<string>")
+    assert df.select(field_map("header", "fields")).first()[0] == {"k": "1", "a": "x"}
+
+
 def test_malformed_records_are_set_aside(spark):
     lines = spark.createDataFrame(physical_lines(FILES), "file_name string, extract_id bigint, line_no bigint, line string")
     bad = malformed(with_header(csv_records(lines))).collect()

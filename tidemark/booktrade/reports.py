@@ -305,7 +305,7 @@ def approx_qty_delta_quantiles(
     at most 1/``accuracy`` of the run's delta count.
     """
     h = stock_history(spark, tables).where((F.col("run_seq") > 1) & (F.col("change_type") == UPDATE))
-    delta = (F.col("new")["qty_on_hand"] - F.col("old")["qty_on_hand"]).cast("bigint")
+    delta = F.col("new")["qty_on_hand"].cast("bigint") - F.col("old")["qty_on_hand"].cast("bigint")
     d = h.select(EXTRACT, delta.alias("delta")).where(F.col("delta").isNotNull() & (F.col("delta") != 0))
     q = d.groupBy(EXTRACT).agg(F.percentile_approx("delta", list(quantiles), accuracy).alias("qs"))
     return q.select(

@@ -102,9 +102,11 @@ def with_header(records: DataFrame, file_col: str = "file_name") -> DataFrame:
 
 
 def field_map(header: Column, fields: Column) -> Column:
-    """Header name to value, over the positions both have."""
+    """Header name to value, over the positions both have; a repeated name keeps its first position."""
     n = F.least(F.size(header), F.size(fields))
-    return F.map_from_arrays(F.slice(header, 1, n), F.slice(fields, 1, n))
+    pairs = F.arrays_zip(F.slice(header, 1, n).alias("name"), F.slice(fields, 1, n).alias("value"))
+    first = F.filter(pairs, lambda p, i: F.array_position(header, p["name"]) == i + 1)
+    return F.map_from_entries(first)
 
 
 def well_formed(records: DataFrame) -> DataFrame:
