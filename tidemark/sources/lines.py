@@ -4,9 +4,9 @@ Raw files often arrive as text, one row per physical line with its file name
 and line number.  A record is one line unless a quoted field holds a line
 break: a line starts a new record exactly when the lines before it in the file
 hold an even number of double quotes (a doubled quote inside a field counts
-twice and so never changes the parity).  Both the quote parity and the record
-numbers are running sums, computed in two levels so that a large file is never
-one task.
+twice and so never changes the parity).  Record numbers are running sums,
+computed in two levels (blocks of lines, then block totals) so that a large
+file is never one task.
 
 Dialect: comma separated; a double-quoted field may hold commas, line breaks
 and doubled quotes (standing for one quote).  A byte-order mark at the start of
@@ -19,13 +19,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import col, internal
-from tidemark.operators.running import DEFAULT_BLOCK, running_sum
 from tidemark.spec import ChangeSpec
 
+# Lines per block of the two-level record numbering; no task holds more than one block of a file.
+DEFAULT_BLOCK = 1 << 16
+
 # One field per match after a comma is put in front of the record: a quoted
 # field (inner quotes doubled) or everything up to the next comma.  Possessive
 # quantifiers keep long quoted fields from recursing in the regex engine.
@@ -51,6 +53,44 @@ def split_fields(record: Column) -> Column:
     return F.transform(tokens, unquote)
 
 
+def _record_numbers(d: DataFrame, file_col: str, text: str, block_size: int) -> DataFrame:
+    """Add ``record``: the number of the CSV record each physical line belongs to, from 1 per file.
+
+    A line starts a record when the quotes before it in the file are even.
+    Lines are cut into blocks of ``block_size`` line numbers.  Within a block
+    one window computes, for both possible parities entering the block,
+    whether each line starts a record and how many records started so far.
+    The block totals (one row per block) then give each block its entering
+    parity and the records started before it, in a second, small window.
+    """
+    blk, q, qx, se, so, ce, co = (internal(n) for n in ("blk", "q", "qx", "se", "so", "ce", "co"))
+    tq, tse, tso, par, carry = (internal(n) for n in ("tq", "tse", "tso", "par", "carry"))
+    d = d.withColumns(
+        {
+            blk: F.floor(F.col("line_no") / F.lit(block_size)),
+            q: F.length(F.col(text)) - F.length(F.regexp_replace(F.col(text), '"', "")),
+        }
+    )
+    in_block = Window.partitionBy(col(file_col), F.col(blk)).orderBy("line_no")
+    upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = F.coalesce(F.sum(q).over(in_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    d = d.withColumn(qx, before)
+    d = d.withColumns({se: (F.col(qx) % 2 == 0).cast("int"), so: (F.col(qx) % 2 == 1).cast("int")})
+    d = d.withColumns({ce: F.sum(se).over(upto), co: F.sum(so).over(upto)})
+
+    blocks = d.groupBy(col(file_col).alias(internal("bf")), F.col(blk).alias(internal("bb"))).agg(
+        F.sum(q).alias(tq), F.sum(se).alias(tse), F.sum(so).alias(tso)
+    )
+    earlier = Window.partitionBy(internal("bf")).orderBy(internal("bb")).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn(par, F.coalesce(F.sum(tq).over(earlier), F.lit(0)) % 2)
+    started = F.when(F.col(par) == 0, F.col(tse)).otherwise(F.col(tso))
+    blocks = blocks.withColumn(carry, F.coalesce(F.sum(started).over(earlier), F.lit(0)))
+
+    joined = d.join(blocks, (col(file_col) == F.col(internal("bf"))) & (F.col(blk) == F.col(internal("bb"))))
+    record = F.col(carry) + F.when(F.col(par) == 0, F.col(ce)).otherwise(F.col(co))
+    return joined.withColumn("record", record).drop(blk, q, qx, se, so, ce, co, tq, tse, tso, par, carry, internal("bf"), internal("bb"))
+
+
 def csv_records(
     lines: DataFrame,
     file_col: str = "file_name",
@@ -65,17 +105,14 @@ def csv_records(
     physical line), ``record`` (1 for the header), ``raw`` (the record's text,
     lines joined by a line break) and ``fields``.
     """
-    text, quotes, before, start = internal("text"), internal("q"), internal("before"), internal("start")
+    text = internal("text")
     d = lines.select(
         col(file_col).alias(file_col),
         *[col(c) for c in carry],
         col(line_no_col).alias("line_no"),
         clean_line(col(line_no_col), col(text_col)).alias(text),
     )
-    d = d.withColumn(quotes, F.length(F.col(text)) - F.length(F.regexp_replace(F.col(text), '"', "")))
-    d = running_sum(d, [file_col], "line_no", F.col(quotes), before, inclusive=False, block_size=block_size)
-    d = d.withColumn(start, (F.col(before) % 2 == 0).cast("int"))
-    d = running_sum(d, [file_col], "line_no", F.col(start), "record", inclusive=True, block_size=block_size)
+    d = _record_numbers(d, file_col, text, block_size)
     grouped = d.groupBy(col(file_col), *[col(c) for c in carry], F.col("record")).agg(
         F.min("line_no").alias("line_no"),
         F.array_sort(F.collect_list(F.struct(F.col("line_no"), F.col(text).alias("t")))).alias(internal("parts")),
