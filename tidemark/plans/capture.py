@@ -33,9 +33,7 @@ from tidemark.operators.align import (
     UPDATE,
     align,
     change_counts,
-    changes,
     initial_pairs,
-    next_state,
     prepare,
 )
 from tidemark.operators.dedupe import DUPLICATE_KEY_MESSAGE, DuplicateKeyError, distinct_rows, guard_unique_keys
@@ -139,10 +137,13 @@ def capture(
         pairs = initial_pairs(snapshot_rows, spec, compare)
     else:
         pairs = align(previous, snapshot_rows, spec, compare)
-    pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
+    # Both outputs need only the class and one row per key: the new row for inserts
+    # and updates, the stored row otherwise.  Caching that halves what a run keeps.
+    row = F.when(F.col("change_type").isin(DELETE, UNCHANGED), F.col("old")).otherwise(F.col("new"))
+    classified = pairs.select("change_type", row.alias("r")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         try:
-            counts = {r["change_type"]: r["keys"] for r in change_counts(pairs).collect()}
+            counts = {r["change_type"]: r["keys"] for r in change_counts(classified).collect()}
         except PySparkException as error:
             if DUPLICATE_KEY_MESSAGE in str(error):
                 raise DuplicateKeyError(str(error).split(DUPLICATE_KEY_MESSAGE, 1)[1].split("\n")[0]) from None
@@ -153,13 +154,13 @@ def capture(
             now = counts[INSERT] + counts[UPDATE] + counts[UNCHANGED]
             if now < min_size_ratio * stored:
                 raise TruncatedSnapshotError(f"run {run_id} has {now} keys against {stored} stored keys")
-        out = changes(pairs)
+        out = classified.where(F.col("change_type") != UNCHANGED).select("change_type", "r.*")
         if change_format == "csv":
             out = strip_fingerprints(out)
         write_changes(out, changes_path(root, run_id), change_format, header, single_file)
-        write_state(next_state(pairs), state_path(root, run_id))
+        write_state(classified.where(F.col("change_type") != DELETE).select("r.*"), state_path(root, run_id))
     finally:
-        pairs.unpersist()
+        classified.unpersist()
     schema = strip_fingerprints(rows).schema if change_format == "csv" else rows.schema
     return CaptureResult(run_id, counts, changes_path(root, run_id), state_path(root, run_id), change_format, header, schema)
 
