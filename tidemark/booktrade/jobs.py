@@ -13,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampNTZType
 
 from tidemark.booktrade.chain_sql import (
     CATALOG_DIGEST_EVENTS_SQL,
@@ -39,6 +39,7 @@ from tidemark.booktrade.tables import (
     table,
 )
 from tidemark.functions.columns import col
+from tidemark.functions.compare import utc_instant
 from tidemark.operators.history import run_order, state_after
 from tidemark.plans.capture import (
     CaptureResult,
@@ -134,7 +135,12 @@ def capture_stock_changes(spark: SparkSession, tables: str, root: str | None = N
     results = capture_chain(
         stock_rows(spark, tables), spec, root, EXTRACT, change_format="parquet", min_size_ratio=MIN_SIZE_RATIO
     )
-    return read_chain_changes(spark, root, results).select(EXTRACT, "change_type", *spec.columns)
+    changes = read_chain_changes(spark, root, results)
+    # Extract timestamps are UTC wall-clock values; report them as instants.
+    wall_clock = {f.name for f in changes.schema.fields if isinstance(f.dataType, TimestampNTZType)}
+    return changes.select(
+        EXTRACT, "change_type", *[utc_instant(col(c)).alias(c) if c in wall_clock else col(c) for c in spec.columns]
+    )
 
 
 def change_csv_export(spark: SparkSession, tables: str, extract_id: int = NEW_EXTRACT, root: str | None = None) -> DataFrame:

@@ -32,6 +32,11 @@ def value_of(df: DataFrame, columns: Sequence[str]) -> Column:
     return F.struct(*[comparable(c, types[c]).alias(c) for c in columns])
 
 
+def utc_instant(column: Column) -> Column:
+    """A wall-clock timestamp without time zone read as a UTC instant, whatever the session time zone."""
+    return F.to_timestamp(F.concat(column.cast("string"), F.lit("+00:00")))
+
+
 def same_values(left: Column, right: Column) -> Column:
     """Null-safe equality: true when both are NULL or equal by value."""
     return left.eqNullSafe(right)
