@@ -67,7 +67,7 @@ def seed_state(spark: SparkSession, tables: str, root: str, extract_id: int) ->
     if not earlier:
         return None
     spec = roles(spark, tables, CATALOG)
-    history = catalog_history(spark, tables, runs=runs)
+    history = catalog_history(spark, tables, runs=earlier)
     state = state_after(history, earlier[-1]).select(*[col(c) for c in spec.columns])
     write_state(state, state_path(root, earlier[-1]))
     return earlier[-1]

@@ -84,9 +84,12 @@ def change_history(
     in digest mode.  A key with two different rows in one snapshot fails the
     evaluation.
     """
-    data = prepare(rows, spec, compare, keep=(order_col,)).distinct()
     if runs is None:
         runs = run_order(rows, order_col)
+    elif runs:
+        # Given runs bound the ids read: a range filter reaches the scan; the join keeps exact membership.
+        rows = rows.where(col(order_col).between(F.lit(min(runs)), F.lit(max(runs))))
+    data = prepare(rows, spec, compare, keep=(order_col,)).distinct()
     # One row per snapshot, bounded by MAX_RUNS: broadcasting it is safe.
     table = F.broadcast(run_table(rows, order_col, runs))
     d = data.join(table, order_col)
