@@ -179,3 +179,11 @@ def test_cosmetic_updates_match_model(spark, tables):
     got = sorted((r[0], r[1], tuple(r[2])) for r in reports.cosmetic_updates(spark, tables).collect())
     assert expected
     assert got == sorted(expected)
+
+
+def test_reports_over_a_written_history(spark, tables, workdir):
+    h = reports.catalog_history(spark, tables)
+    h.write.partitionBy("extract_id").parquet(f"{workdir}/history")
+    stored = spark.read.parquet(f"{workdir}/history").select(*h.columns)
+    for report in (reports.change_counts, reports.publisher_churn, reports.validity_history, reports.diff_snapshots):
+        assert rows(report(spark, tables, history=stored)) == rows(report(spark, tables))

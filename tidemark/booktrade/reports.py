@@ -3,7 +3,8 @@
 All of them start from the run history (:func:`tidemark.operators.change_history`):
 one shuffle by key gives every run's inserts, updates, deletes and unchanged
 keys with the stored rows, so no report re-runs the chain or reads a stored
-state.  Groupings by publisher or warehouse aggregate partially before their
+state.  Each report computes the catalogue history itself unless it is given
+one (``history=``), for instance read back from a table written once.  Groupings by publisher or warehouse aggregate partially before their
 shuffle, so a publisher holding a tenth of all rows costs no more than others.
 """
 
@@ -36,6 +37,10 @@ CATALOG_VALUES = ["title", "author", "publisher", "price", "qty_in_stock"]
 COMPARED = ["publisher", "price", "qty_in_stock"]
 
 
+def _history(spark: SparkSession, tables: str, history: DataFrame | None) -> DataFrame:
+    return history if history is not None else catalog_history(spark, tables)
+
+
 def _count(kind: str) -> Column:
     return F.count(F.when(F.col("change_type") == kind, F.lit(1)))
 
@@ -46,9 +51,9 @@ def _values(struct_col: str) -> Column:
     return F.when(s.isNotNull(), F.struct(*[s[c].alias(c) for c in CATALOG_VALUES]))
 
 
-def change_counts(spark: SparkSession, tables: str) -> DataFrame:
+def change_counts(spark: SparkSession, tables: str, history: DataFrame | None = None) -> DataFrame:
     """Keys inserted, updated, deleted and unchanged per catalogue run, and keys stored after it."""
-    h = catalog_history(spark, tables)
+    h = _history(spark, tables, history)
     return h.groupBy(EXTRACT).agg(
         _count(INSERT).alias("inserted"),
         _count(UPDATE).alias("updated"),
@@ -58,38 +63,38 @@ def change_counts(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def capture_all_changes(spark: SparkSession, tables: str) -> DataFrame:
+def capture_all_changes(spark: SparkSession, tables: str, history: DataFrame | None = None) -> DataFrame:
     """Change rows of every catalogue run, computed from the history in one pass."""
-    return history_changes(catalog_history(spark, tables)).select(EXTRACT, "change_type", *CATALOG_COLUMNS)
+    return history_changes(_history(spark, tables, history)).select(EXTRACT, "change_type", *CATALOG_COLUMNS)
 
 
-def publisher_churn(spark: SparkSession, tables: str) -> DataFrame:
+def publisher_churn(spark: SparkSession, tables: str, history: DataFrame | None = None) -> DataFrame:
     """Inserted, updated and deleted books per publisher in every run after the first.
 
     Deletes count under the stored row's publisher, other changes under the new row's.
     """
-    h = catalog_history(spark, tables).where((F.col("run_seq") > 1) & (F.col("change_type") != UNCHANGED))
+    h = _history(spark, tables, history).where((F.col("run_seq") > 1) & (F.col("change_type") != UNCHANGED))
     return h.groupBy(EXTRACT, emitted_row()["publisher"].alias("publisher")).agg(
         _count(INSERT).alias("inserted"), _count(UPDATE).alias("updated"), _count(DELETE).alias("deleted")
     )
 
 
-def top_churn_publishers(spark: SparkSession, tables: str, top: int = 10) -> DataFrame:
+def top_churn_publishers(spark: SparkSession, tables: str, top: int = 10, history: DataFrame | None = None) -> DataFrame:
     """The publishers with the most changed books over all runs after the first.
 
     Ties go to the smaller publisher text in code-point order, NULL last.  The
     top rows are picked per partition and merged (no global sort).
     """
-    h = catalog_history(spark, tables).where((F.col("run_seq") > 1) & (F.col("change_type") != UNCHANGED))
+    h = _history(spark, tables, history).where((F.col("run_seq") > 1) & (F.col("change_type") != UNCHANGED))
     totals = h.groupBy(emitted_row()["publisher"].alias("publisher")).agg(F.count(F.lit(1)).alias("changes"))
     order = [F.col("changes").desc(), F.col("publisher").asc_nulls_last()]
     best = totals.orderBy(*order).limit(top)
     return best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "publisher", "changes")
 
 
-def changed_columns(spark: SparkSession, tables: str) -> DataFrame:
+def changed_columns(spark: SparkSession, tables: str, history: DataFrame | None = None) -> DataFrame:
     """For every update of every run, the compared columns whose values changed, in declared order."""
-    h = catalog_history(spark, tables).where(F.col("change_type") == UPDATE)
+    h = _history(spark, tables, history).where(F.col("change_type") == UPDATE)
     spec = roles(spark, tables, CATALOG)
     names = F.array_compact(
         F.array(*[F.when(~F.col("old")[c].eqNullSafe(F.col("new")[c]), F.lit(c)) for c in spec.compared_columns])
@@ -107,7 +112,7 @@ def _normalised(name: str, value: Column) -> Column:
     return text
 
 
-def cosmetic_updates(spark: SparkSession, tables: str) -> DataFrame:
+def cosmetic_updates(spark: SparkSession, tables: str, history: DataFrame | None = None) -> DataFrame:
     """Updates whose changed compared values are all equal once formatting is removed.
 
     Outer white space, the text ``null`` against NULL, and currency notation of
@@ -115,7 +120,7 @@ def cosmetic_updates(spark: SparkSession, tables: str) -> DataFrame:
     noise in the change feed rather than changes of the book.
     """
     spec = roles(spark, tables, CATALOG)
-    h = catalog_history(spark, tables).where(F.col("change_type") == UPDATE)
+    h = _history(spark, tables, history).where(F.col("change_type") == UPDATE)
     old, new = F.col("old"), F.col("new")
     changed = [~old[c].eqNullSafe(new[c]) for c in spec.compared_columns]
     same = [_normalised(c, old[c]).eqNullSafe(_normalised(c, new[c])) for c in spec.compared_columns]
@@ -126,10 +131,10 @@ def cosmetic_updates(spark: SparkSession, tables: str) -> DataFrame:
     return h.where(cosmetic).select(EXTRACT, "isbn_10", names.alias("changed_columns"))
 
 
-def column_change_frequency(spark: SparkSession, tables: str) -> DataFrame:
+def column_change_frequency(spark: SparkSession, tables: str, history: DataFrame | None = None) -> DataFrame:
     """Per run after the first and per compared column, how many updated keys changed it (zeros included)."""
     spec = roles(spark, tables, CATALOG)
-    h = catalog_history(spark, tables).where(F.col("run_seq") > 1)
+    h = _history(spark, tables, history).where(F.col("run_seq") > 1)
     is_update = F.col("change_type") == UPDATE
     sums = h.groupBy(EXTRACT).agg(
         *[
@@ -141,15 +146,15 @@ def column_change_frequency(spark: SparkSession, tables: str) -> DataFrame:
     return sums.selectExpr(EXTRACT, f"stack({len(spec.compared_columns)}, {pairs}) as (column_name, updates)")
 
 
-def diff_snapshots(spark: SparkSession, tables: str) -> DataFrame:
+def diff_snapshots(spark: SparkSession, tables: str, history: DataFrame | None = None) -> DataFrame:
     """Each extract against the previous extract: changed keys with the old and new rows."""
-    h = catalog_history(spark, tables).where((F.col("run_seq") > 1) & (F.col("change_type") != UNCHANGED))
+    h = _history(spark, tables, history).where((F.col("run_seq") > 1) & (F.col("change_type") != UNCHANGED))
     return h.select(EXTRACT, "change_type", "isbn_10", _values("prior").alias("old"), _values("new").alias("new"))
 
 
-def next_state(spark: SparkSession, tables: str, extract_id: int = LAST_EXTRACT) -> DataFrame:
+def next_state(spark: SparkSession, tables: str, extract_id: int = LAST_EXTRACT, history: DataFrame | None = None) -> DataFrame:
     """The stored state after the run on ``extract_id``."""
-    return state_after(catalog_history(spark, tables), extract_id).select(*CATALOG_COLUMNS)
+    return state_after(_history(spark, tables, history), extract_id).select(*CATALOG_COLUMNS)
 
 
 def apply_changes(spark: SparkSession, tables: str, extract_id: int = NEW_EXTRACT) -> DataFrame:
@@ -164,17 +169,17 @@ def apply_changes(spark: SparkSession, tables: str, extract_id: int = NEW_EXTRAC
     return merge_changes(target, run_changes, ["isbn_10"])
 
 
-def rebuild_state_from_changes(spark: SparkSession, tables: str, extract_id: int = LAST_EXTRACT) -> DataFrame:
+def rebuild_state_from_changes(spark: SparkSession, tables: str, extract_id: int = LAST_EXTRACT, history: DataFrame | None = None) -> DataFrame:
     """Replay every run's change rows up to ``extract_id`` from an empty table; no stored state is read."""
-    changes = history_changes(catalog_history(spark, tables)).where(col(EXTRACT) <= F.lit(extract_id))
+    changes = history_changes(_history(spark, tables, history)).where(col(EXTRACT) <= F.lit(extract_id))
     return replay_changes(changes.select(EXTRACT, "change_type", *CATALOG_COLUMNS), ["isbn_10"], EXTRACT).select(
         *CATALOG_COLUMNS
     )
 
 
-def validity_history(spark: SparkSession, tables: str) -> DataFrame:
+def validity_history(spark: SparkSession, tables: str, history: DataFrame | None = None) -> DataFrame:
     """One version per key and value span: the run that stored it and the run that ended it."""
-    h = catalog_history(spark, tables).where(F.col("change_type") != UNCHANGED)
+    h = _history(spark, tables, history).where(F.col("change_type") != UNCHANGED)
     w = Window.partitionBy("isbn_10").orderBy(EXTRACT)
     ended = F.lead(EXTRACT).over(w)
     v = h.select("isbn_10", EXTRACT, "change_type", "new", ended.alias("valid_to"))
@@ -187,10 +192,9 @@ def validity_history(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def net_changes(
-    spark: SparkSession, tables: str, first: int = FIRST_EXTRACT, last: int = LAST_EXTRACT
-) -> DataFrame:
+    spark: SparkSession, tables: str, first: int = FIRST_EXTRACT, last: int = LAST_EXTRACT, history: DataFrame | None = None) -> DataFrame:
     """One net change per key between the states after runs ``first`` and ``last``."""
-    h = catalog_history(spark, tables)
+    h = _history(spark, tables, history)
     spec = roles(spark, tables, CATALOG)
     pairs = align(state_after(h, first), state_after(h, last), spec)
     return pairs.where(F.col("change_type") != UNCHANGED).select(
@@ -198,9 +202,9 @@ def net_changes(
     )
 
 
-def key_lifecycle(spark: SparkSession, tables: str) -> DataFrame:
+def key_lifecycle(spark: SparkSession, tables: str, history: DataFrame | None = None) -> DataFrame:
     """Per key: first and last extract holding it, in how many extracts, inserts and deletes."""
-    h = catalog_history(spark, tables)
+    h = _history(spark, tables, history)
     present = F.col("change_type") != DELETE
     return h.groupBy("isbn_10").agg(
         F.min(F.when(present, F.col(EXTRACT))).alias("first_seen"),
@@ -211,9 +215,9 @@ def key_lifecycle(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def reappearing_keys(spark: SparkSession, tables: str) -> DataFrame:
+def reappearing_keys(spark: SparkSession, tables: str, history: DataFrame | None = None) -> DataFrame:
     """Deletes followed by a later insert of the same key, with both runs."""
-    h = catalog_history(spark, tables).where(F.col("change_type").isin(INSERT, DELETE))
+    h = _history(spark, tables, history).where(F.col("change_type").isin(INSERT, DELETE))
     w = Window.partitionBy("isbn_10").orderBy(EXTRACT)
     d = h.select("isbn_10", EXTRACT, "change_type", F.lead(EXTRACT).over(w).alias("returned_in"))
     return d.where((F.col("change_type") == DELETE) & F.col("returned_in").isNotNull()).select(
@@ -226,9 +230,9 @@ def _ignored_differ() -> Column:
     return ~old["title"].eqNullSafe(new["title"]) | ~old["author"].eqNullSafe(new["author"])
 
 
-def ignored_only_edits(spark: SparkSession, tables: str) -> DataFrame:
+def ignored_only_edits(spark: SparkSession, tables: str, history: DataFrame | None = None) -> DataFrame:
     """Unchanged keys whose extract title or author differ from the stored ones."""
-    h = catalog_history(spark, tables).where(
+    h = _history(spark, tables, history).where(
         (F.col("run_seq") > 1) & (F.col("change_type") == UNCHANGED) & _ignored_differ()
     )
     return h.select(
@@ -260,12 +264,12 @@ def stale_ignored_values(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def moved_key_candidates(spark: SparkSession, tables: str) -> DataFrame:
+def moved_key_candidates(spark: SparkSession, tables: str, history: DataFrame | None = None) -> DataFrame:
     """Deletes and inserts of one run whose keys match after trimming white space and upper-casing.
 
     An equi-join on (run, normalised key): only variants of one key pair up.
     """
-    h = catalog_history(spark, tables).where(F.col("change_type").isin(INSERT, DELETE))
+    h = _history(spark, tables, history).where(F.col("change_type").isin(INSERT, DELETE))
     norm = F.upper(F.regexp_replace(F.col("isbn_10"), r"^\s+|\s+$", ""))
     rows = h.select(EXTRACT, "change_type", "isbn_10", norm.alias("norm"), emitted_row().alias("r"))
     gone = rows.where(F.col("change_type") == DELETE).select(
