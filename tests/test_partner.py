@@ -1,17 +1,27 @@
 """Partner CSV jobs on the real raw lines, against Python's csv module and a plain chain."""
 
+import os
+
 import pyarrow.parquet as pq
+import pytest
 
+from conftest import DATA_DIR
 from models import chain, csv_files
 from tidemark.booktrade import jobs, partner
 
 
+@pytest.fixture(params=["sf0.001", "odd"])
+def folder(request):
+    return os.path.join(DATA_DIR, request.param)
+
+
 def raw_lines(tables):
     t = pq.read_table(f"{tables}/extract_lines.parquet").to_pylist()
     return [(r["file_name"], r["line_no"], r["line"]) for r in t], {r["file_name"]: r["extract_id"] for r in t}
 
 
-def test_records_headers_and_quarantine(spark, tables):
+def test_records_headers_and_quarantine(spark, folder):
+    tables = folder
     lines, extract_of = raw_lines(tables)
     files = csv_files(lines)
     expected_maps, expected_bad = set(), set()
@@ -41,7 +51,8 @@ def test_records_headers_and_quarantine(spark, tables):
         assert r["reordered"] == ([c for c in header if c in declared] != [c for c in declared if c in header])
 
 
-def test_partner_chain_matches_model(spark, tables):
+def test_partner_chain_matches_model(spark, folder):
+    tables = folder
     lines, extract_of = raw_lines(tables)
     declared = ["ISBN-10", "Title", "Author", "Publisher", "Price", "Qty in Stock"]
     per_extract = {}
