@@ -187,3 +187,21 @@ def test_reports_over_a_written_history(spark, tables, workdir):
     stored = spark.read.parquet(f"{workdir}/history").select(*h.columns)
     for report in (reports.change_counts, reports.publisher_churn, reports.validity_history, reports.diff_snapshots):
         assert rows(report(spark, tables, history=stored)) == rows(report(spark, tables))
+
+
+def test_quantiles_within_rank_bound(spark, tables):
+    h = reports.stock_history(spark, tables).where((F.col("run_seq") > 1) & (F.col("change_type") == "update"))
+    deltas = {}
+    for r in h.select("extract_id", "old.qty_on_hand", F.col("new.qty_on_hand").alias("n")).collect():
+        old, new = r[1], r["n"]
+        if old is not None and new is not None and old != new:
+            deltas.setdefault(r["extract_id"], []).append(new - old)
+    got = reports.approx_qty_delta_quantiles(spark, tables).collect()
+    assert {r["extract_id"] for r in got} == set(deltas)
+    for r in got:
+        values = sorted(deltas[r["extract_id"]])
+        n = len(values)
+        below = sum(v < r["delta"] for v in values)
+        upto = sum(v <= r["delta"] for v in values)
+        target = r["quantile"] * n
+        assert below - 0.01 * n - 1 <= target <= upto + 0.01 * n, (r, n)
