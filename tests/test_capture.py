@@ -170,6 +170,18 @@ def test_repeat_of_a_run_replaces_its_outputs(spark, workdir):
     assert capture(frame(spark, [("1", "x"), ("2", "y")], ["k", "a"]), spec, workdir, 1).state(spark).count() == 2
 
 
+def test_repeat_replaces_classes_under_dynamic_overwrite(spark, workdir):
+    spec = ChangeSpec.of(["k", "a"], keys=["k"])
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        capture(frame(spark, [("1", "x")], ["k", "a"]), spec, workdir, 1)
+        capture(frame(spark, [("2", "x")], ["k", "a"]), spec, workdir, 2, 1)
+        again = capture(frame(spark, [("1", "y")], ["k", "a"]), spec, workdir, 2, 1)
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert rows(again.changes(spark)) == [("update", "1", "y")]
+
+
 def test_truncated_snapshot_is_refused(spark, workdir):
     spec = ChangeSpec.of(["k", "a"], keys=["k"])
     capture(frame(spark, [(str(i), "x") for i in range(10)], ["k", "a"]), spec, workdir, 1)

@@ -187,7 +187,7 @@ def capture_chain(
         runs = run_order(snapshots, order_col)
     if stage:
         staged = f"{root}/snapshots"
-        snapshots.write.mode("overwrite").partitionBy(order_col).parquet(staged)
+        snapshots.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(order_col).parquet(staged)
         snapshots = snapshots.sparkSession.read.schema(snapshots.schema).parquet(staged)
     results = []
     for run in runs:

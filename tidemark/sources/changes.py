@@ -42,7 +42,9 @@ def write_changes(
         raise ValueError("nested or binary columns cannot be written as CSV; use fmt='parquet'")
     if single_file:
         rows = rows.repartition("change_type")
-    writer = rows.write.mode("overwrite").partitionBy("change_type").format(fmt)
+    # Static overwrite replaces the whole run folder, so no class folder of a failed attempt survives,
+    # whatever the session's partition overwrite mode.
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("change_type").format(fmt)
     if fmt == "csv":
         writer = writer.options(header=str(header).lower(), **CSV_OPTIONS)
     writer.save(path)
