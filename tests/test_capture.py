@@ -138,6 +138,9 @@ def test_roles_are_checked(spark, workdir):
     narrower = ChangeSpec.of(["k", "a"], keys=["k"])
     with pytest.raises(RoleError):
         capture(frame(spark, [("1", "x")], ["k", "a"]), narrower, workdir, 2, 1)
+    with pytest.raises(RoleError):
+        clash = ChangeSpec.of(["k", "change_type"], keys=["k"])
+        capture(frame(spark, [("1", "x")], ["k", "change_type"]), clash, workdir, 5)
     with pytest.raises(MissingStateError):
         capture(frame(spark, [("1", "x", "y")], ["k", "a", "b"]), spec, workdir, 3, 99)
 

@@ -118,6 +118,8 @@ def capture(
     """
     spark = snapshot.sparkSession
     spec.validate()
+    if any(c.lower() == "change_type" for c in spec.columns):
+        raise RoleError("a declared column named change_type would clash with the class column of the change sets")
     rows = prepare(conform(snapshot, spec), spec, compare)
     rows = distinct_rows(rows)
     snapshot_rows = rows
