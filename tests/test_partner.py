@@ -80,3 +80,34 @@ def test_partner_chain_matches_model(spark, folder):
     assert got == expected
     set_aside = partner.partner_set_aside(spark, tables).collect()
     assert {r["reason"] for r in set_aside} <= {"too_few_fields", "too_many_fields", "conflicting_key"}
+
+
+def test_partner_duplicate_keys_match_model(spark, folder):
+    from tidemark.booktrade import checks
+
+    lines, extract_of = raw_lines(folder)
+    declared = ["ISBN-10", "Title", "Author", "Publisher", "Price", "Qty in Stock"]
+    groups = {}
+    for name, records in csv_files(lines).items():
+        header = [h or "" for h in records[0][1]]
+        if not all(c in header for c in declared):
+            continue
+        for _, fields in records[1:]:
+            n = min(len(header), len(fields))
+            row = {}
+            for h, v in zip(header[:n], fields[:n]):
+                row.setdefault(h, v)
+            values = tuple(row.get(c) for c in declared)
+            groups.setdefault((extract_of[name], values[0]), []).append(values)
+    expected = sorted(
+        ((ext, key, len(rs), len(set(rs))) for (ext, key), rs in groups.items() if len(rs) >= 2), key=repr
+    )
+    got = sorted(
+        (
+            (r["extract_id"], r["key_text"], r["lines"], r["distinct_rows"])
+            for r in checks.duplicate_key_report(spark, folder).collect()
+            if r["source"] == "partner"
+        ),
+        key=repr,
+    )
+    assert got == expected
