@@ -40,14 +40,10 @@ from tidemark.operators.dedupe import DUPLICATE_KEY_MESSAGE, DuplicateKeyError,
 from tidemark.operators.history import run_order
 from tidemark.sources.changes import read_changes, write_changes
 from tidemark.sources.csv import conform
-from tidemark.sources.state import read_state, state_exists, stored_columns, write_state
+from tidemark.sources.state import MissingStateError, open_state, read_state, write_state
 from tidemark.spec import ChangeSpec, RoleError
 
 
-class MissingStateError(RuntimeError):
-    """The previous run's state version does not exist."""
-
-
 class TruncatedSnapshotError(RuntimeError):
     """The snapshot lost too many of the stored keys; nothing was written."""
 
@@ -80,15 +76,6 @@ class CaptureResult:
         return read_state(spark, self.state_path, self.row_schema)
 
 
-def _check_state_columns(spark: SparkSession, path: str, rows: DataFrame) -> None:
-    stored = stored_columns(spark, path)
-    if stored is not None and stored != rows.columns:
-        raise RoleError(
-            f"stored columns {stored} differ from the declared columns {rows.columns}; "
-            "changing roles or column order needs a new chain"
-        )
-
-
 def capture(
     snapshot: DataFrame,
     spec: ChangeSpec,
@@ -128,11 +115,10 @@ def capture(
 
     previous = None
     if previous_run is not None:
-        path = state_path(root, previous_run)
-        if not state_exists(spark, path, rows.schema):
-            raise MissingStateError(f"no state stored for run {previous_run} at {path}")
-        _check_state_columns(spark, path, rows)
-        previous = read_state(spark, path, rows.schema)
+        try:
+            previous = open_state(spark, state_path(root, previous_run), rows.schema)
+        except ValueError as error:
+            raise RoleError(f"{error}; changing roles or column order needs a new chain") from None
 
     # An empty stored state aligns every row as an insert, exactly as an initial load.
     if previous is None:

@@ -31,6 +31,33 @@ def stored_columns(spark: SparkSession, path: str) -> list[str] | None:
         raise
 
 
+class MissingStateError(RuntimeError):
+    """No state version was stored at the given path."""
+
+
+def open_state(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A stored state version checked against ``schema``, with one listing of its folder.
+
+    Raises :class:`MissingStateError` when nothing was stored at ``path`` and
+    ``ValueError`` when the stored columns or types differ from ``schema``
+    (changing roles or column order needs a new chain).  A version stored
+    without rows reads as zero rows of ``schema``.
+    """
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException as error:
+        if _missing(error):
+            raise MissingStateError(f"no state stored at {path}") from None
+        if "UNABLE_TO_INFER_SCHEMA" in str(error):
+            return spark.createDataFrame([], schema)
+        raise
+    found = [(f.name, f.dataType.simpleString()) for f in stored.schema.fields]
+    declared = [(f.name, f.dataType.simpleString()) for f in schema.fields]
+    if found != declared:
+        raise ValueError(f"stored columns {found} differ from the declared columns {declared}")
+    return stored
+
+
 def state_exists(spark: SparkSession, path: str, schema: StructType) -> bool:
     """Whether a state version was written at ``path``."""
     try:
