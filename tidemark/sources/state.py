@@ -21,16 +21,6 @@ def read_state(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def stored_columns(spark: SparkSession, path: str) -> list[str] | None:
-    """Column names recorded in a stored state's files, or None when no file records them."""
-    try:
-        return spark.read.parquet(path).columns
-    except AnalysisException as error:
-        if _missing(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
-            return None
-        raise
-
-
 class MissingStateError(RuntimeError):
     """No state version was stored at the given path."""
 
