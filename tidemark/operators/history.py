@@ -86,6 +86,8 @@ def change_history(
     """
     if runs is None:
         runs = run_order(rows, order_col)
+    elif len(runs) > MAX_RUNS:
+        raise ValueError(f"more than {MAX_RUNS} snapshots; split the history")
     elif runs:
         # Given runs bound the ids read: a range filter reaches the scan; the join keeps exact membership.
         rows = rows.where(col(order_col).between(F.lit(min(runs)), F.lit(max(runs))))
