@@ -61,6 +61,18 @@ def test_state_versions(spark, workdir):
     assert read_state(spark, os.path.join(workdir, "missing"), df.schema).count() == 0
 
 
+def test_open_state_checks_the_stored_schema(spark, workdir):
+    from tidemark.sources import MissingStateError, open_state
+
+    path = os.path.join(workdir, "typed", "run=1")
+    spark.createDataFrame([("1", 5)], "k string, a int").write.parquet(path)
+    assert open_state(spark, path, spark.createDataFrame([], "k string, a int").schema).count() == 1
+    with pytest.raises(ValueError):
+        open_state(spark, path, spark.createDataFrame([], "k string, a string").schema)
+    with pytest.raises(MissingStateError):
+        open_state(spark, os.path.join(workdir, "typed", "run=2"), spark.createDataFrame([], "k string").schema)
+
+
 def test_legacy_state_exchange_continues_a_chain(spark, workdir):
     day1 = spark.createDataFrame([("1", "x", "y", "n"), ("2", None, "y", "m")], "k string, a string, b string, note string")
     first = capture(day1, SPEC, os.path.join(workdir, "ours"), 1)
