@@ -22,16 +22,16 @@ def exact_copies(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
     characters.  Rows of such texts alone take part in the last grouping.
     """
     carry = [c for c in carry or [] if c != "doc_id"]
-    text = F.coalesce("text", F.lit(""))
-    level = docs.select(F.octet_length(text).alias("length"), F.xxhash64(F.substring(text, 1, PREFIX)).alias("prefix"))
+    length, prefix = F.octet_length(F.coalesce("text", F.lit(""))), F.xxhash64(F.substring(F.coalesce("text", F.lit("")), 1, PREFIX))
+    level = docs.select(length.alias("length"), prefix.alias("prefix"))
     lengths = level.groupBy("length").agg(F.count("*").alias("rows")).where("rows > 1").select("length")
     alike = level.join(lengths, "length").groupBy("length", "prefix").agg(F.count("*").alias("rows")).where("rows > 1")
     alike = alike.select("length", "prefix").alias("a")
 
-    rows = docs.alias("t").select(F.struct("doc_id", *carry).alias("row"), text.alias("text"), F.octet_length(text).alias("length"), F.xxhash64(F.substring(text, 1, PREFIX)).alias("prefix")).alias("t")
-    rows = rows.join(alike, F.expr("t.length = a.length and t.prefix = a.prefix"), "left").select(
-        "row", F.when(F.col("a.length").isNotNull(), F.sha2("text", 256)).alias("digest")
-    )
+    text, rest = (F.col("row.text"), []) if "text" in carry else (F.col("text"), ["text"])
+    rows = docs.select(F.struct("doc_id", *carry).alias("row"), *rest, length.alias("length"), prefix.alias("prefix")).alias("t")
+    digest = F.when(F.col("a.length").isNotNull(), F.sha2(F.coalesce(text, F.lit("")), 256)).alias("digest")
+    rows = rows.join(alike, F.expr("t.length = a.length and t.prefix = a.prefix"), "left").select("row", digest)
     rows = written(rows.withColumn("place", F.monotonically_increasing_id()), "copies")
 
     candidates = rows.where("digest is not null")
