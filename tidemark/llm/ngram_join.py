@@ -7,8 +7,10 @@
 3. The rest meet, with their whole sets, in groups named by n-grams that many
    of them share.  A signature tree finds the links within each group.  A group
    of any size is dealt out over sections of bounded size.
-4. Pairs that share small n-grams but met in no group, and that no chain of
-   links connects yet, are compared one by one.
+4. In groups of several sections, sets outside the largest connected part then
+   visit the other sections, where a tree finds their links.
+5. Pairs that share small n-grams but no group, and that no chain of links
+   connects yet, are compared one by one.
 
 Together these steps lose no link.
 """
@@ -82,8 +84,8 @@ def _links_in_section(percent: int):
         column = table.column("elements").combine_chunks()
         flat = column.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
         cuts = np.concatenate(([0], np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False))))
-        ids = table.column("class").to_numpy()
-        links = SignatureTree([flat[a:b] for a, b in zip(cuts, cuts[1:])]).links(percent)
+        ids, visits, part = (table.column(k).to_numpy() for k in ("class", "visits", "part"))
+        links = SignatureTree([flat[a:b] for a, b in zip(cuts, cuts[1:])], visits, part).links(percent)
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table({"a": ids[a], "b": ids[b]})
 
@@ -111,43 +113,70 @@ def _with_partners(keys: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _links_in_groups(classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``(a, b)`` within each group of ``classes`` (column ``groups``)."""
-    members = classes.select("class", F.explode("groups").alias("group")).join(sets, "class")
-    return members.groupBy("group").applyInArrow(_links_in_section(percent), "a long, b long")
+def _links_in_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` within each ``group`` of ``members``, which also have ``class``, ``visits`` and ``part``."""
+    return members.join(sets, "class").groupBy("group").applyInArrow(_links_in_section(percent), "a long, b long")
 
 
-def _with_groups(classes: DataFrame) -> DataFrame:
-    """Add ``groups``: where each class meets others; named by its most common keys and a section."""
+def _sections(sets: str, elements: str) -> Column:
+    return F.ceil(F.greatest(F.col(sets) / SECTION_SETS, F.col(elements) / SECTION_ELEMENTS))
+
+
+def _with_homes(classes: DataFrame) -> DataFrame:
+    """Add ``homes``, where each class meets others: its most common keys, each with a section of the key's classes."""
     homes = classes.select("class", "n", F.explode(F.slice(F.sort_array("shared", asc=False), 1, HOMES)["key"]).alias("key"))
     sizes = homes.groupBy("key").agg(F.count("*").alias("sets"), F.sum("n").alias("elements")).where("sets > 1")
-    sections = F.ceil(F.greatest(F.col("sets") / SECTION_SETS, F.col("elements") / SECTION_ELEMENTS))
-    group = F.xxhash64("key", F.pmod(F.xxhash64("class", "key"), sections))
-    groups = homes.join(sizes, "key").groupBy("class").agg(F.collect_list(group).alias("groups"))
-    return classes.join(groups, "class", "left")
+    sections = _sections("sets", "elements")
+    home = F.struct("key", F.pmod(F.xxhash64("class", "key"), sections).alias("section"), sections.alias("sections"))
+    homes = homes.join(sizes, "key").groupBy("class").agg(F.collect_list(home).alias("homes"))
+    return classes.join(homes, "class", "left")
+
+
+def _with_top(members: DataFrame) -> DataFrame:
+    """Add ``top``, the part that most rows of a ``key`` belong to; keys with a single part drop out."""
+    top = (
+        members.groupBy("key", "part").agg(F.count("*").alias("rows"))
+        .groupBy("key").agg(F.max_by("part", F.struct("rows", "part")).alias("top"), F.count("*").alias("parts"))
+        .where("parts > 1").drop("parts")
+    )
+    return members.join(top, "key")
+
+
+def _visits(classes: DataFrame) -> DataFrame:
+    """Members of groups in which the classes outside a key's largest part visit its other sections.
 
+    The visitors of a section are bounded like its own sets: where there are
+    more, they come in several batches, each to a copy of the section.
+    """
+    members = _with_top(
+        classes.select("class", "n", "part", F.explode("homes").alias("home")).select("class", "n", "part", "home.*").where("sections > 1")
+    )
+    visitors = members.where("part <> top")
+    batches = visitors.groupBy("key").agg(F.count("*").alias("sets"), F.sum("n").alias("elements")).select("key", _sections("sets", "elements").alias("batches"))
+    own = members.join(batches, "key").select("class", "part", "key", "section", F.explode(F.sequence(F.lit(0), F.col("batches") - 1)).alias("batch"), F.lit(False).alias("visits"))
+    guests = (
+        visitors.join(batches, "key")
+        .withColumn("batch", F.pmod(F.xxhash64("key", "class"), F.col("batches")))
+        .select("class", "part", "key", F.col("section").alias("from"), F.explode(F.sequence(F.lit(0), F.col("sections") - 1)).alias("section"), "batch", F.lit(True).alias("visits"))
+        .where("section <> from")
+        .drop("from")
+    )
+    return own.unionByName(guests).select("class", "part", "visits", F.xxhash64("key", "section", "batch").alias("group"))
 
-def _remaining_links(classes: DataFrame, sets: DataFrame, linked: DataFrame, percent: int) -> DataFrame:
-    """Links between classes that share keys but met in no group and are not connected yet.
+
+def _remaining_links(classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between classes that share keys but no home and are not connected yet.
 
     Of two unconnected classes with a common key, one at least lies outside the
     largest connected part of that key's classes; so the largest part never
     meets itself, however many rows it has.
     """
-    parts = classes.join(linked.withColumnRenamed("node", "class"), "class", "left").select(
-        "class", "n", "groups", F.coalesce("component", "class").alias("part"), F.explode("shared.key").alias("key")
-    )
-    largest = (
-        parts.groupBy("key", "part").agg(F.count("*").alias("rows"))
-        .groupBy("key").agg(F.max_by("part", F.struct("rows", "part")).alias("top"), F.count("*").alias("parts"))
-        .where("parts > 1").drop("parts")
-    )
-    parts = parts.join(largest, "key")
+    parts = _with_top(classes.select("class", "n", F.col("homes.key").alias("homes"), "part", F.explode("shared.key").alias("key")))
     l, r = parts.where("part <> top").alias("l"), parts.alias("r")
     pairs = (
         l.join(r, F.col("l.key") == F.col("r.key"))
         .where("l.part <> r.part and (r.part = r.top or l.class < r.class)")
-        .where((F.least("l.n", "r.n") * 100 >= F.greatest("l.n", "r.n") * percent) & ~F.coalesce(F.arrays_overlap("l.groups", "r.groups"), F.lit(False)))
+        .where((F.least("l.n", "r.n") * 100 >= F.greatest("l.n", "r.n") * percent) & ~F.coalesce(F.arrays_overlap("l.homes", "r.homes"), F.lit(False)))
         .groupBy(F.col("l.class").alias("a"), F.col("r.class").alias("b"), F.least("l.n", "r.n").alias("n"))
         .agg(F.count("*").alias("keys"))
         .where(F.col("keys") >= _must_share(F.col("n")))
@@ -183,7 +212,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     classes = written(_with_partners(keys, percent), "candidates")
     # Classes that dropped out may have been the only partners of others.
     classes = _with_partners(classes.select("class", "n", F.explode("shared.key").alias("key")), percent)
-    classes = written(_with_groups(classes), "candidates")
+    classes = written(_with_homes(classes), "candidates")
 
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash"))
     firsts = base.where("n > 0").groupBy("class").agg(first.alias("first"))
@@ -191,10 +220,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     texts = docs.alias("d").join(wanted, F.expr("d.doc_id <=> w.doc_id and d.text_hash = w.text_hash")).select("class", "text")
     sets = written(texts.mapInArrow(_whole_sets(words), "class long, elements array<long>"), "sets")
 
-    links = written(_links_in_groups(classes, sets, percent), "links")
+    def with_part() -> DataFrame:
+        linked = components(links).select(F.col("node").alias("class"), F.col("component").alias("part"))
+        return classes.join(linked, "class", "left").withColumn("part", F.coalesce("part", "class"))
+
+    home = F.explode("homes").alias("home")
+    members = classes.select("class", home).select("class", F.col("class").alias("part"), F.lit(False).alias("visits"), F.xxhash64("home.key", "home.section").alias("group"))
+    links = written(_links_in_groups(members, sets, percent), "links")
+    links = links.union(written(_links_in_groups(_visits(with_part()), sets, percent), "links"))
+    links = links.union(written(_remaining_links(with_part(), sets, percent), "links"))
     linked = components(links)
-    rest = written(_remaining_links(classes, sets, linked, percent), "links")
-    linked = components(links.union(rest))
 
     of_class = firsts.join(linked.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
     of_group = of_class.groupBy("component").agg(F.min("first").alias("first"))

@@ -17,12 +17,19 @@ COLUMNS = 8192
 
 
 class SignatureTree:
-    """``sets``: sorted arrays of distinct hashes, none of them empty."""
+    """``sets``: sorted arrays of distinct hashes, none of them empty.
 
-    def __init__(self, sets: list[np.ndarray]):
+    ``side`` is true for visitors: if there are any, only links between a
+    visitor and another set are sought.  Sets with the same ``group`` count as linked already.
+    """
+
+    def __init__(self, sets: list[np.ndarray], side: np.ndarray | None = None, group: np.ndarray | None = None):
         first = np.array([s[0] for s in sets])
         sizes = np.array([len(s) for s in sets])
-        self.order = np.lexsort((sizes, first))
+        side = np.zeros(len(sets), bool) if side is None else side
+        self.order = np.lexsort((sizes, first, side))
+        self.side = side[self.order] if side.any() else None
+        self.group = np.arange(len(sets)) if group is None else np.unique(group, return_inverse=True)[1][self.order]
         self.sizes = sizes[self.order]
         self.sets = [sets[i] for i in self.order]
         width = int(np.clip(1 << int(np.ceil(np.log2(4 * self.sizes.mean()))), 256, 1 << 16))
@@ -87,7 +94,7 @@ class SignatureTree:
         Each link is a real one; of links within an already connected group
         only as many are given as connect it, so there are fewer than sets.
         """
-        group = np.arange(len(self.sets))
+        group = self.group.copy()
         found: list[tuple[int, int]] = []
         open_pairs = [(len(self.levels) - 1, 0, 0)]
         while open_pairs:
@@ -96,6 +103,8 @@ class SignatureTree:
             one = group[left.start]
             if (group[left] == one).all() and (group[right] == one).all():
                 continue
+            if self.side is not None and self.side[left.start] == self.side[right.stop - 1] == self.side[left.stop - 1] == self.side[right.start]:
+                continue
             if not self._may_link(level, u, v, percent):
                 continue
             if level:
