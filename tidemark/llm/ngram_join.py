@@ -30,7 +30,7 @@ from tidemark.llm.staging import read_documents, written
 from tidemark.llm.words import mix, shingle_sets, slices
 
 # Groups in which each class is compared with its partners by a signature tree.
-HOMES = 3
+HOMES = 5
 # Bounds of one section of a group: sets, and elements of all its sets.
 SECTION_SETS = 2000
 SECTION_ELEMENTS = 2_000_000
