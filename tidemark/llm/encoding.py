@@ -44,13 +44,16 @@ class TextEncoder(dict):
         self.encode_word = encode_word
 
     def __missing__(self, word: str) -> bytes:
+        if word[-1] in ",." and word[-2:-1].isalpha():
+            # No merge crosses from a letter to a mark, and the bare word is often known.
+            return self[word[:-1]] + self[word[-1]]
         ids = np.array(self.encode_word(word), IDS).tobytes()
         if len(self) < MAX_WORDS and len(word) < 100:
             self[word] = ids
         return ids
 
     def ids(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, split_words(text))) if text else b""
+        return b"".join(map(self.__getitem__, filter(None, split_words(text)))) if text else b""
 
 
 @cache
