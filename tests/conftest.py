@@ -4,7 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
+from frames import DATA_DIR
 
 
 @pytest.fixture(scope="session")
@@ -34,7 +34,3 @@ def workdir():
 def tables():
     return os.path.join(DATA_DIR, "sf0.001")
 
-
-def rows(df):
-    """Rows as sorted tuples, for order-insensitive comparison."""
-    return sorted((tuple(r) for r in df.collect()), key=repr)

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows
+from frames import rows
 from tidemark.operators import DuplicateKeyError, align, changes, next_state
 from tidemark.plans import MissingStateError, TruncatedSnapshotError, capture
 from tidemark.sources import read_snapshot
@@ -15,31 +15,20 @@ from tidemark.spec import ChangeSpec, RoleError
 COLUMNS = ["ISBN-10", "Title", "Author", "Publisher", "Price", "Qty in Stock"]
 BOOKS = ChangeSpec.of(COLUMNS, keys=["ISBN-10"], ignored=["Title", "Author"])
 
-# Invented catalogue rows: leading zeros, a trailing X, quoted commas, currency signs.
-DAY1 = [
-    ("0000000011", "Tides, Vol. 1", "Ada Reef", "Harbor & Sons, Ltd.", "$10.00", "5"),
-    ("000000002X", "Salt", "Bo Marsh", "Harbor & Sons, Ltd.", "$12.50", "0"),
-    ("0000000033", "Drift", "Cy Shore", "Lantern", "$8.99", "14"),
-    ("0000000044", "Ebb", "Di Sand", "Lantern", "$9.99", "3"),
-    ("0000000055", "Flood", "Ed Cove", "Quay Press", "$20.00", "7"),
-    ("0000000066", "Gulf", "Fa Bay", "Quay Press", "$5.00", "1"),
-    ("0000000077", "Hull", "Gi Keel", "Quay Press", "$6.00", "2"),
-    ("0000000088", "Isle", "Ha Rock", "Lantern", "$7.00", "9"),
-    ("0000000099", "Jetty", "Io Pier", "Lantern", "$11.00", "4"),
-    ("0000000100", "Kelp", "Ju Weed", "Harbor & Sons, Ltd.", "$13.00", "6"),
-]
-DAY2 = [
-    DAY1[0],
-    ("000000002X", "Salt", "Bo Marsh", "Harbor & Sons, Ltd.", "$12.50", "3"),
-    ("0000000033", "Drift", "Cy Shore", "Lantern", "$8.99", "10"),
-    ("0000000044", "Ebb", "Di Sand", "Lantern", "$10.49", "2"),
-    ("0000000055", "Flood (2nd ed.)", "Ed Cove-Smith", "Quay Press", "$20.00", "7"),
-    DAY1[5],
-    DAY1[6],
-    ("0000000111", "Lagoon", "Ka Tide", "Lantern", "$4.00", "8"),
-    ("0000000122", "Mooring", "La Rope", "Quay Press", "$3.00", "12"),
-    ("0000000133", "Neap", "Ma Moon", "Harbor & Sons, Ltd.", "£2.00", "1"),
-]
+# Made-up prices of one shelf on four days.  Key K-1X is typed in lower case on one day, K-2 is away on
+# one day, K-3 loses its price, K-4 gets a new title only and then goes for good.
+SHELF = {
+    1: [("K-1X", "Knots", "R. Pell", "Pell & Co, Ltd", "$3", "1"), ("K-2", "Looms", None, "Pell & Co, Ltd", "$4", "2"), ("K-3", 'The "M" book', "S. Orr", "Orr", "$5", None), ("K-4", "Nets", "S. Orr", "Orr", "$6", "4")],
+    2: [("K-1x", "Knots", "R. Pell", "Pell & Co, Ltd", "$3", "1"), ("K-3", 'The "M" book', "S. Orr", "Orr", None, None), ("K-4", "Nets, revised", "S. Orr", "Orr", "$6", "4")],
+    3: [("K-1X", "Knots", "R. Pell", "Pell & Co, Ltd", "$3", "1"), ("K-2", "Looms", None, "Pell & Co, Ltd", "$4", "2"), ("K-3", 'The "M" book', "S. Orr", "Orr", None, None)],
+    4: [("K-1X", "Knots", "R. Pell", "Pell & Co, Ltd", "$3", "1"), ("K-2", "Looms", None, "Pell & Co, Ltd", "$4", "2"), ("K-3", 'The "M" book', "S. Orr", "Orr", None, None)],
+}
+EVENTS = {
+    1: {("insert", "K-1X"), ("insert", "K-2"), ("insert", "K-3"), ("insert", "K-4")},
+    2: {("insert", "K-1x"), ("delete", "K-1X"), ("delete", "K-2"), ("update", "K-3")},
+    3: {("insert", "K-1X"), ("delete", "K-1x"), ("insert", "K-2"), ("delete", "K-4")},
+    4: set(),
+}
 
 
 def write_csv(folder, name, data, header=True):
@@ -56,30 +45,25 @@ def frame(spark, data, columns=COLUMNS):
     return spark.createDataFrame(data, ", ".join(f"`{c}` string" for c in columns))
 
 
-def test_two_day_scenario_from_csv(spark, workdir):
+def test_a_shelf_over_four_days_from_csv(spark, workdir):
     root = os.path.join(workdir, "capture")
-    day1 = read_snapshot(spark, write_csv(workdir, "run_1.csv", DAY1), BOOKS)
-    r1 = capture(day1, BOOKS, root, 1, None)
-    assert r1.counts == {"insert": 10, "update": 0, "delete": 0, "unchanged": 0}
-    assert rows(r1.changes(spark).drop("change_type")) == sorted(DAY1, key=repr)
-
-    day2 = read_snapshot(spark, write_csv(workdir, "run_2.csv", DAY2), BOOKS)
-    r2 = capture(day2, BOOKS, root, 2, 1)
-    assert r2.counts == {"insert": 3, "update": 3, "delete": 3, "unchanged": 4}
-    out = r2.changes(spark)
-    by_type = {t: sorted(r[1] for r in out.collect() if r[0] == t) for t in ("insert", "update", "delete")}
-    assert by_type["insert"] == ["0000000111", "0000000122", "0000000133"]
-    assert by_type["update"] == ["000000002X", "0000000033", "0000000044"]
-    assert by_type["delete"] == ["0000000088", "0000000099", "0000000100"]
-    deleted = [tuple(r)[1:] for r in out.collect() if r[0] == "delete"]
-    assert sorted(deleted) == sorted(DAY1[7:])
-    state = r2.state(spark)
-    assert state.count() == 10
-    edited = state.where(F.col("`ISBN-10`") == "0000000055").first()
-    assert (edited["Title"], edited["Author"]) == ("Flood", "Ed Cove")
-    # Change files exist for non-empty classes only; the first run wrote inserts only.
-    written = [n for n in os.listdir(r1.changes_path.replace("file:", "")) if n.startswith("change_type=")]
-    assert written == ["change_type=insert"]
+    for day, shelf in SHELF.items():
+        snapshot = read_snapshot(spark, write_csv(workdir, f"shelf_{day}.csv", shelf), BOOKS, escape='"')
+        run = capture(snapshot, BOOKS, root, day, day - 1 or None)
+        changes = run.changes(spark).collect()
+        assert {(r["change_type"], r["ISBN-10"]) for r in changes} == EVENTS[day] and len(changes) == len(EVENTS[day])
+        emitted = {t: sum(kind == t for kind, _ in EVENTS[day]) for t in ("insert", "update", "delete")}
+        assert run.counts == {**emitted, "unchanged": len(shelf) - emitted["insert"] - emitted["update"]}
+        # A class without rows leaves no folder.
+        folder = run.changes_path.replace("file:", "")
+        folders = {n for n in os.listdir(folder) if n.startswith("change_type=")} if os.path.isdir(folder) else set()
+        assert folders == {f"change_type={t}" for t, n in emitted.items() if n}
+        if day == 2:
+            assert run.state(spark).where("`ISBN-10` = 'K-4'").first()["Title"] == "Nets"
+        if day == 3:
+            # The row is deleted as it was stored, without the title it had in between.
+            assert [r["Title"] for r in changes if r["ISBN-10"] == "K-4"] == ["Nets"]
+    assert rows(run.state(spark)) == sorted(SHELF[4], key=repr)
 
 
 def test_ignored_values_stay_old_until_update_or_delete(spark, workdir):

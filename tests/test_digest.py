@@ -3,6 +3,7 @@ import hashlib
 from pyspark.sql import functions as F
 
 from tidemark.functions.digest import add_fingerprints, digest, joined_text, strip_fingerprints
+from tidemark.functions.naming import from_state_layout, to_state_layout
 from tidemark.spec import ChangeSpec
 
 
@@ -43,3 +44,12 @@ def test_fingerprints_keep_all_columns(spark):
     assert fp.count() == 2
     assert strip_fingerprints(fp).collect() == df.collect()
     assert fp.select(F.length("keyhash")).first()[0] == 32
+
+
+def test_stored_names_of_columns_with_dots(spark):
+    spec = ChangeSpec.of(["a.b", "c d"], keys=["a.b"])
+    df = add_fingerprints(spark.createDataFrame([("1", "x")], "`a.b` string, `c d` string"), spec)
+    stored = to_state_layout(df, spec)
+    assert stored.columns == ["PCPa.b", "PCPc_d", "currentkeyhash", "currentnonkeyhash"]
+    back = from_state_layout(stored, spec)
+    assert back.columns == ["a.b", "c d", "keyhash", "nonkeyhash"] and back.collect() == df.select(*[f"`{c}`" for c in back.columns]).collect()

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from conftest import rows
+from frames import rows
 from tidemark.booktrade import reports
 from tidemark.operators import change_history, history_changes, state_after
 from tidemark.plans import capture_chain, read_chain_changes

@@ -3,7 +3,10 @@
 import csv
 import io
 
-from tidemark.sources.lines import csv_records, malformed, with_header
+import pytest
+
+from tidemark.sources.lines import conform_records, csv_records, malformed, with_header
+from tidemark.spec import ChangeSpec
 
 # Invented file contents: quoted commas and line breaks, doubled quotes, empty
 # fields, a byte-order mark, carriage returns and short and long records.
@@ -13,6 +16,10 @@ FILES = {
 }
 
 
+# Made-up lines with quotes inside unquoted fields, after a closing quote and alone on a line.
+FILES["c.csv"] = 'a,b\n1,5" disc\n2,x\n3,"one\n""two"",\n5" three"\n4,"in"out\n"5\n",y\n6,""""\n7,z"\n8,w\n'
+
+
 def physical_lines(files):
     out = []
     for name, text in files.items():
@@ -62,3 +69,13 @@ def test_malformed_records_are_set_aside(spark):
     ]
     multi = [r for r in csv_records(lines).collect() if r["file_name"] == "b.csv" and r["record"] == 5][0]
     assert multi["raw"] == '0007,"multi\nline\nfield, with comma",x'
+
+
+def test_a_header_without_a_declared_column(spark):
+    # Made-up file whose header lacks the column "Title".
+    lines = spark.createDataFrame([("a.csv", 1, 1, "ISBN-10,Price"), ("a.csv", 1, 2, "0001,$1")], "file_name string, extract_id bigint, line_no bigint, line string")
+    spec = ChangeSpec.of(["ISBN-10", "Title"], keys=["ISBN-10"])
+    records = with_header(csv_records(lines))
+    assert conform_records(records, spec).count() == 0
+    with pytest.raises(Exception, match="lacks declared columns: Title"):
+        conform_records(records, spec, refuse_incomplete=True).collect()

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 from pyspark.sql import Row
 
-from conftest import DATA_DIR
+from frames import DATA_DIR
 from tidemark.booktrade import checks, jobs, reports, snapshots
 from tidemark.streaming import queries as stream_queries
 

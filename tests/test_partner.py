@@ -5,7 +5,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import DATA_DIR
+from frames import DATA_DIR
 from models import chain, csv_files
 from tidemark.booktrade import jobs, partner
 
@@ -58,26 +58,25 @@ def test_partner_chain_matches_model(spark, folder):
     per_extract = {}
     for name, records in csv_files(lines).items():
         header = records[0][1]
-        if not all(c in header for c in declared):
-            continue
         for _, fields in records[1:]:
-            if len(fields) != len(header):
-                continue
             row = dict(zip(header, fields))
-            per_extract.setdefault(extract_of[name], []).append(tuple(row[c] for c in declared))
-    snapshots = []
+            good = len(fields) == len(header)
+            if good or row.get("ISBN-10") is not None:
+                of_key = per_extract.setdefault(extract_of[name], {}).setdefault(row.get("ISBN-10"), set())
+                of_key |= {tuple(row[c] for c in declared)} if good else set()
+    # A key without one agreed row is still at the source: it keeps the row it had the day before.
+    snapshots, before = [], {}
     for ext in sorted(per_extract):
-        rows = set(per_extract[ext])
-        counts = {}
-        for r in rows:
-            counts[r[0]] = counts.get(r[0], 0) + 1
-        snapshots.append((ext, [r for r in rows if counts[r[0]] == 1]))
+        before = {k: next(iter(found)) if len(found) == 1 else before.get(k) for k, found in per_extract[ext].items()}
+        before = {k: row for k, row in before.items() if row}
+        snapshots.append((ext, list(before.values())))
     expected = sorted(
         ((run, t, *row) for run, out, _ in chain(snapshots, declared, ["ISBN-10"], ["Publisher", "Price", "Qty in Stock"]) for t, row in out),
         key=repr,
     )
     got = sorted((tuple(r) for r in jobs.capture_from_csv(spark, tables).collect()), key=repr)
     assert got == expected
+    assert not [r for r in got if r[1] == "delete" and r[2] in per_extract[r[0]]]
     set_aside = partner.partner_set_aside(spark, tables).collect()
     assert {r["reason"] for r in set_aside} <= {"too_few_fields", "too_many_fields", "conflicting_key"}
 

@@ -3,7 +3,7 @@
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from conftest import rows
+from frames import rows
 from tidemark.operators import align, apply_changes, changes, next_state
 from tidemark.spec import ChangeSpec
 

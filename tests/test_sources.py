@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import rows
+from frames import rows
 from tidemark.plans import capture, export_legacy_state, import_legacy_state, read_legacy_state
 from tidemark.sources import read_changes, read_snapshot, read_state, write_changes, write_state
 from tidemark.spec import ChangeSpec, RoleError

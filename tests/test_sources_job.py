@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import rows
+from frames import rows
 from tidemark.booktrade import checks, jobs, reports
 from tidemark.plans import new_job_folder
 

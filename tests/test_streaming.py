@@ -3,7 +3,7 @@
 import datetime as dt
 import os
 
-from conftest import rows
+from frames import rows
 from tidemark.spec import ChangeSpec
 from tidemark.streaming import DeliveryCapture, skipped_deliveries
 

@@ -40,6 +40,7 @@ from tidemark.booktrade.tables import (
 )
 from tidemark.functions.columns import col
 from tidemark.functions.compare import utc_instant
+from tidemark.functions.naming import to_state_layout
 from tidemark.operators.history import run_order, state_after
 from tidemark.plans.capture import (
     CaptureResult,
@@ -49,7 +50,7 @@ from tidemark.plans.capture import (
     read_chain_states,
     state_path,
 )
-from tidemark.plans.legacy import export_legacy_state
+from tidemark.plans.legacy import export_legacy_state, read_legacy_state
 from tidemark.plans.workspace import new_job_folder
 from tidemark.sources.state import read_state, write_state
 from tidemark.spec import ChangeSpec, spec_from_roles
@@ -224,13 +225,13 @@ def state_consistency_check(spark: SparkSession, tables: str, root: str | None =
 def exchange_legacy_state(
     spark: SparkSession, tables: str, extract_id: int = LAST_EXTRACT, root: str | None = None
 ) -> DataFrame:
-    """The state after ``extract_id`` written in the legacy layout (stored names and digests), read back."""
+    """The state after ``extract_id`` written in the legacy layout, read back under user names and named as stored."""
     root = root or new_job_folder(spark, "legacy")
     spec = roles(spark, tables, CATALOG)
     state = state_after(catalog_history(spark, tables), extract_id).select(*[col(c) for c in spec.columns])
     path = f"{root}/legacy_state"
     export_legacy_state(state, spec, path)
-    return spark.read.parquet(path)
+    return to_state_layout(read_legacy_state(spark, path, spec), spec)
 
 
 def capture_from_csv(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
@@ -310,7 +311,7 @@ def capture_many_sources(spark: SparkSession, tables: str, root: str | None = No
             source_root,
             EXTRACT,
             change_format="parquet",
-            min_size_ratio=MIN_SIZE_RATIO,
+            min_size_ratio=None if source == PARTNER else MIN_SIZE_RATIO,
         )
         return chain_class_counts(spark, source_root, results).select(F.lit(source).alias("source"), "*")
 

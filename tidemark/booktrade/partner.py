@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.booktrade.tables import EXTRACT, PARTNER, roles, table
@@ -45,18 +45,31 @@ def _on_keys(left: DataFrame, right: DataFrame, keys: list[str]):
 
 
 def partner_snapshots(spark: SparkSession, tables: str) -> DataFrame:
-    """Partner extracts ready for capture: well-formed records without conflicting keys.
-
-    A partner file may name one key on two records that disagree; such records
-    are set aside (see :func:`conflicting_records`) together with malformed
-    ones, so one bad line never blocks the feed.  The key is then absent from
-    that run.
+    """Partner extracts ready for capture: one row for each key that an extract names.
+
+    A record with a wrong field count, and records that disagree about a key,
+    are set aside (see :func:`partner_set_aside`), so one bad line never blocks
+    the feed.  Their key is still at the source.  Where an extract has no other
+    record of it, the key keeps the row of the extract before, if it had one.
+    A file whose header lacks a declared column fails the evaluation: without
+    its keys the extract would not be complete.
     """
     spec = roles(spark, tables, PARTNER)
-    rows = partner_records(spark, tables).select(EXTRACT, *[F.col(f"`{c}`") for c in spec.columns])
-    keys = [EXTRACT, *spec.key_columns]
-    bad = _conflicting_keys(rows, keys, list(spec.columns))
-    return rows.join(bad, _on_keys(rows, bad, keys), "left_anti")
+    records = with_header(csv_records(table(spark, tables, "extract_lines")))
+    records = records.withColumn("good", F.size("fields") == F.size("header"))
+    rows = conform_records(records, spec, only_well_formed=False, refuse_incomplete=True)
+    keys = [F.col(f"`{k}`") for k in spec.key_columns]
+    row = F.when(F.col("good"), F.struct(*[F.col(f"`{c}`") for c in spec.columns]))
+    named = rows.groupBy(EXTRACT, F.struct(*keys).alias("key")).agg(F.min(row).alias("row"), F.max(row).alias("other"), F.max("good").alias("good"))
+    named = named.where(F.col("good") | F.exists(F.array("key.*"), lambda k: k.isNotNull()))
+    # One row per extract.
+    extracts = named.select(EXTRACT).distinct().withColumn("seq", F.row_number().over(Window.orderBy(EXTRACT)))
+    by_key = Window.partitionBy("key").orderBy("seq")
+    # Extracts that name a key without a gap share the difference of the two numbers.
+    spells = named.join(extracts, EXTRACT).withColumn("spell", F.col("seq") - F.row_number().over(by_key))
+    agreed = F.when(F.col("row") == F.col("other"), F.col("row"))
+    latest = F.last(agreed, ignorenulls=True).over(Window.partitionBy("key", "spell").orderBy("seq"))
+    return spells.select(EXTRACT, latest.alias("row")).where("row is not null").select(EXTRACT, "row.*")
 
 
 def conflicting_records(spark: SparkSession, tables: str) -> DataFrame:

@@ -333,7 +333,7 @@ def approx_change_counts(spark: SparkSession, tables: str) -> DataFrame:
     fp_val = F.xxhash64(F.lit(0), *[x for c in spec.compared_columns for x in (col(c), col(c).isNull())])
     fp = lines.select(EXTRACT, fp_key.alias("k"), fp_val.alias("v")).distinct()
     runs = run_order(lines, EXTRACT)
-    d = fp.join(F.broadcast(run_table(lines, EXTRACT, runs)), EXTRACT)
+    d = fp.join(run_table(lines, EXTRACT, runs), EXTRACT)
     w = Window.partitionBy("k").orderBy(EXTRACT)
     seen_before, after = F.lag(EXTRACT).over(w), F.lead(EXTRACT).over(w)
     e = d.select(
@@ -351,7 +351,7 @@ def approx_change_counts(spark: SparkSession, tables: str) -> DataFrame:
         F.count(F.when(F.col("kind") == UPDATE, 1)).alias("updated"),
     )
     gone = e.where(F.col("vanishes")).groupBy(F.col("_tm_next").alias(EXTRACT)).agg(F.count(F.lit(1)).alias("deleted"))
-    later = F.broadcast(run_table(lines, EXTRACT, runs).where(F.col("_tm_seq") > 1).select(EXTRACT))
+    later = run_table(lines, EXTRACT, runs).where(F.col("_tm_seq") > 1).select(EXTRACT)
     out = later.join(present, EXTRACT, "left").join(gone, EXTRACT, "left")
     return out.select(
         EXTRACT,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import col
 from tidemark.functions.digest import KEY_DIGEST, VALUE_DIGEST
 from tidemark.spec import STATE_NAME_FOLD, STATE_NAME_PREFIX, ChangeSpec, RoleError, state_name
 
@@ -32,7 +33,7 @@ def to_state_layout(df: DataFrame, spec: ChangeSpec) -> DataFrame:
     """Rename fingerprinted rows to the legacy stored names, in declared order then digests."""
     mapping = _layout(spec)
     present = [c for c in mapping if c in df.columns]
-    return df.select(*present).withColumnsRenamed({c: mapping[c] for c in present})
+    return df.select(*[col(c).alias(mapping[c]) for c in present])
 
 
 def from_state_layout(df: DataFrame, spec: ChangeSpec) -> DataFrame:
@@ -45,4 +46,4 @@ def from_state_layout(df: DataFrame, spec: ChangeSpec) -> DataFrame:
     order = [state_name(c) for c in spec.columns] + [
         c for c in (STORED_KEY_DIGEST, STORED_VALUE_DIGEST) if c in present
     ]
-    return df.select(*order).withColumnsRenamed({c: inverse[c] for c in order})
+    return df.select(*[col(c).alias(inverse[c]) for c in order])

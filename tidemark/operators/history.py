@@ -28,16 +28,10 @@ from tidemark.operators.align import DELETE, INSERT, UNCHANGED, UPDATE, match_ke
 from tidemark.operators.dedupe import DUPLICATE_KEY_MESSAGE
 from tidemark.spec import ChangeSpec
 
-# Upper bound on the number of snapshots in one history; their ids are listed on
-# the driver and broadcast as a small table, one row per snapshot.
-MAX_RUNS = 100_000
-
 
 def run_order(df: DataFrame, order_col: str) -> list:
-    """Distinct snapshot ids in ascending order, at most :data:`MAX_RUNS` of them."""
-    ids = [r[0] for r in df.select(col(order_col)).distinct().orderBy(order_col).limit(MAX_RUNS + 1).collect()]
-    if len(ids) > MAX_RUNS:
-        raise ValueError(f"more than {MAX_RUNS} snapshots; split the history")
+    """Distinct snapshot ids in ascending order, one per snapshot taken."""
+    ids = [r[0] for r in df.select(col(order_col)).distinct().orderBy(order_col).collect()]
     if any(i is None for i in ids):
         raise ValueError(f"{order_col} is NULL on some rows")
     return ids
@@ -86,15 +80,11 @@ def change_history(
     """
     if runs is None:
         runs = run_order(rows, order_col)
-    elif len(runs) > MAX_RUNS:
-        raise ValueError(f"more than {MAX_RUNS} snapshots; split the history")
     elif runs:
         # Given runs bound the ids read: a range filter reaches the scan; the join keeps exact membership.
         rows = rows.where(col(order_col).between(F.lit(min(runs)), F.lit(max(runs))))
     data = prepare(rows, spec, compare, keep=(order_col,)).distinct()
-    # One row per snapshot, bounded by MAX_RUNS: broadcasting it is safe.
-    table = F.broadcast(run_table(rows, order_col, runs))
-    d = data.join(table, order_col)
+    d = data.join(run_table(rows, order_col, runs), order_col)
 
     k, v, row = internal("k"), internal("v"), internal("row")
     d = d.select(

@@ -2,14 +2,15 @@
 
 Raw files often arrive as text, one row per physical line with its file name
 and line number.  A record is one line unless a quoted field holds a line
-break: a line starts a new record exactly when the lines before it in the file
-hold an even number of double quotes (a doubled quote inside a field counts
-twice and so never changes the parity).  Record numbers are running sums,
-computed in two levels (blocks of lines, then block totals) so that a large
-file is never one task.
+break: a line starts a new record exactly when the line before it does not end
+inside a quoted field.  Whether it does can depend on how that line was entered
+itself, so both cases are followed.  Record numbers are running sums, computed
+in two levels (blocks of lines, then block totals) so that a large file is
+never one task.
 
 Dialect: comma separated; a double-quoted field may hold commas, line breaks
-and doubled quotes (standing for one quote).  A byte-order mark at the start of
+and doubled quotes (standing for one quote).  A quote opens a field only at its
+start; elsewhere in an unquoted field it is an ordinary character.  A byte-order mark at the start of
 the file and one carriage return at the end of each line are removed.
 Unquoted values keep their white space.  An empty field, quoted or not, is
 NULL.  The first record of a file is its header.
@@ -19,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import col, internal
@@ -31,7 +32,12 @@ DEFAULT_BLOCK = 1 << 16
 # One field per match after a comma is put in front of the record: a quoted
 # field (inner quotes doubled) or everything up to the next comma.  Possessive
 # quantifiers keep long quoted fields from recursing in the regex engine.
-FIELD_PATTERN = ',("(?:[^"]++|"")*+"|[^,]*+)'
+QUOTED = '(?:[^"]++|"")*+"[^,]*+'  # from after the opening quote
+FIELD_PATTERN = f',("{QUOTED}|[^,]*+)'
+# Lines that end outside quotes, by whether they begin outside or inside a quoted field.
+_FIELD = f'(?:"{QUOTED}|(?!")[^,]*+)'
+CLOSED_FROM_OUTSIDE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+CLOSED_FROM_INSIDE = rf"\A{QUOTED}(?:,{_FIELD})*+\z"
 BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -46,49 +52,69 @@ def split_fields(record: Column) -> Column:
     tokens = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
 
     def unquote(t: Column) -> Column:
-        quoted = (F.length(t) >= 2) & t.startswith('"') & t.endswith('"')
-        inner = F.regexp_replace(t.substr(F.lit(2), F.length(t) - 2), '""', '"')
-        return F.when((t == "") | (t == '""'), F.lit(None)).when(quoted, inner).otherwise(t)
+        quoted = t.rlike(f'\\A"{QUOTED}\\z')
+        inner = F.regexp_replace(F.regexp_extract(t, '\\A"((?:[^"]++|"")*+)"', 1), '""', '"')
+        # What follows the closing quote belongs to the field as it is.
+        after = F.regexp_extract(t, '\\A"(?:[^"]++|"")*+"([^,]*+)\\z', 1)
+        return F.when((t == "") | (t == '""'), F.lit(None)).when(t.startswith('"') & quoted, F.concat(inner, after)).otherwise(t)
 
     return F.transform(tokens, unquote)
 
 
+def _entered(d: DataFrame, window: WindowSpec, outside: str, inside: str, begin: Sequence[int]) -> tuple[DataFrame, list[Column]]:
+    """For each state in ``begin``, the state in which each row is entered (0 outside quotes, 1 inside).
+
+    ``outside`` and ``inside`` name the state after the row if it is entered in
+    that state.  A row either sets one state whatever came before, keeps the
+    state or swaps it; so the state is that of the last setting row, swapped
+    once for every swapping row since.
+    """
+    swaps, fixed = internal("swaps"), internal("fixed")
+    upto = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    swap = (F.col(outside) > F.col(inside)).cast("int")
+    d = d.withColumn(swaps, F.sum(swap).over(upto))
+    d = d.withColumn(fixed, F.when(F.col(outside) == F.col(inside), (F.col(outside) + F.col(swaps)) % 2))
+    last = F.last(fixed, ignorenulls=True).over(earlier)
+    return d, [(F.coalesce(last, F.lit(b)) + F.col(swaps) - swap) % 2 for b in begin]
+
+
 def _record_numbers(d: DataFrame, file_col: str, text: str, block_size: int) -> DataFrame:
     """Add ``record``: the number of the CSV record each physical line belongs to, from 1 per file.
 
-    A line starts a record when the quotes before it in the file are even.
-    Lines are cut into blocks of ``block_size`` line numbers.  Within a block
-    one window computes, for both possible parities entering the block,
-    whether each line starts a record and how many records started so far.
-    The block totals (one row per block) then give each block its entering
-    parity and the records started before it, in a second, small window.
+    Lines are cut into blocks of ``block_size`` line numbers.  Within a block,
+    windows follow both states in which the block may be entered.  The block
+    totals (one row per block) then give each block its real entering state and
+    the records started before it, in a second, small window.
     """
-    blk, q, qx, se, so, ce, co = (internal(n) for n in ("blk", "q", "qx", "se", "so", "ce", "co"))
-    tq, tse, tso, par, carry = (internal(n) for n in ("tq", "tse", "tso", "par", "carry"))
+    names = ("blk", "eo", "ei", "bo", "bi", "co", "ci", "swaps", "fixed", "bf", "bb", "to", "ti", "no", "ni", "state", "carry")
+    blk, eo, ei, bo, bi, co, ci, swaps, fixed, bf, bb, to, ti, no, ni, state, carry = map(internal, names)
     d = d.withColumns(
         {
             blk: F.floor(F.col("line_no") / F.lit(block_size)),
-            q: F.length(F.col(text)) - F.length(F.regexp_replace(F.col(text), '"', "")),
+            eo: (~F.col(text).rlike(CLOSED_FROM_OUTSIDE)).cast("int"),
+            ei: (~F.col(text).rlike(CLOSED_FROM_INSIDE)).cast("int"),
         }
     )
     in_block = Window.partitionBy(col(file_col), F.col(blk)).orderBy("line_no")
+    d, (from_outside, from_inside) = _entered(d, in_block, eo, ei, (0, 1))
+    d = d.withColumns({bo: from_outside, bi: from_inside})
     upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = F.coalesce(F.sum(q).over(in_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    d = d.withColumn(qx, before)
-    d = d.withColumns({se: (F.col(qx) % 2 == 0).cast("int"), so: (F.col(qx) % 2 == 1).cast("int")})
-    d = d.withColumns({ce: F.sum(se).over(upto), co: F.sum(so).over(upto)})
+    d = d.withColumns({co: F.sum(1 - F.col(bo)).over(upto), ci: F.sum(1 - F.col(bi)).over(upto)})
 
-    blocks = d.groupBy(col(file_col).alias(internal("bf")), F.col(blk).alias(internal("bb"))).agg(
-        F.sum(q).alias(tq), F.sum(se).alias(tse), F.sum(so).alias(tso)
+    left = lambda entered: F.max_by(F.when(F.col(entered) == 0, F.col(eo)).otherwise(F.col(ei)), "line_no")
+    blocks = d.groupBy(col(file_col).alias(bf), F.col(blk).alias(bb)).agg(
+        left(bo).alias(to), left(bi).alias(ti), F.max(co).alias(no), F.max(ci).alias(ni)
     )
-    earlier = Window.partitionBy(internal("bf")).orderBy(internal("bb")).rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn(par, F.coalesce(F.sum(tq).over(earlier), F.lit(0)) % 2)
-    started = F.when(F.col(par) == 0, F.col(tse)).otherwise(F.col(tso))
-    blocks = blocks.withColumn(carry, F.coalesce(F.sum(started).over(earlier), F.lit(0)))
+    by_file = Window.partitionBy(bf).orderBy(bb)
+    blocks, (entered,) = _entered(blocks, by_file, to, ti, (0,))
+    blocks = blocks.withColumn(state, entered)
+    started = F.sum(F.when(F.col(state) == 0, F.col(no)).otherwise(F.col(ni)))
+    blocks = blocks.withColumn(carry, F.coalesce(started.over(by_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
 
-    joined = d.join(blocks, (col(file_col) == F.col(internal("bf"))) & (F.col(blk) == F.col(internal("bb"))))
-    record = F.col(carry) + F.when(F.col(par) == 0, F.col(ce)).otherwise(F.col(co))
-    return joined.withColumn("record", record).drop(blk, q, qx, se, so, ce, co, tq, tse, tso, par, carry, internal("bf"), internal("bb"))
+    joined = d.drop(swaps, fixed).join(blocks, (col(file_col) == F.col(bf)) & (F.col(blk) == F.col(bb)))
+    record = F.col(carry) + F.when(F.col(state) == 0, F.col(co)).otherwise(F.col(ci))
+    return joined.withColumn("record", record).drop(*map(internal, names))
 
 
 def csv_records(
@@ -157,14 +183,18 @@ def malformed(records: DataFrame) -> DataFrame:
     return records.where(F.size("fields") != F.size("header")).withColumn("reason", reason)
 
 
-def conform_records(records: DataFrame, spec: ChangeSpec, only_well_formed: bool = True) -> DataFrame:
+def conform_records(records: DataFrame, spec: ChangeSpec, only_well_formed: bool = True, refuse_incomplete: bool = False) -> DataFrame:
     """Declared columns taken by header name from records (well-formed ones by default).
 
-    Files whose header lacks a declared column are left out whole; undeclared
-    columns are dropped; reordered columns land under their own names.
+    Files whose header lacks a declared column are left out whole, or fail the
+    evaluation with ``refuse_incomplete``; undeclared columns are dropped;
+    reordered columns land under their own names.
     """
     declared = F.array(*[F.lit(c) for c in spec.columns])
     complete = F.forall(declared, lambda c: F.array_contains(F.col("header"), c))
+    if refuse_incomplete:
+        lacking = F.array_join(F.array_except(declared, F.col("header")), ", ")
+        complete = F.when(complete, True).otherwise(F.raise_error(F.concat(F.lit("a file header lacks declared columns: "), lacking)).cast("boolean"))
     m = internal("m")
     kept = well_formed(records) if only_well_formed else records
     rows = kept.where(complete).withColumn(m, field_map(F.col("header"), F.col("fields")))
