@@ -167,19 +167,29 @@ def _visits(classes: DataFrame) -> DataFrame:
 def _remaining_links(classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between classes that share keys but no home and are not connected yet.
 
-    Of two unconnected classes with a common key, one at least lies outside the
+    Partners share at least ``_must_share`` keys.  The rarest of these is then
+    left in both lists without that many less one of their most common keys, so
+    passages that very many texts share bring nobody together here.  Of two
+    unconnected classes with a common key, one at least lies outside the
     largest connected part of that key's classes; so the largest part never
     meets itself, however many rows it has.
     """
-    parts = _with_top(classes.select("class", "n", F.col("homes.key").alias("homes"), "part", F.explode("shared.key").alias("key")))
+    least = _must_share(F.ceil(F.col("n") * percent / 100))
+    rarest = F.slice(F.sort_array("shared"), F.lit(1), (F.greatest(F.size("shared") - least + 1, F.lit(0))).cast("int"))
+    parts = _with_top(classes.select("class", "n", F.col("homes.key").alias("homes"), "part", F.explode(rarest["key"]).alias("key")))
     l, r = parts.where("part <> top").alias("l"), parts.alias("r")
     pairs = (
         l.join(r, F.col("l.key") == F.col("r.key"))
         .where("l.part <> r.part and (r.part = r.top or l.class < r.class)")
         .where((F.least("l.n", "r.n") * 100 >= F.greatest("l.n", "r.n") * percent) & ~F.coalesce(F.arrays_overlap("l.homes", "r.homes"), F.lit(False)))
-        .groupBy(F.col("l.class").alias("a"), F.col("r.class").alias("b"), F.least("l.n", "r.n").alias("n"))
-        .agg(F.count("*").alias("keys"))
-        .where(F.col("keys") >= _must_share(F.col("n")))
+        .select(F.least("l.class", "r.class").alias("a"), F.greatest("l.class", "r.class").alias("b"), F.least("l.n", "r.n").alias("n"))
+        .distinct()
+    )
+    keys = classes.select("class", F.col("shared.key").alias("keys"))
+    pairs = (
+        pairs.join(keys.toDF("a", "x"), "a").join(keys.toDF("b", "y"), "b")
+        .where(F.size(F.array_intersect("x", "y")) >= _must_share(F.col("n")))
+        .select("a", "b")
     )
     both = pairs.join(sets.select(F.col("class").alias("a"), F.col("elements").alias("x")), "a").join(
         sets.select(F.col("class").alias("b"), F.col("elements").alias("y")), "b"
