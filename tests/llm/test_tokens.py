@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tidemark.llm import byte_bpe, packing, token_counts, token_files
+from tidemark.llm import byte_bpe, encoding, packing, token_counts, token_files
 from tidemark.llm.encoding import library_encoder, split_words, tokenizer_file
 
 JSON, RANKS = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("byte_bpe_50k.tiktoken")
@@ -47,8 +47,16 @@ def packed(ids):
 @given(st.text(alphabet=st.one_of(st.sampled_from(" \n\t's\0aBé1.東"), st.characters(exclude_categories=["Cs"])), max_size=40))
 def test_words_are_encoded_as_the_whole_text(library, ranked, text):
     assert "".join(split_words(text)) == text
-    assert library_encoder(JSON).ids(text) == packed(library(text))
-    assert byte_bpe.rank_encoder(RANKS).ids(text) == packed(ranked(text))
+    assert library_encoder(JSON).ids([text, None]) == [packed(library(text)), b""]
+    assert byte_bpe.rank_encoder(RANKS).ids([text, None]) == [packed(ranked(text)), b""]
+
+
+def test_encoders_forget_old_words(texts, library, monkeypatch):
+    monkeypatch.setattr(encoding, "MAX_WORDS", 500)
+    encoder = encoding.library_encoder.__wrapped__(JSON)
+    for text in list(texts.values())[:50]:
+        assert encoder.ids([text]) == [packed(library(text))]
+        assert len(encoder) < 500 + 2 * len(text.split()) + 10
 
 
 def test_segment_tree_merges_long_pieces(ranked):
@@ -58,6 +66,15 @@ def test_segment_tree_merges_long_pieces(ranked):
         assert byte_bpe.encode_piece(text.encode(), ranks) == ranked(text)
 
 
+@pytest.mark.parametrize("size", [2, 8, 64])
+def test_trees_of_many_pieces_merge_alike(size):
+    rng = random.Random(size)
+    ranks = byte_bpe.read_ranks(RANKS)
+    pieces = ["".join(rng.choices("aaetoinsé", k=rng.randint(1, size))).encode()[:size] for _ in range(2000)]
+    whole = [piece for piece in pieces if piece not in ranks]
+    assert byte_bpe.encode_pieces(whole, size, byte_bpe.Pairs(ranks)) == [packed(byte_bpe.encode_piece(piece, ranks)) for piece in whole]
+
+
 def test_odd_texts_encode_and_decode(spark, ranked):
     rows = byte_bpe.with_decoded_bytes(byte_bpe.with_token_ids(odd_docs(spark), RANKS), RANKS).collect()
     assert {(r.doc_id, bytes(r.ids), bytes(r.decoded)) for r in rows} == {(i, packed(ranked(t or "")), (t or "").encode()) for i, t in enumerate(ODD)}

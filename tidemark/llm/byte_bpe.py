@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import base64
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,9 @@ from tidemark.llm.staging import read_documents
 # Texts are split by this pattern; no merge crosses from one match into the next.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _NONE = 1 << 62
+# Pieces of up to so many bytes are encoded together, so many at once.
+MAX_ROW = 64
+ROWS = 10_000
 
 
 def encode_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -75,10 +80,89 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+class Pairs:
+    """The rank of two neighbouring tokens, for arrays of tokens."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.n = max(ranks.values()) + 2
+        pairs = {
+            ranks[token[:i]] * self.n + ranks[token[i:]]: rank
+            for token, rank in ranks.items()
+            for i in range(1, len(token))
+            if token[:i] in ranks and token[i:] in ranks
+        }
+        self.keys = np.array(sorted(pairs))
+        self.ranks = np.array([pairs[key] for key in self.keys.tolist()])
+        self.bytes = np.array([ranks[bytes([i])] for i in range(256)])
+
+    def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        key = left * self.n + right
+        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        return np.where(self.keys[at] == key, self.ranks[at], _NONE)
+
+
+def encode_pieces(pieces: list[bytes], size: int, pairs: Pairs) -> list[bytes]:
+    """Merge as ``encode_piece`` in many pieces of up to ``size`` bytes, a power of two; little-endian 32-bit ids.
+
+    Each row of an array is the tree of one piece, and each step makes the next merge in all rows that have one.
+    """
+    n = np.array([len(piece) for piece in pieces])
+    place = np.arange(size + 1)
+    inside = place < n[:, None]
+    token = np.full(inside.shape, pairs.n - 1)
+    token[inside] = pairs.bytes[np.frombuffer(b"".join(pieces), np.uint8)]
+    after = np.minimum(place + 1, n[:, None])
+    before = np.tile(place - 1, (len(pieces), 1))
+    tree = np.full((len(pieces), 2 * size), _NONE)
+
+    def keyed(rank: np.ndarray, at: np.ndarray) -> np.ndarray:
+        return np.where(rank == _NONE, _NONE, rank * size + at)
+
+    tree[:, size:] = keyed(pairs(token[:, :-1], token[:, 1:]), place[:-1])
+    level = size
+    while level > 1:
+        tree[:, level // 2 : level] = np.minimum(tree[:, level : 2 * level : 2], tree[:, level + 1 : 2 * level : 2])
+        level //= 2
+    row = np.arange(len(pieces))
+    while len(row := row[tree[row, 1] != _NONE]):
+        rank, at = np.divmod(tree[row, 1], size)
+        gone = after[row, at]
+        end = after[row, gone]
+        token[row, at], inside[row, gone] = rank, False
+        after[row, at], before[row, end] = end, at
+        tree[row, size + gone] = _NONE
+        tree[row, size + at] = keyed(pairs(rank, token[row, end]), at)
+        has_left = at > 0
+        of, left = row[has_left], before[row, at][has_left]
+        tree[of, size + left] = keyed(pairs(token[of, left], rank[has_left]), left)
+        rows, node = np.concatenate((row, row, of)), size + np.concatenate((gone, at, left))
+        for _ in range(size.bit_length() - 1):
+            tree[rows, node >> 1] = np.minimum(tree[rows, node], tree[rows, node ^ 1])
+            node >>= 1
+    data, cuts = token[inside].astype(IDS).tobytes(), [0, *(np.cumsum(inside.sum(axis=1)) * IDS.itemsize).tolist()]
+    return [data[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
 @cache
 def rank_encoder(path: str) -> TextEncoder:
-    ranks, pieces = read_ranks(path), regex.compile(PIECES)
-    return TextEncoder(lambda word: [i for piece in pieces.findall(word) for i in encode_piece(piece.encode(), ranks)])
+    ranks, find = read_ranks(path), regex.compile(PIECES).findall
+    pairs = Pairs(ranks)
+
+    def encode_words(words: list[str]) -> list[bytes]:
+        split = [[piece.encode() for piece in find(word)] for word in words]
+        known, by_size = {}, defaultdict(list)
+        for piece in set(chain.from_iterable(split)):
+            if piece in ranks or len(piece) > MAX_ROW:
+                known[piece] = np.array(encode_piece(piece, ranks), IDS).tobytes()
+            else:
+                by_size[1 << (len(piece) - 1).bit_length()].append(piece)
+        for size, pieces in by_size.items():
+            for k in range(0, len(pieces), ROWS):
+                part = pieces[k : k + ROWS]
+                known.update(zip(part, encode_pieces(part, size, pairs)))
+        return [b"".join(map(known.__getitem__, x)) for x in split]
+
+    return TextEncoder(encode_words)
 
 
 def with_token_ids(docs: DataFrame, ranks: str) -> DataFrame:

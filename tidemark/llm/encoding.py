@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 from itertools import chain
 
@@ -17,10 +17,14 @@ from tokenizers import Tokenizer
 from tidemark.llm.words import slices
 
 IDS = np.dtype("<u4")
-# Words remembered per process, some 200 MB; further ones are encoded each time.
-MAX_WORDS = 1_000_000
+# Words remembered per process, some 70 MB; beyond them, words that the texts at hand lack are forgotten.
+MAX_WORDS = 300_000
+# Bytes of text whose words are looked up together.
+ENCODED_AT_ONCE = 1 << 20
+WORDS_AT_ONCE = 500
 
 _BEFORE_WORD = re.compile(r"(?<=\S)(?=\s\S)")
+_JOINS = re.compile(r"[ \n]\S+")
 
 
 def tokenizer_file(name: str) -> str:
@@ -37,23 +41,40 @@ def split_words(text: str) -> list[str]:
 
 
 class TextEncoder(dict):
-    """Little-endian 32-bit ids of texts by a function that encodes one word; the dictionary holds known words."""
+    """Little-endian 32-bit ids of texts; the dictionary holds known words.
 
-    def __init__(self, encode_word: Callable[[str], Iterable[int]]):
-        super().__init__()
-        self.encode_word = encode_word
-
-    def __missing__(self, word: str) -> bytes:
-        if word[-1] in ",." and word[-2:-1].isalpha():
-            # No merge crosses from a letter to a mark, and the bare word is often known.
-            return self[word[:-1]] + self[word[-1]]
-        ids = np.array(self.encode_word(word), IDS).tobytes()
-        if len(self) < MAX_WORDS and len(word) < 100:
-            self[word] = ids
-        return ids
+    ``encode_words`` gives the ids of a list of words, which the words that are new in some texts reach together.
+    """
 
-    def ids(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, filter(None, split_words(text)))) if text else b""
+    def __init__(self, encode_words: Callable[[list[str]], list[bytes]]):
+        super().__init__()
+        self.encode_words = encode_words
+
+    def _learn(self, words: set[str]) -> None:
+        if len(self) > MAX_WORDS:
+            for word in self.keys() - words:
+                del self[word]
+        new = words - self.keys()
+        # No merge crosses from a letter to a mark, and the bare word is often known.
+        marked = [word for word in new if word[-1] in ",." and word[-2:-1].isalpha()]
+        bare = {part for word in marked for part in (word[:-1], word[-1])}
+        first = list(new.difference(marked) | (bare - self.keys()))
+        self.update(zip(first, self.encode_words(first)))
+        for word in marked:
+            self[word] = self[word[:-1]] + self[word[-1]]
+
+    def ids(self, texts: list[str | None]) -> list[bytes]:
+        words = [list(filter(None, split_words(text))) if text else [] for text in texts]
+        self._learn(set(chain.from_iterable(words)))
+        return [b"".join(map(self.__getitem__, x)) for x in words]
+
+
+def _byte_lengths(tokenizer: Tokenizer) -> np.ndarray:
+    """Bytes that each id stands for; byte-level vocabularies write a byte as one character."""
+    vocabulary = tokenizer.get_vocab()
+    lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+    return lengths
 
 
 @cache
@@ -61,13 +82,30 @@ def library_encoder(path: str) -> TextEncoder:
     """Encoder of a byte-level BPE file of the tokenizers library; special tokens in a text are ordinary text."""
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return TextEncoder(lambda word: tokenizer.encode(word, add_special_tokens=False).ids)
+    lengths = _byte_lengths(tokenizer)
+
+    def encode(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, IDS)
+
+    def encode_words(words: list[str]) -> list[bytes]:
+        """Words that start with a single white space are encoded end to end, many at a time, and their ids parted by length."""
+        out = {}
+        joined = [word for word in words if _JOINS.fullmatch(word)]
+        for k in range(0, len(joined), WORDS_AT_ONCE):
+            part = joined[k : k + WORDS_AT_ONCE]
+            ids = encode("".join(part))
+            ends = np.searchsorted(np.cumsum(lengths[ids]), np.cumsum([len(word.encode()) for word in part])) + 1
+            data, cuts = ids.tobytes(), [0, *(ends * IDS.itemsize).tolist()]
+            out.update((word, data[a:b]) for word, a, b in zip(part, cuts, cuts[1:]))
+        return [out[word] if word in out else encode(word).tobytes() for word in words]
+
+    return TextEncoder(encode_words)
 
 
 def encoded_slices(batches: Iterator[pa.RecordBatch], encoder: TextEncoder, end: bytes = b"") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Parts of the batches, each with the ids of its column ``text``; ``end`` closes every text."""
-    for part in chain.from_iterable(map(slices, batches)):
-        yield part, [encoder.ids(text) + end for text in part.column("text").to_pylist()]
+    for part in chain.from_iterable(slices(batch, limit=ENCODED_AT_ONCE) for batch in batches):
+        yield part, [ids + end for ids in encoder.ids(part.column("text").to_pylist())]
 
 
 def binary(values: list[bytes]) -> pa.Array:
