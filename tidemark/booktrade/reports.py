@@ -27,7 +27,7 @@ from tidemark.booktrade.tables import (
 )
 from tidemark.booktrade.chain_sql import CATALOG_EVENTS_SQL, STOCK_EVENTS_SQL
 from tidemark.functions.columns import col
-from tidemark.operators.align import DELETE, INSERT, UNCHANGED, UPDATE, align
+from tidemark.operators.align import DELETE, INSERT, UNCHANGED, UPDATE
 from tidemark.operators.history import emitted_row, history_changes, run_order, run_table, state_after
 from tidemark.operators.merge import apply_changes as merge_changes
 from tidemark.operators.merge import replay_changes
@@ -159,7 +159,7 @@ def next_state(spark: SparkSession, tables: str, extract_id: int = LAST_EXTRACT,
 
 def apply_changes(spark: SparkSession, tables: str, extract_id: int = NEW_EXTRACT) -> DataFrame:
     """Merge the change rows of the run on ``extract_id`` into the state the run before it left."""
-    runs = run_order(catalog_lines(spark, tables), EXTRACT)
+    runs = [r for r in run_order(catalog_lines(spark, tables), EXTRACT) if r <= extract_id]
     h = catalog_history(spark, tables, runs=runs)
     earlier = [r for r in runs if r < extract_id]
     target = state_after(h, earlier[-1]).select(*CATALOG_COLUMNS) if earlier else None
@@ -193,11 +193,18 @@ def validity_history(spark: SparkSession, tables: str, history: DataFrame | None
 
 def net_changes(
     spark: SparkSession, tables: str, first: int = FIRST_EXTRACT, last: int = LAST_EXTRACT, history: DataFrame | None = None) -> DataFrame:
-    """One net change per key between the states after runs ``first`` and ``last``."""
-    h = _history(spark, tables, history)
-    spec = roles(spark, tables, CATALOG)
-    pairs = align(state_after(h, first), state_after(h, last), spec)
-    return pairs.where(F.col("change_type") != UNCHANGED).select(
+    """One net change per key between the states after runs ``first`` and ``last``.
+
+    Both states come from one pass over the history and meet in an aggregation by key.
+    """
+    h = _history(spark, tables, history).where(F.col(EXTRACT).isin(first, last) & (F.col("change_type") != DELETE))
+    old, new = (F.max(F.when(F.col(EXTRACT) == run, F.col("stored"))).alias(name) for run, name in ((first, "old"), (last, "new")))
+    keys = h.groupBy("isbn_10").agg(old, new)
+    same = F.lit(True)
+    for c in roles(spark, tables, CATALOG).compared_columns:
+        same = same & F.col("old")[c].eqNullSafe(F.col("new")[c])
+    kind = F.when(F.col("old").isNull(), INSERT).when(F.col("new").isNull(), DELETE).when(~same, UPDATE)
+    return keys.withColumn("change_type", kind).where(F.col("change_type").isNotNull()).select(
         "change_type", "isbn_10", _values("old").alias("old"), _values("new").alias("new")
     )
 
