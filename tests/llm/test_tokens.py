@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tidemark.llm import byte_bpe, encoding, packing, token_counts, token_files
+from tidemark.llm import byte_bpe, packing, token_counts, token_files
 from tidemark.llm.encoding import library_encoder, split_words, tokenizer_file
 
 JSON, RANKS = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("byte_bpe_50k.tiktoken")
@@ -51,9 +51,9 @@ def test_words_are_encoded_as_the_whole_text(library, ranked, text):
     assert byte_bpe.rank_encoder(RANKS).ids([text, None]) == [packed(ranked(text)), b""]
 
 
-def test_encoders_forget_old_words(texts, library, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_WORDS", 500)
-    encoder = encoding.library_encoder.__wrapped__(JSON)
+def test_encoders_forget_old_words(texts, library):
+    encoder = library_encoder.__wrapped__(JSON)
+    encoder.max_words = 500
     for text in list(texts.values())[:50]:
         assert encoder.ids([text]) == [packed(library(text))]
         assert len(encoder) < 500 + 2 * len(text.split()) + 10

@@ -162,7 +162,8 @@ def rank_encoder(path: str) -> TextEncoder:
                 known.update(zip(part, encode_pieces(part, size, pairs)))
         return [b"".join(map(known.__getitem__, x)) for x in split]
 
-    return TextEncoder(encode_words)
+    # Encoding and decoding run side by side in processes of their own, so each may remember less.
+    return TextEncoder(encode_words, max_words=300_000)
 
 
 def with_token_ids(docs: DataFrame, ranks: str) -> DataFrame:

@@ -17,10 +17,8 @@ from tokenizers import Tokenizer
 from tidemark.llm.words import slices
 
 IDS = np.dtype("<u4")
-# Words remembered per process, some 70 MB; beyond them, words that the texts at hand lack are forgotten.
-MAX_WORDS = 300_000
 # Bytes of text whose words are looked up together.
-ENCODED_AT_ONCE = 1 << 20
+ENCODED_AT_ONCE = 2 << 20
 WORDS_AT_ONCE = 500
 
 _BEFORE_WORD = re.compile(r"(?<=\S)(?=\s\S)")
@@ -44,14 +42,16 @@ class TextEncoder(dict):
     """Little-endian 32-bit ids of texts; the dictionary holds known words.
 
     ``encode_words`` gives the ids of a list of words, which the words that are new in some texts reach together.
+    Beyond ``max_words`` (a million take some 230 MB), words that the texts at hand lack are forgotten.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes]]):
+    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], max_words: int = 1_000_000):
         super().__init__()
         self.encode_words = encode_words
+        self.max_words = max_words
 
     def _learn(self, words: set[str]) -> None:
-        if len(self) > MAX_WORDS:
+        if len(self) > self.max_words:
             for word in self.keys() - words:
                 del self[word]
         new = words - self.keys()
