@@ -31,6 +31,19 @@ def test_outliers_of_a_source_go_and_clean_rows_stay(spark):
     assert judged(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_small_sources_are_judged_by_their_language_or_by_all(spark):
+    """Made-up prose: a large English source, small ones beside it, and a small language with long words."""
+    rng = random.Random(5)
+    prose = lambda long: " ".join("abcdefghij"[: rng.randrange(2, 9)] * long for _ in range(100))
+    rows = [(i, prose(1), "en", "web") for i in range(60)] + [(100 + i, prose(1), "en", f"small{i}") for i in range(3)]
+    rows += [(200 + i, prose(3), "fi", "web") for i in range(5)]
+    rows += [(300, prose(1).replace(" ", " | "), "en", "small0"), (301, prose(3).replace(" ", " | "), "fi", "web")]
+    for docs in (rows, rows[60:]):
+        got = judged(spark.createDataFrame([(*r, "p", "n") for r in docs], SCHEMA)).collect()
+        assert len(got) == len(docs) and all(r.distance is not None for r in got)
+        assert {r.doc_id for r in got if not r.kept} == {300, 301}
+
+
 def test_given_documents_against_their_labels(spark, tables):
     quality = {r.doc_id: r.quality for r in spark.read.parquet(f"{tables}/labels.parquet").collect()}
     got = [r for r in document_quality(spark, tables).collect() if r.doc_id in quality and not r.base_failed]

@@ -97,7 +97,7 @@ STATISTICS = {
 }
 PAIRS = list(combinations_with_replacement(STATISTICS, 2))
 MAX_DISTANCE = 6.0
-# Fewer documents than this give no estimate of their own.
+# Fewer documents than this are judged by an estimate over more than their own.
 MIN_GROUP = 30
 REFINEMENTS = 3
 # Ratio of the covariance of four normal variables to that of the half nearest to their centre.
@@ -133,35 +133,46 @@ def _with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     return rows.join(estimates, "pool").select(*rows.columns, F.sqrt(F.greatest(squared, F.lit(0.0))).alias("distance"))
 
 
-def _with_pool(rows: DataFrame) -> DataFrame:
-    """Add ``pool``: a language and source, or all small sources of a language; null if those are few as well."""
-    sizes = rows.groupBy("lang", "source").agg(F.count("*").alias("n"))
-    whole = F.to_json(F.struct("lang", F.when(F.col("n") >= MIN_GROUP, F.struct("source")).alias("of")))
-    pools = sizes.select("lang", "source", "n", whole.alias("pool"))
-    large = pools.groupBy("pool").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_GROUP).select("pool")
-    pools = pools.select("lang", "source", "pool").join(large, "pool")
-    return rows.alias("r").join(pools.alias("p"), F.expr("r.lang <=> p.lang and r.source <=> p.source"), "left").select("r.*", "pool")
+# Names of pools: an origin is a JSON object, a language a JSON array, and this all documents.
+EVERYTHING = "[]"
+
+
+def _pools(rows: DataFrame) -> DataFrame:
+    """The pools that the documents of each ``origin`` help to estimate; ``own`` is the one that judges them.
+
+    A source of a language is judged by itself, a small one by its whole
+    language, and if that is small as well, by all documents.  Word length is
+    then taken from what is ``usual`` in each language, as languages differ in it.
+    """
+    origins = rows.groupBy("origin", "language").agg(F.count("*").alias("of_origin"))
+    languages = rows.groupBy("language").agg(F.count("*").alias("of_language"), F.percentile_approx("word_length", 0.5).alias("usual"))
+    own = F.when(F.col("of_origin") >= MIN_GROUP, F.col("origin")).when(F.col("of_language") >= MIN_GROUP, F.col("language")).otherwise(EVERYTHING)
+    pools = origins.join(languages, "language").select("origin", "usual", own.alias("own"), F.explode(F.array("origin", "language", F.lit(EVERYTHING))).alias("pool"))
+    pools = pools.withColumn("usual", F.when(F.col("pool") == EVERYTHING, F.col("usual")).otherwise(0.0))
+    return written(pools.join(pools.select(F.col("own").alias("pool")).distinct(), "pool"), "pools")
 
 
 def judged(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Judge each row of ``docs`` by its text and by the other texts of its language and source.
 
+    Where those are few, the whole language or all of ``docs`` say what is usual.
+
     ``docs`` needs ``doc_id``, ``text``, ``lang`` and ``source``.  Returns one
     row per row: ``doc_id``, the columns named in ``carry``, the counts named in
     ``COUNTS``, ``base_failed`` (too few words, or too many in repeated
-    passages), ``distance`` from what is usual, and ``kept``.  A null or empty
-    text fails.  A null language or source is one like any other.  Where there
-    are too few documents to say what is usual, ``distance`` is null and the
-    document stays.
+    passages), ``distance`` from what is usual (null if ``base_failed``), and
+    ``kept``.  A null or empty text fails.  A null language or source is one
+    like any other.
     """
     carry = [c for c in carry or [] if c not in ("doc_id", "text")]
     rows = docs.select(F.struct("doc_id", *carry).alias("row"), F.col("lang").cast("string").alias("lang"), F.col("source").cast("string").alias("source"), "text")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     rows = written(with_counts(rows).withColumn("base_failed", failed), "counts")
 
-    passed = _with_pool(rows.where("not base_failed").select("*", *(F.expr(x).alias(k) for k, (x, _) in STATISTICS.items())))
-    passed = written(passed, "statistics")
-    pooled = passed.where("pool is not null").select("pool", *STATISTICS)
+    origin = [F.to_json(F.struct("lang", "source")).alias("origin"), F.to_json(F.array("lang")).alias("language")]
+    passed = written(rows.where("not base_failed").select("*", *origin, *(F.expr(x).alias(k) for k, (x, _) in STATISTICS.items())), "statistics")
+    placed = passed.join(_pools(passed), "origin").withColumn("word_length", F.col("word_length") - F.col("usual"))
+    pooled = placed.select("pool", *STATISTICS)
     middle = pooled.groupBy("pool").agg(*(F.percentile_approx(k, 0.5).alias(f"mean_{k}") for k in STATISTICS))
     weights = [F.lit(STATISTICS[a][1] ** -2 if a == b else 0.0).alias(f"{a}_{b}") for a, b in PAIRS]
     estimates = middle.select("*", *weights)
@@ -171,10 +182,8 @@ def judged(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
         estimates = _estimates(near.join(half, "pool").where("distance <= half"))
 
     columns = ["row.*", *COUNTS, "base_failed"]
-    measured = _with_distance(passed.where("pool is not null"), estimates).select(*columns, "distance", (F.col("distance") <= MAX_DISTANCE).alias("kept"))
-    no_distance = F.lit(None).cast("double").alias("distance")
-    few = passed.where("pool is null").select(*columns, no_distance, F.lit(True).alias("kept"))
-    return measured.union(few).union(rows.where("base_failed").select(*columns, no_distance, F.lit(False).alias("kept")))
+    measured = _with_distance(placed.where("pool = own"), estimates).select(*columns, "distance", (F.col("distance") <= MAX_DISTANCE).alias("kept"))
+    return measured.union(rows.where("base_failed").select(*columns, F.lit(None).cast("double").alias("distance"), F.lit(False).alias("kept")))
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
