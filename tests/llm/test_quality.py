@@ -44,6 +44,17 @@ def test_small_sources_are_judged_by_their_language_or_by_all(spark):
         assert {r.doc_id for r in got if not r.kept} == {300, 301}
 
 
+def test_repeated_lines_alone_reject_a_text(spark):
+    """Made-up prose; one text has the same short line after each of its own lines, another has it twice."""
+    rng = random.Random(7)
+    lines = lambda n: ["".join(rng.choices("abcdefghij", k=5)) + " abcde" * 5 + f" {i}" for i in range(n)]
+    rows = [(i, "\n".join(lines(20)), "en", "web") for i in range(60)]
+    rows += [(100, "\nmore here\n".join(lines(20)), "en", "web"), (101, "\n".join([*lines(9), "more here", *lines(9), "more here"]), "en", "web")]
+    got = judged(spark.createDataFrame([(*r, "p", "n") for r in rows], SCHEMA)).collect()
+    assert not any(r.base_failed for r in got)
+    assert {r.doc_id for r in got if not r.kept} == {100}
+
+
 def test_given_documents_against_their_labels(spark, tables):
     quality = {r.doc_id: r.quality for r in spark.read.parquet(f"{tables}/labels.parquet").collect()}
     got = [r for r in document_quality(spark, tables).collect() if r.doc_id in quality and not r.base_failed]

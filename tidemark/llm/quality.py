@@ -89,14 +89,16 @@ def with_counts(rows: DataFrame) -> DataFrame:
 
 
 # Statistics of a text, each with the least spread that counts as usual: a rate of a few in a hundred is no fault.
+# One repeated line can be a quarter of a short clean text, so repeats alone are judged by MAX_REPEAT_PERCENT.
 STATISTICS = {
     "word_length": ("ln(word_chars / n_words)", 0.08),
     "symbols": ("ln(1 + 100 * n_symbols / n_words)", 0.5),
-    "dup_lines": ("ln(1 + 100 * n_dup_lines / n_words)", 1.0),
+    "dup_lines": ("ln(1 + 100 * n_dup_lines / n_words)", 0.5),
     "repeats": ("ln(1 + 100 * n_repeat_words / n_words)", 1.0),
 }
 PAIRS = list(combinations_with_replacement(STATISTICS, 2))
-MAX_DISTANCE = 6.0
+# One in a thousand clean documents lies further off, by the chi-square distribution for four statistics.
+MAX_DISTANCE = 18.467**0.5
 # Fewer documents than this are judged by an estimate over more than their own.
 MIN_GROUP = 30
 REFINEMENTS = 3
@@ -178,7 +180,8 @@ def judged(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
     estimates = middle.select("*", *weights)
     for _ in range(REFINEMENTS):
         near = _with_distance(pooled, estimates)
-        half = near.groupBy("pool").agg(F.percentile_approx("distance", 0.5).alias("half"))
+        # Written, so that its size is known and the join need not gather each pool in one task.
+        half = written(near.groupBy("pool").agg(F.percentile_approx("distance", 0.5).alias("half")), "halves")
         estimates = _estimates(near.join(half, "pool").where("distance <= half"))
 
     columns = ["row.*", *COUNTS, "base_failed"]
