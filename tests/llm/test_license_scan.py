@@ -29,6 +29,11 @@ def test_odd_rows(spark):
     assert find_licenses(docs.limit(0)).count() == 0
 
 
+def test_similarity_at_the_limit(spark):
+    docs = spark.createDataFrame([(1, "Acme 2024. Released under the MIT License.")], "doc_id long, text string")
+    assert [(r.license_id, r.similarity) for r in find_licenses(docs, {"MIT": ["Released under the MIT License."]}, 0.8).collect()] == [("MIT", 0.8)]
+
+
 def test_given_documents(spark, tables):
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{tables}/documents.parquet").collect()}
     got = {(r.doc_id, r.license_id) for r in document_licenses(spark, tables).collect()}

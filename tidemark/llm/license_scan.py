@@ -53,9 +53,10 @@ def find_licenses(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, simi
     """
     known = docs.sparkSession.createDataFrame([(k, t) for k, texts in notices.items() for t in texts], "license_id string, notice string")
     known = known.select("license_id", _words(F.col("notice")).alias("words")).select("license_id", _bigrams("words").alias("bigrams"))
+    # One more size at each end, as the share is rounded; the similarity itself decides.
     size, share = F.size("bigrams"), similarity / (2 - similarity)
     by_size = (
-        known.select(F.struct("license_id", "bigrams").alias("notice"), F.explode(F.sequence(F.ceil(size * share), F.floor(size / share))).alias("size"))
+        known.select(F.struct("license_id", "bigrams").alias("notice"), F.explode(F.sequence(F.ceil(size * share) - 1, F.floor(size / share) + 1)).alias("size"))
         .groupBy("size")
         .agg(F.collect_list("notice").alias("notices"))
     )
