@@ -24,6 +24,15 @@ def test_groups_stay_together(spark):
     assert together >= 70
 
 
+def test_pairs_meet_where_every_row_has_a_link(spark):
+    rows = balanced_shards(spark.createDataFrame([(i, f"pair{i // 2}") for i in range(2400)], "doc_id long, link string"), 24).collect()
+    check_even(rows, 24)
+    shards = defaultdict(set)
+    for r in rows:
+        shards[r.link].add(r.shard)
+    assert sum(len(s) == 1 for s in shards.values()) >= 1080
+
+
 def test_empty_table(spark):
     assert balanced_shards(spark.createDataFrame([], "doc_id long, link string"), 6).count() == 0
 

@@ -44,23 +44,24 @@ def _units(rows: DataFrame, capacity: float) -> DataFrame:
 def _step(state: DataFrame, step: int, blocks: int) -> DataFrame:
     """Let rows move to the shard where most of their unit is, each in exchange for a row from there.
 
-    The rows given in exchange have no links or want to leave that shard
-    themselves.  Every shard therefore keeps its number of rows.
+    The rows given in exchange have no links or, after the first step, want to
+    leave that shard themselves.  Every shard therefore keeps its number of rows.
     """
     votes = state.where("unit is not null").groupBy("unit", "shard").agg(F.count("*").alias("votes"))
     # Equal votes are settled anew in each step: the shard wanted before may have had no room.
     drawn = F.xxhash64("unit", "shard", F.lit(step))
     targets = votes.groupBy("unit").agg(F.max_by("shard", F.struct("votes", drawn)).alias("target"))
-    wishes = state.join(targets, "unit", "left").select("place", "shard", "target", (F.col("target") != F.col("shard")).alias("restless"))
-    goes = F.pmod(F.xxhash64("place", F.lit(step)), F.lit(4)) > (0 if step else -1)
+    wishes = state.join(targets, "unit", "left").select("place", "unit", "shard", "target", (F.col("target") != F.col("shard")).alias("restless"))
+    # Half of them give: where all rows have links, as many swaps as possible need as many givers as movers.
+    goes = F.pmod(F.xxhash64("place", F.lit(step)), F.lit(2)) > (0 if step else -1)
     movers = numbered(wishes.where(F.col("restless") & goes), F.col("target"), "turn", blocks)
     givers = numbered(wishes.where(F.col("target").isNull() | (F.col("restless") & ~goes)), F.col("shard"), "turn", blocks)
     swaps = movers.select(F.col("place").alias("mover"), F.col("shard").alias("origin"), "target", "turn").join(
         givers.select(F.col("place").alias("giver"), F.col("shard").alias("target"), "turn"), ["target", "turn"]
     )
     moves = swaps.select(F.explode(F.array(F.struct(F.col("mover").alias("place"), F.col("target").alias("to")), F.struct(F.col("giver").alias("place"), F.col("origin").alias("to")))).alias("m")).select("m.*")
-    return state.drop("moved").join(moves, "place", "left").select(
-        "place", "unit", F.coalesce("to", "shard").alias("shard"), F.col("to").isNotNull().alias("moved")
+    return wishes.join(moves, "place", "left").select(
+        "place", "unit", F.coalesce("to", "shard").alias("shard"), F.coalesce("restless", F.lit(False)).alias("restless")
     )
 
 
@@ -80,7 +81,7 @@ def balanced_shards(rows: DataFrame, shards: int) -> DataFrame:
     state = written(state, "shards")
     for step in range(MAX_ROUNDS):
         state = written(_step(state, step, blocks), "shards")
-        if state.where("moved").isEmpty():
+        if state.where("restless").isEmpty():
             break
     return rows.join(numbered(state.select("place", "shard"), F.col("shard"), "slot", blocks), "place").drop("place")
 
