@@ -34,6 +34,27 @@ def test_similarity_at_the_limit(spark):
     assert [(r.license_id, r.similarity) for r in find_licenses(docs, {"MIT": ["Released under the MIT License."]}, 0.8).collect()] == [("MIT", 0.8)]
 
 
+def test_headers_and_full_texts(spark):
+    """Openings of real licence texts and headers, broken over lines as usual."""
+    header = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU {}General Public License as published by
+the Free Software Foundation, either version {} of the License, or
+(at your option) any later version."""
+    texts = {
+        "GPL-3.0-or-later": header.format("", 3),
+        "GPL-2.0-or-later": header.format("", 2).replace("software:", "software;"),
+        "AGPL-3.0-or-later": header.format("Affero ", 3),
+        "LGPL-3.0-or-later": header.format("Lesser ", 3),
+        "GPL-3.0-only": "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\nCopyright (C) 2007 Free Software Foundation, Inc.",
+        "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\n"
+        "in the Software without restriction, including without limitation the rights\nto use, copy, modify, merge, publish, distribute, sublicense, and/or sell\n"
+        "copies of the Software, and to permit persons to whom the Software is\nfurnished to do so, subject to the following conditions:",
+        "LicenseRef-All-Rights-Reserved": "All rights reserved.",
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    assert sorted((r.doc_id, r.license_id) for r in find_licenses(docs).collect()) == sorted((k, k) for k in texts)
+
+
 def test_given_documents(spark, tables):
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{tables}/documents.parquet").collect()}
     got = {(r.doc_id, r.license_id) for r in document_licenses(spark, tables).collect()}
