@@ -24,14 +24,26 @@ def test_odd_rows(spark):
     texts = [None, "", "word", "no notice here\nat all", f"Intro\n\n{bsd}\n\nmore", "RELEASED under the MIT license!!\nLicensed under CC BY-NC 4.0", NOTICES["ISC"][0].replace("fee", "charge"), "Released under the MIT License. " * 2]
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], "doc_id long, text string, words string, size int")
     got = {(r.doc_id, r.license_id): round(r.similarity, 9) for r in find_licenses(docs).collect()}
-    assert got == {(i, k): round(v, 9) for i, t in enumerate(texts) for k, v in named(t or "").items()}
+    # The last text has the whole notice twice on one line.
+    assert got == {(i, k): round(v, 9) for i, t in enumerate(texts) for k, v in named(t or "").items()} | {(7, "MIT"): 1.0}
     assert {k for _, k in got} == {"BSD-3-Clause", "MIT", "CC-BY-NC-4.0", "ISC"}
     assert find_licenses(docs.limit(0)).count() == 0
 
 
 def test_similarity_at_the_limit(spark):
-    docs = spark.createDataFrame([(1, "Acme 2024. Released under the MIT License.")], "doc_id long, text string")
-    assert [(r.license_id, r.similarity) for r in find_licenses(docs, {"MIT": ["Released under the MIT License."]}, 0.8).collect()] == [("MIT", 0.8)]
+    """The second text has two of the notice's three bigrams: exactly 0.8."""
+    docs = spark.createDataFrame([(1, "Acme 2024. Released under the MIT License."), (2, "Released under MIT.")], "doc_id long, text string")
+    notices = {"MIT": ["Released under the MIT License."], "short": ["Released under MIT License."]}
+    assert {(r.doc_id, r.license_id, r.similarity) for r in find_licenses(docs, notices, 0.8).collect()} == {(1, "MIT", 1.0), (2, "short", 0.8)}
+
+
+def test_notices_within_longer_lines(spark):
+    """Made-up lines around real notices."""
+    long = "Copyright 2024 Acme Inc. and contributors. Released under the MIT License. See LICENSE for details."
+    texts = ["(c) 2024 Acme. Released under the MIT License.", long, "some words " * 200 + long * 2 + " Licensed under CC BY 4.0. Licensed under CC BY-SA 4.0." + " more words" * 200]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(r.doc_id, r.license_id, r.similarity, r.passages) for r in find_licenses(docs).collect()}
+    assert got == {(0, "MIT", 1.0, 1), (1, "MIT", 1.0, 1), (2, "MIT", 1.0, 2), (2, "CC-BY-4.0", 1.0, 1), (2, "CC-BY-SA-4.0", 1.0, 1)}
 
 
 def test_headers_and_full_texts(spark):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,43 +67,59 @@ def _words(text: Column) -> Column:
 
 def _bigrams(words: str) -> Column:
     n = F.greatest(F.size(words) - 1, F.lit(0))
-    return F.array_distinct(F.zip_with(F.slice(words, F.lit(1), n), F.slice(words, F.lit(2), n), lambda a, b: F.concat_ws(" ", a, b)))
+    return F.zip_with(F.slice(words, F.lit(1), n), F.slice(words, F.lit(2), n), lambda a, b: F.concat_ws(" ", a, b))
+
+
+def _apart(kept: Column, new: Column) -> Column:
+    """Add a passage to those kept, unless it overlaps one of them."""
+    overlaps = F.exists(kept, lambda k: (k["first"] <= new["last"]) & (new["first"] <= k["last"]))
+    return F.when(overlaps, kept).otherwise(F.concat(kept, F.array(new)))
 
 
 def find_licenses(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, similarity: float = 0.8) -> DataFrame:
     """Licences named in ``docs``: ``doc_id``, ``license_id``, best ``similarity`` and number of ``passages``.
 
-    Each line and each paragraph (lines up to an empty one) is a passage.  It
-    names the licence whose notice has the highest Dice coefficient of word
-    bigrams, if that reaches ``similarity``; among equals, the last by name.
-    Only notices whose size allows this are compared.  A null or empty text names none; rows that share a
-    ``doc_id`` count as one document.  ``notices`` are broadcast, so they
-    should number thousands at most.
+    A passage is any run of words, within a line or over several, whose word
+    bigrams have a Dice coefficient of at least ``similarity`` with those of a
+    notice.  Of passages that overlap, the most similar counts; among equals
+    the longest, then the last by name.  A null or empty text names none; rows
+    that share a ``doc_id`` count as one document.  ``notices`` are broadcast
+    and compared one by one with texts that share a rare part of any, so they
+    should number hundreds at most.
     """
+    # A passage has at least this share of a notice's bigrams, and at most as many more; the margins are for rounding.
+    share = similarity / (2 - similarity)
+    reach = int(max((len(re.findall(r"[^\W_]+", t)) for texts in notices.values() for t in texts), default=0) / share) + 2
     known = docs.sparkSession.createDataFrame([(k, t) for k, texts in notices.items() for t in texts], "license_id string, notice string")
-    known = known.select("license_id", _words(F.col("notice")).alias("words")).select("license_id", _bigrams("words").alias("bigrams"))
-    # One more size at each end, as the share is rounded; the similarity itself decides.
-    size, share = F.size("bigrams"), similarity / (2 - similarity)
-    by_size = (
-        known.select(F.struct("license_id", "bigrams").alias("notice"), F.explode(F.sequence(F.ceil(size * share) - 1, F.floor(size / share) + 1)).alias("size"))
-        .groupBy("size")
-        .agg(F.collect_list("notice").alias("notices"))
-    )
+    known = known.select("license_id", _words(F.col("notice")).alias("words")).select("license_id", _bigrams("words").alias("all"))
+    known = known.select("license_id", F.array_distinct("all").alias("notice"), (F.size("all") / share + 1).alias("most")).where("size(notice) > 0")
+    known = known.withColumn("least", F.ceil(F.size("notice") * share - 1e-6).cast("int"))
+    # Each passage has one of these, as it lacks fewer; long bigrams are rare ones.
+    by_length = F.reverse(F.array_sort(F.transform("notice", lambda x: F.struct(F.length(x).alias("length"), x.alias("bigram")))))
+    rare = known.select(F.explode(F.slice(by_length, F.lit(1), F.size("notice") - F.col("least") + 1)["bigram"]).alias("x")).agg(F.collect_set("x").alias("rare"))
 
-    passages = F.array_union(F.split("text", "\n"), F.split("text", r"\n\s*\n"))
-    found = (
-        docs.where("text is not null")
-        .select("doc_id", F.explode(passages).alias("passage"))
-        .select("doc_id", _words(F.col("passage")).alias("words"))
-        .select("doc_id", _bigrams("words").alias("bigrams"))
-        .withColumn("size", F.size("bigrams").cast("long"))
-        .join(F.broadcast(by_size), "size")
-    )
-    dice = lambda n: F.size(F.array_intersect("bigrams", n["bigrams"])) * 2 / (F.col("size") + F.size(n["bigrams"]))
-    best = F.array_max(F.transform("notices", lambda n: F.struct(dice(n).alias("similarity"), n["license_id"].alias("license_id"))))
+    texts = docs.where("text is not null").select("doc_id", _words(F.col("text")).alias("words")).select("doc_id", _bigrams("words").alias("bigrams"))
+    texts = texts.join(F.broadcast(rare), F.arrays_overlap("bigrams", "rare")).select("doc_id", F.monotonically_increasing_id().alias("place"), "bigrams")
+    # Blocks overlap, so that each passage lies whole in the block in whose first half it starts.
+    cut = F.transform(F.sequence(F.lit(0), F.size("bigrams") - 1, F.lit(reach)), lambda i: F.struct(i.alias("offset"), F.slice("bigrams", i + 1, F.lit(2 * reach)).alias("block")))
+    blocks = texts.select("doc_id", "place", F.explode(cut).alias("b")).select("doc_id", "place", "b.*")
+    hits = F.filter(F.sequence(F.lit(0), F.size("block") - 1), lambda i: F.array_contains("notice", F.get("block", i)))
+    near = blocks.join(F.broadcast(known), F.size(F.array_intersect("block", "notice")) >= F.col("least")).withColumn("hits", hits)
+
+    def passage(first: Column, last: Column) -> Column:
+        run = F.slice("block", first + 1, last - first + 1)
+        shared = F.size(F.array_intersect(run, "notice"))
+        dice = shared * 2 / (F.size(F.array_distinct(run)) + F.size("notice"))
+        return F.struct(dice.alias("similarity"), shared.alias("shared"), F.col("license_id"), (F.col("offset") + first).alias("first"), (F.col("offset") + last).alias("last"))
+
+    ends = lambda first: F.filter("hits", lambda last: (last - first + 1 >= F.col("least")) & (last - first + 1 <= F.col("most")))
+    starts = F.filter("hits", lambda i: i < reach)
+    best = F.transform(starts, lambda first: F.array_max(F.transform(ends(first), lambda last: passage(first, last))))
+    found = near.select("doc_id", "place", F.explode(best).alias("passage")).where(F.col("passage.similarity") >= similarity)
+    found = found.groupBy("doc_id", "place").agg(F.reverse(F.array_sort(F.collect_list("passage"))).alias("passages"))
+    kept = F.aggregate("passages", F.slice("passages", 1, 1), _apart)
     return (
-        found.select("doc_id", best.alias("best"))
-        .where(F.col("best.similarity") >= similarity)
+        found.select("doc_id", F.explode(kept).alias("best"))
         .groupBy("doc_id", "best.license_id")
         .agg(F.max("best.similarity").alias("similarity"), F.count("*").alias("passages"))
     )
