@@ -177,10 +177,10 @@ def judged(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
     pooled = placed.select("pool", *STATISTICS)
     middle = pooled.groupBy("pool").agg(*(F.percentile_approx(k, 0.5).alias(f"mean_{k}") for k in STATISTICS))
     weights = [F.lit(STATISTICS[a][1] ** -2 if a == b else 0.0).alias(f"{a}_{b}") for a, b in PAIRS]
-    estimates = middle.select("*", *weights)
+    # Written, as the halves below, so that its size is known and the join need not gather each pool in one task.
+    estimates = written(middle.select("*", *weights), "middles")
     for _ in range(REFINEMENTS):
         near = _with_distance(pooled, estimates)
-        # Written, so that its size is known and the join need not gather each pool in one task.
         half = written(near.groupBy("pool").agg(F.percentile_approx("distance", 0.5).alias("half")), "halves")
         estimates = _estimates(near.join(half, "pool").where("distance <= half"))
 
