@@ -81,6 +81,10 @@ class Texts:
         """Start and end of every word, in order; no word crosses from one text into the next."""
         return self._spans(~_IS_SPACE[self.raw])
 
+    def runs(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and end of every maximal run of bytes that ``wanted``, a flag per byte value, names."""
+        return self._spans(wanted[self.raw])
+
     def lines(self) -> tuple[np.ndarray, np.ndarray]:
         """Start and end of every line that is not empty."""
         return self._spans(self.raw != ord("\n"))
