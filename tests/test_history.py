@@ -1,10 +1,11 @@
 """The one-pass run history against a plain model of sequential capture runs."""
 
+import os
 import random
 
 from pyspark.sql import functions as F
 
-from frames import rows
+from frames import DATA_DIR, rows
 from tidemark.booktrade import reports
 from tidemark.operators import change_history, history_changes, state_after
 from tidemark.plans import capture_chain, read_chain_changes
@@ -124,7 +125,8 @@ def test_report_laws(spark, tables):
     assert reports.stale_ignored_values(spark, tables).where(F.col("state_title").isNull() & F.col("extract_title").isNull()).count() == 0
 
 
-def test_approximations_within_bounds(spark, tables):
+def test_approximations_within_bounds(spark):
+    tables = os.path.join(DATA_DIR, "sf0.1")
     exact = {r["extract_id"]: r for r in reports.change_counts(spark, tables).collect()}
     for r in reports.approx_change_counts(spark, tables).collect():
         e = exact[r["extract_id"]]

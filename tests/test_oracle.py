@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Row
 
 from frames import DATA_DIR
-from tidemark.booktrade import checks, jobs, reports, snapshots
+from tidemark.booktrade import checks, events, jobs, reports, snapshots, stock
 from tidemark.streaming import queries as stream_queries
 
 CASES = [
@@ -63,6 +63,10 @@ CASES = [
     (jobs.state_rollover, jobs.STATE_ROLLOVER_SQL),
     (jobs.state_consistency_check, jobs.STATE_CONSISTENCY_CHECK_SQL),
     (jobs.exchange_legacy_state, jobs.EXCHANGE_LEGACY_STATE_SQL),
+    (jobs.repair_late_extracts, jobs.REPAIR_LATE_EXTRACTS_SQL),
+    (events.enrich_stock_changes, events.ENRICH_STOCK_CHANGES_SQL),
+    (events.publish_book_documents, events.PUBLISH_BOOK_DOCUMENTS_SQL),
+    (stock.stock_value_ledger, stock.STOCK_VALUE_LEDGER_SQL),
 ]
 
 

@@ -94,3 +94,13 @@ STOCK_EVENTS_SQL = chain_events_sql("stock_extracts", STOCK_KEYS, STOCK_VALUES,
 def emitted(prefix_rows: list[str]) -> str:
     """Columns of the reported row: the stored one for deletes, else the extract's."""
     return ", ".join(f"CASE WHEN change_type = 'delete' THEN o_{c} ELSE n_{c} END AS {c}" for c in prefix_rows)
+
+
+# Catalogue extracts as a stream of deliveries applies them: each once, and none older than one already applied.
+DELIVERED_IN_TIME_SQL = """(SELECT * FROM catalog_extracts WHERE extract_id IN (
+  SELECT extract_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY extract_id ORDER BY delivered_at, delivery_id) AS nth,
+           max(extract_date) OVER (ORDER BY delivered_at, delivery_id
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+    FROM extract_manifest WHERE source = 'catalog'
+  ) WHERE nth = 1 AND (newest IS NULL OR extract_date >= newest)))"""

@@ -18,9 +18,14 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType, Ti
 from tidemark.booktrade.chain_sql import (
     CATALOG_DIGEST_EVENTS_SQL,
     CATALOG_EVENTS_SQL,
+    CATALOG_KEYS,
+    CATALOG_COMPARED,
+    CATALOG_VALUES,
+    DELIVERED_IN_TIME_SQL,
     STOCK_EVENTS_SQL,
     STOCK_KEYS,
     STOCK_VALUES,
+    chain_events_sql,
     emitted,
 )
 from tidemark.booktrade.partner import conflicting_records, partner_snapshots
@@ -51,9 +56,12 @@ from tidemark.plans.capture import (
     state_path,
 )
 from tidemark.plans.legacy import export_legacy_state, read_legacy_state
+from tidemark.plans.repair import repair_chain
+from tidemark.plans.roles import capture_with_new_roles, changes_with_reason
 from tidemark.plans.workspace import new_job_folder
 from tidemark.sources.state import read_state, write_state
 from tidemark.spec import ChangeSpec, spec_from_roles
+from tidemark.streaming.deliveries import skipped_deliveries
 
 CATALOG_COLUMNS = ["isbn_10", "title", "author", "publisher", "price", "qty_in_stock"]
 
@@ -145,9 +153,9 @@ def capture_stock_changes(spark: SparkSession, tables: str, root: str | None = N
 
 
 def change_csv_export(spark: SparkSession, tables: str, extract_id: int = NEW_EXTRACT, root: str | None = None) -> DataFrame:
-    """The run on ``extract_id`` exported as CSV with a header, one folder per non-empty class, read back."""
+    """The run on ``extract_id`` exported as CSV with a header, one file per non-empty class, read back."""
     root = root or new_job_folder(spark, "export")
-    result = capture_catalog_run(spark, tables, extract_id, root, change_format="csv", header=True)
+    result = capture_catalog_run(spark, tables, extract_id, root, change_format="csv", header=True, single_file=True)
     return result.changes(spark).select("change_type", *CATALOG_COLUMNS)
 
 
@@ -242,10 +250,50 @@ def capture_from_csv(spark: SparkSession, tables: str, root: str | None = None)
     """
     root = root or new_job_folder(spark, "partner")
     spec = roles(spark, tables, PARTNER)
-    results = capture_chain(partner_snapshots(spark, tables), spec, root, EXTRACT, change_format="parquet")
+    results = capture_chain(partner_snapshots(spark, tables), spec, root, EXTRACT, change_format="parquet", stage=True)
     return read_chain_changes(spark, root, results).select(EXTRACT, "change_type", *[col(c) for c in spec.columns])
 
 
+def delivered_runs(manifest: DataFrame, source: str) -> tuple[list[int], list[int]]:
+    """Extracts of ``source`` as a stream applies them, which skips late ones, and all delivered ones by date."""
+    manifest = manifest.where(F.col("source") == source)
+    skipped = skipped_deliveries(manifest).select("delivery_id")
+    applied = manifest.join(skipped, "delivery_id", "left_anti").orderBy("delivered_at", "delivery_id")
+    first = F.min(F.struct("delivered_at", "delivery_id"))
+    every = manifest.groupBy(EXTRACT, "extract_date").agg(first.alias("first")).orderBy("extract_date", "first")
+    # One row per delivery.
+    return [r[EXTRACT] for r in applied.collect()], [r[EXTRACT] for r in every.collect()]
+
+
+def repair_late_extracts(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Work catalogue extracts that came too late for the stream into its chain; return the corrections.
+
+    The chain of runs without late extracts lies under ``<root>/published``,
+    the corrected runs and the corrections under ``<root>/repaired``.
+    """
+    root = root or new_job_folder(spark, "repair")
+    lines, spec = catalog_lines(spark, tables), roles(spark, tables, CATALOG)
+    applied, every = delivered_runs(table(spark, tables, "extract_manifest"), CATALOG)
+    options = {"change_format": "parquet", "min_size_ratio": MIN_SIZE_RATIO}
+    published = capture_chain(lines, spec, f"{root}/published", EXTRACT, runs=applied, **options)
+    found = repair_chain(lines, spec, f"{root}/published", published, every, f"{root}/repaired", EXTRACT, **options)
+    return found.select("action", EXTRACT, "change_type", *CATALOG_COLUMNS)
+
+
+def switch_column_roles(
+    spark: SparkSession, tables: str, first_extract: int = NEW_EXTRACT, root: str | None = None
+) -> DataFrame:
+    """The catalogue chain, in which runs from ``first_extract`` on also compare the columns ignored before."""
+    root = root or new_job_folder(spark, "roles")
+    lines, old = catalog_lines(spark, tables), roles(spark, tables, CATALOG)
+    new = ChangeSpec.of(old.columns, keys=old.key_columns, types=old.types)
+    results = capture_with_new_roles(
+        lines, old, new, root, first_extract, EXTRACT, change_format="parquet", min_size_ratio=MIN_SIZE_RATIO
+    )
+    found = changes_with_reason(lines, old, root, results, EXTRACT)
+    return found.select(EXTRACT, "change_type", *CATALOG_COLUMNS, "new_roles_only")
+
+
 def source_snapshots(spark: SparkSession, tables: str, source: str) -> DataFrame:
     """The extracts of one source with ``extract_id``: catalogue and stock lines, or partner records."""
     if source == CATALOG:
@@ -312,6 +360,7 @@ def capture_many_sources(spark: SparkSession, tables: str, root: str | None = No
             EXTRACT,
             change_format="parquet",
             min_size_ratio=None if source == PARTNER else MIN_SIZE_RATIO,
+            stage=source == PARTNER,
         )
         return chain_class_counts(spark, source_root, results).select(F.lit(source).alias("source"), "*")
 
@@ -379,3 +428,13 @@ CAPTURE_STOCK_CHANGES_SQL = STOCK_EVENTS_SQL + f"""
 SELECT extract_id, change_type, {emitted(STOCK_KEYS + STOCK_VALUES)}
 FROM events WHERE change_type <> 'unchanged'
 """
+
+_PUBLISHED_SQL = chain_events_sql(DELIVERED_IN_TIME_SQL, CATALOG_KEYS, CATALOG_VALUES, CATALOG_COMPARED)
+_DELIVERED_SQL = chain_events_sql(
+    "(SELECT * FROM catalog_extracts WHERE extract_id IN (SELECT extract_id FROM extract_manifest))", CATALOG_KEYS, CATALOG_VALUES, CATALOG_COMPARED
+)
+REPAIR_LATE_EXTRACTS_SQL = f"""
+WITH published AS (SELECT * FROM ({_changes_sql(_PUBLISHED_SQL, "")})), corrected AS (SELECT * FROM ({_changes_sql(_DELIVERED_SQL, "")}))
+SELECT 'withdraw' AS action, * FROM (SELECT * FROM published EXCEPT ALL SELECT * FROM corrected)
+UNION ALL SELECT 'add', * FROM (SELECT * FROM corrected EXCEPT ALL SELECT * FROM published)
+"""

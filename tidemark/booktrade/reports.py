@@ -22,6 +22,7 @@ from tidemark.booktrade.tables import (
     STOCK,
     catalog_history,
     catalog_lines,
+    clean_isbn,
     roles,
     stock_history,
 )
@@ -35,6 +36,8 @@ from tidemark.operators.merge import replay_changes
 CATALOG_COLUMNS = ["isbn_10", "title", "author", "publisher", "price", "qty_in_stock"]
 CATALOG_VALUES = ["title", "author", "publisher", "price", "qty_in_stock"]
 COMPARED = ["publisher", "price", "qty_in_stock"]
+# Keys of each extract that estimates of change counts follow.
+SAMPLED_KEYS = 1 << 22
 
 
 def _history(spark: SparkSession, tables: str, history: DataFrame | None) -> DataFrame:
@@ -277,7 +280,7 @@ def moved_key_candidates(spark: SparkSession, tables: str, history: DataFrame |
     An equi-join on (run, normalised key): only variants of one key pair up.
     """
     h = _history(spark, tables, history).where(F.col("change_type").isin(INSERT, DELETE))
-    norm = F.upper(F.regexp_replace(F.col("isbn_10"), r"^\s+|\s+$", ""))
+    norm = clean_isbn(F.col("isbn_10"))
     rows = h.select(EXTRACT, "change_type", "isbn_10", norm.alias("norm"), emitted_row().alias("r"))
     gone = rows.where(F.col("change_type") == DELETE).select(
         F.col(EXTRACT).alias("d_run"), F.col("norm").alias("d_norm"), F.col("isbn_10").alias("deleted_key"), F.col("r").alias("d")
@@ -325,21 +328,22 @@ def approx_qty_delta_quantiles(
     ).select(EXTRACT, F.col("quantile").cast("double"), F.col("delta").cast("bigint"))
 
 
-def approx_change_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Estimated inserted, updated and deleted keys per run, from 64-bit fingerprints.
+def approx_change_counts(spark: SparkSession, tables: str, sampled_keys: int = SAMPLED_KEYS) -> DataFrame:
+    """Estimated inserted, updated and deleted keys per run, from a sample of the keys.
 
-    Each line is reduced to a key fingerprint and a value fingerprint (xxhash64
-    of the key, and of the compared values with their NULL flags), so the one
-    shuffle carries 16 bytes per line instead of whole rows and no row is ever
-    compared.  Counts are exact unless two different values share a
-    fingerprint, which happens with probability near 2^-64 per pair.
+    A key is in the sample by its hash, so it is followed through all extracts:
+    three quarters of the keys, or about ``sampled_keys`` per extract where that is less.  Only these are
+    shuffled, reduced to 8 bytes for the key and 8 for its compared values.  With the default, an
+    estimate is within 10 percent, or 100 keys, unless less than one key in 2,500 of a large extract changes that way.
     """
     spec = roles(spark, tables, CATALOG)
     lines = catalog_lines(spark, tables)
+    runs = run_order(lines, EXTRACT)
+    share = min(0.75, sampled_keys * max(len(runs), 1) / max(lines.count(), 1))
     fp_key = F.xxhash64(*[x for k in spec.key_columns for x in (col(k), col(k).isNull())])
     fp_val = F.xxhash64(F.lit(0), *[x for c in spec.compared_columns for x in (col(c), col(c).isNull())])
-    fp = lines.select(EXTRACT, fp_key.alias("k"), fp_val.alias("v")).distinct()
-    runs = run_order(lines, EXTRACT)
+    sampled = F.pmod(fp_key, F.lit(1 << 30)) < int(share * (1 << 30))
+    fp = lines.where(sampled).select(EXTRACT, fp_key.alias("k"), fp_val.alias("v")).distinct()
     d = fp.join(run_table(lines, EXTRACT, runs), EXTRACT)
     w = Window.partitionBy("k").orderBy(EXTRACT)
     seen_before, after = F.lag(EXTRACT).over(w), F.lead(EXTRACT).over(w)
@@ -362,7 +366,7 @@ def approx_change_counts(spark: SparkSession, tables: str) -> DataFrame:
     out = later.join(present, EXTRACT, "left").join(gone, EXTRACT, "left")
     return out.select(
         EXTRACT,
-        *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in ("inserted", "updated", "deleted")],
+        *[(F.coalesce(F.col(c), F.lit(0)) / share).alias(c) for c in ("inserted", "updated", "deleted")],
     )
 
 

@@ -8,7 +8,9 @@ kept as raw lines).  ``role_specs`` declares each source's columns and roles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import col
@@ -52,6 +54,20 @@ def stock_rows(spark: SparkSession, tables: str) -> DataFrame:
     return table(spark, tables, "stock_extracts")
 
 
+def extracts_by_date(manifest: DataFrame, sources: Sequence[str]) -> DataFrame:
+    """For every ``extract_date`` of ``sources``, each source's latest extract dated no later, in a column of its name."""
+    newest = [F.max(F.when(F.col("source") == s, F.col(EXTRACT))).alias(s) for s in sources]
+    days = manifest.where(F.col("source").isin(*sources)).groupBy("extract_date").agg(*newest)
+    # One row per date.
+    so_far = Window.orderBy("extract_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.select("extract_date", *[F.last(s, ignorenulls=True).over(so_far).alias(s) for s in sources])
+
+
+def clean_isbn(isbn: Column) -> Column:
+    """A book number without outer white space and in upper case, since the catalogue's key text drifts."""
+    return F.upper(F.regexp_replace(isbn, r"^\s+|\s+$", ""))
+
+
 def extract(lines: DataFrame, extract_id: int) -> DataFrame:
     """Distinct rows of one extract, without the extract id."""
     return lines.where(col(EXTRACT) == F.lit(extract_id)).drop(EXTRACT).distinct()

@@ -89,9 +89,12 @@ def capture(
     change_format: str = "csv",
     single_file: bool = False,
     min_size_ratio: float | None = None,
+    previous_root: str | None = None,
 ) -> CaptureResult:
     """Compare ``snapshot`` with the state of ``previous_run`` and write both outputs.
 
+    The previous state lies under ``root`` too, unless ``previous_root`` names another chain to branch off from.
+
     Lines equal in all columns count once.  With ``check_keys`` a key carried
     by two different rows fails the run before anything is written.  With
     ``min_size_ratio`` a snapshot holding fewer keys than that share of the
@@ -116,7 +119,7 @@ def capture(
     previous = None
     if previous_run is not None:
         try:
-            previous = open_state(spark, state_path(root, previous_run), rows.schema)
+            previous = open_state(spark, state_path(previous_root or root, previous_run), rows.schema)
         except ValueError as error:
             raise RoleError(f"{error}; changing roles or column order needs a new chain") from None
 
@@ -160,16 +163,20 @@ def capture_chain(
     order_col: str = "extract_id",
     runs: Sequence | None = None,
     previous_run=None,
-    stage: bool = True,
+    stage: bool = False,
+    previous_root: str | None = None,
     **options,
 ) -> list[CaptureResult]:
     """Run :func:`capture` once per snapshot in ``runs`` order (default: ascending ``order_col``).
 
     Each run reads the state the run before it wrote.  ``previous_run`` names
-    an existing state to continue from; by default the first run is an initial
-    load.  With ``stage=True`` (default) the snapshots are first written once
-    under ``<root>/snapshots`` partitioned by ``order_col``, so each run reads
-    only its own partition instead of scanning or recomputing every snapshot.
+    an existing state to continue from, under ``previous_root`` if it belongs to
+    another chain; by default the first run is an initial load.
+
+    Each run reads its snapshot through a filter on ``order_col``, which reaches
+    the scan of a table.  Snapshots that are the result of costly steps, such as
+    parsing, are better written once first: with ``stage=True`` they go to
+    ``<root>/snapshots``, partitioned by ``order_col``.
     """
     if runs is None:
         runs = run_order(snapshots, order_col)
@@ -180,8 +187,8 @@ def capture_chain(
     results = []
     for run in runs:
         snapshot = snapshots.where(col(order_col) == F.lit(run)).drop(order_col)
-        results.append(capture(snapshot, spec, root, run, previous_run, **options))
-        previous_run = run
+        results.append(capture(snapshot, spec, root, run, previous_run, previous_root=previous_root, **options))
+        previous_run, previous_root = run, None
     return results
 
 
