@@ -4,7 +4,11 @@ import re
 
 from pyspark.sql import functions as F
 
-from tidemark.operators import align, change_history, guard_unique_keys
+from frames import rows
+from tidemark.operators import align, change_counts, change_history, guard_unique_keys
+from tidemark.operators.align import match_key
+from tidemark.operators.dedupe import one_row_per_key
+from tidemark.sources.state import open_state, write_state
 from tidemark.spec import ChangeSpec
 
 SPEC = ChangeSpec.of(
@@ -39,3 +43,29 @@ def test_history_is_one_shuffle_by_key(spark, tables):
     assert len(re.findall(r"Exchange hashpartitioning\(_tm_k#", p)) == 1
     assert len(re.findall(r"Exchange hashpartitioning", p)) == 2
     assert "BroadcastHashJoin" in p
+
+
+def test_stored_state_is_joined_where_it_lies(spark, tables, workdir):
+    old, new = extract(spark, tables, 2026030501).distinct(), extract(spark, tables, 2026030601)
+    path, buckets = f"{workdir}/state", 4
+    write_state(old, path, match_key(old, SPEC, "exact"), buckets)
+    pairs = align(open_state(spark, path, old.schema), one_row_per_key(new, ["isbn_10"]), SPEC)
+    p = plan(pairs)
+    # The one shuffle moves the snapshot by its key.
+    assert len(re.findall(r"Exchange hashpartitioning", p)) == 1
+    assert "Bucketed: true" in p and "SelectedBucketsCount: 4 out of 4" in p
+    assert rows(change_counts(pairs)) == rows(change_counts(align(old, new.distinct(), SPEC)))
+    # A session whose catalog does not know the table reads the same files.
+    files = spark.read.parquet(path)
+    assert rows(files.select(old.columns)) == rows(old)
+    assert len({name.rsplit("_", 1)[1] for name in files.inputFiles()}) == len(files.inputFiles()) <= buckets
+
+
+def test_repeated_state_write_may_drop_its_buckets(spark, workdir):
+    path = f"{workdir}/state"
+    df = spark.createDataFrame([("a", 1), (None, 2)], "k string, v int")
+    write_state(df, path, F.struct("k"), 3)
+    write_state(df, path, F.struct("k"), 2)
+    assert rows(open_state(spark, path, df.schema).select("k", "v")) == rows(df)
+    write_state(df, path)
+    assert rows(open_state(spark, path, df.schema)) == rows(df)

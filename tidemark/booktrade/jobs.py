@@ -112,12 +112,17 @@ def initial_load(spark: SparkSession, tables: str, root: str | None = None) -> D
     return result.changes(spark).select("change_type", *CATALOG_COLUMNS)
 
 
+def _buckets(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def catalog_chain(spark: SparkSession, tables: str, root: str, **options) -> list[CaptureResult]:
     """Every catalogue extract captured in order, each run reading the previous run's state.
 
     A truncated extract (fewer than half the stored keys) stops the chain before its run writes anything.
     """
     options.setdefault("min_size_ratio", MIN_SIZE_RATIO)
+    options.setdefault("state_buckets", _buckets(spark))
     return capture_chain(catalog_lines(spark, tables), roles(spark, tables, CATALOG), root, EXTRACT, **options)
 
 
@@ -142,7 +147,7 @@ def capture_stock_changes(spark: SparkSession, tables: str, root: str | None = N
     root = root or new_job_folder(spark, "stock")
     spec = roles(spark, tables, STOCK)
     results = capture_chain(
-        stock_rows(spark, tables), spec, root, EXTRACT, change_format="parquet", min_size_ratio=MIN_SIZE_RATIO
+        stock_rows(spark, tables), spec, root, EXTRACT, change_format="parquet", min_size_ratio=MIN_SIZE_RATIO, state_buckets=_buckets(spark)
     )
     changes = read_chain_changes(spark, root, results)
     # Extract timestamps are UTC wall-clock values; report them as instants.

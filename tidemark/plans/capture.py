@@ -34,9 +34,10 @@ from tidemark.operators.align import (
     align,
     change_counts,
     initial_pairs,
+    match_key,
     prepare,
 )
-from tidemark.operators.dedupe import DUPLICATE_KEY_MESSAGE, DuplicateKeyError, distinct_rows, guard_unique_keys
+from tidemark.operators.dedupe import DUPLICATE_KEY_MESSAGE, DuplicateKeyError, distinct_rows, one_row_per_key
 from tidemark.operators.history import run_order
 from tidemark.sources.changes import read_changes, write_changes
 from tidemark.sources.csv import conform
@@ -90,6 +91,7 @@ def capture(
     single_file: bool = False,
     min_size_ratio: float | None = None,
     previous_root: str | None = None,
+    state_buckets: int | None = None,
 ) -> CaptureResult:
     """Compare ``snapshot`` with the state of ``previous_run`` and write both outputs.
 
@@ -102,6 +104,10 @@ def capture(
     would otherwise delete most of the state); 0.5 refuses an extract that
     shrank to less than half.
 
+    With ``state_buckets`` the state is stored in so many buckets of the key, and the
+    next run moves only its snapshot to the stored rows.  The number of shuffle partitions is a good
+    choice: each task then writes one bucket.
+
     The run evaluates the comparison once, keeps it cached for the two writes
     and releases it at the end.  Change sets of nested data need
     ``change_format="parquet"``; CSV exports leave out the digest columns.
@@ -111,10 +117,8 @@ def capture(
     if any(c.lower() == "change_type" for c in spec.columns):
         raise RoleError("a declared column named change_type would clash with the class column of the change sets")
     rows = prepare(conform(snapshot, spec), spec, compare)
-    rows = distinct_rows(rows)
-    snapshot_rows = rows
-    if check_keys:
-        snapshot_rows = guard_unique_keys(rows, [KEY_DIGEST] if compare == "digest" else list(spec.key_columns))
+    match_columns = [KEY_DIGEST] if compare == "digest" else list(spec.key_columns)
+    snapshot_rows = one_row_per_key(rows, match_columns) if check_keys else distinct_rows(rows)
 
     previous = None
     if previous_run is not None:
@@ -149,7 +153,8 @@ def capture(
         if change_format == "csv":
             out = strip_fingerprints(out)
         write_changes(out, changes_path(root, run_id), change_format, header, single_file)
-        write_state(classified.where(F.col("change_type") != DELETE).select("r.*"), state_path(root, run_id))
+        state = classified.where(F.col("change_type") != DELETE).select("r.*")
+        write_state(state, state_path(root, run_id), match_key(state, spec, compare), state_buckets)
     finally:
         classified.unpersist()
     schema = strip_fingerprints(rows).schema if change_format == "csv" else rows.schema
