@@ -52,6 +52,24 @@ def test_records_match_python_csv(spark):
     assert first_lines[("b.csv", 5)] == 5 and first_lines[("a.csv", 3)] == 3 and first_lines[("a.csv", 4)] == 5
 
 
+def test_headers_reach_every_record(spark):
+    # Made-up header whose second name holds two line breaks, so that it lies in several blocks.
+    files = FILES | {"d.csv": 'k,"na\nme\nd",,v\n1,2,3,4\n"5\n6",7,8,9\n'}
+    lines = spark.createDataFrame(physical_lines(files), "file_name string, extract_id bigint, line_no bigint, line string")
+    wanted = {name: [field or "" for field in records[0]] for name, records in expected_records(files).items()}
+    for block in (1, 2, 3, 1 << 16):
+        records = with_header(csv_records(lines, block_size=block)).collect()
+        assert all(r["header"] == wanted[r["file_name"]] for r in records), block
+        assert len(records) == sum(len(r) - 1 for r in expected_records(files).values())
+
+
+def test_lines_are_parsed_once(spark):
+    lines = spark.createDataFrame(physical_lines(FILES), "file_name string, extract_id bigint, line_no bigint, line string")
+    plan = with_header(csv_records(lines))._jdf.queryExecution().optimizedPlan().toString()
+    # The lines, and their block totals: no third read for the headers.
+    assert plan.count("LogicalRDD") + plan.count("LocalRelation") == 2
+
+
 def test_repeated_header_names_keep_the_first_position(spark):
     from tidemark.sources.lines import field_map
 
@@ -79,3 +97,13 @@ def test_a_header_without_a_declared_column(spark):
     assert conform_records(records, spec).count() == 0
     with pytest.raises(Exception, match="lacks declared columns: Title"):
         conform_records(records, spec, refuse_incomplete=True).collect()
+
+
+def test_columns_are_taken_by_header_name(spark):
+    # Made-up files: one reorders the columns and adds one, one repeats the declared order, one lacks a column.
+    files = {"a.csv": "Extra,Price,ISBN-10,Title\nx,$1,0001,One\ny,$2,0002\n", "b.csv": "ISBN-10,Title,Price\n0003,,$3\n0004,Four,$4,more\n", "c.csv": "ISBN-10,Title\n0005,Five\n"}
+    lines = spark.createDataFrame(physical_lines(files), "file_name string, extract_id bigint, line_no bigint, line string")
+    spec = ChangeSpec.of(["ISBN-10", "Title", "Price"], keys=["ISBN-10"])
+    got = conform_records(with_header(csv_records(lines)), spec, only_well_formed=False)
+    assert got.columns == ["file_name", "extract_id", "line_no", "ISBN-10", "Title", "Price"]
+    assert sorted(tuple(r)[2:] for r in got.collect()) == [(2, "0001", "One", "$1"), (2, "0003", None, "$3"), (3, "0002", None, "$2"), (3, "0004", "Four", "$4")]

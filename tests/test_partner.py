@@ -5,7 +5,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from frames import DATA_DIR
+from frames import DATA_DIR, rows
 from models import chain, csv_files
 from tidemark.booktrade import jobs, partner
 
@@ -51,6 +51,17 @@ def test_records_headers_and_quarantine(spark, folder):
         assert r["reordered"] == ([c for c in header if c in declared] != [c for c in declared if c in header])
 
 
+def test_records_on_declared_columns(spark, folder):
+    lines, extract_of = raw_lines(folder)
+    declared = ["ISBN-10", "Title", "Author", "Publisher", "Price", "Qty in Stock"]
+    wanted = []
+    for name, records in csv_files(lines).items():
+        header = records[0][1]
+        if set(declared) <= set(header):
+            wanted += [(name, extract_of[name], no, *(dict(zip(header, fields)).get(c) for c in declared)) for no, fields in records[1:]]
+    assert rows(partner.conform_schema(spark, folder)) == sorted(wanted, key=repr)
+
+
 def test_partner_chain_matches_model(spark, folder):
     tables = folder
     lines, extract_of = raw_lines(tables)

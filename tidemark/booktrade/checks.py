@@ -64,12 +64,12 @@ def key_copies(rows: DataFrame, group: list[str], key: str, compared: list[str])
 
 def duplicate_key_report(spark: SparkSession, tables: str) -> DataFrame:
     """Keys on more than one line of an extract, catalogue and partner files, and whether the copies agree."""
-    from tidemark.booktrade.partner import partner_records
+    from tidemark.booktrade.partner import conform_schema
 
     cat_spec = roles(spark, tables, CATALOG)
     cat = key_copies(catalog_lines(spark, tables), [EXTRACT], cat_spec.key_columns[0], [c for c in cat_spec.columns])
     p_spec = roles(spark, tables, "partner")
-    records = partner_records(spark, tables, only_well_formed=False)
+    records = conform_schema(spark, tables)
     part = key_copies(records, [EXTRACT], p_spec.key_columns[0], list(p_spec.columns))
     return cat.select(F.lit(CATALOG).alias("source"), "*").unionByName(
         part.select(F.lit("partner").alias("source"), "*")

@@ -28,7 +28,7 @@ from tidemark.booktrade.chain_sql import (
     chain_events_sql,
     emitted,
 )
-from tidemark.booktrade.partner import conflicting_records, partner_snapshots
+from tidemark.booktrade.partner import parsed_once, partner_set_aside, partner_snapshots
 from tidemark.booktrade.tables import (
     CATALOG,
     EXTRACT,
@@ -299,17 +299,6 @@ def switch_column_roles(
     return found.select(EXTRACT, "change_type", *CATALOG_COLUMNS, "new_roles_only")
 
 
-def source_snapshots(spark: SparkSession, tables: str, source: str) -> DataFrame:
-    """The extracts of one source with ``extract_id``: catalogue and stock lines, or partner records."""
-    if source == CATALOG:
-        return catalog_lines(spark, tables)
-    if source == STOCK:
-        return stock_rows(spark, tables)
-    if source == PARTNER:
-        return partner_snapshots(spark, tables)
-    raise ValueError(f"no extracts for source {source!r}")
-
-
 def chain_class_counts(spark: SparkSession, root: str, results: list[CaptureResult]) -> DataFrame:
     """Keys per run and class of a written chain, read back from its outputs.
 
@@ -355,11 +344,13 @@ def capture_many_sources(spark: SparkSession, tables: str, root: str | None = No
     def run(source: str) -> DataFrame:
         source_root = f"{root}/{source}"
         if source == PARTNER:
-            conflicting_records(spark, tables).drop("header", "fields").write.mode("overwrite").parquet(
-                f"{root}/partner_set_aside"
-            )
+            records = parsed_once(spark, tables, source_root)
+            partner_set_aside(spark, tables, records).write.mode("overwrite").parquet(f"{root}/partner_set_aside")
+            snapshots = partner_snapshots(spark, tables, records)
+        else:
+            snapshots = {CATALOG: catalog_lines, STOCK: stock_rows}[source](spark, tables)
         results = capture_chain(
-            source_snapshots(spark, tables, source),
+            snapshots,
             specs[source],
             source_root,
             EXTRACT,

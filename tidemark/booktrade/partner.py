@@ -6,17 +6,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.booktrade.tables import EXTRACT, PARTNER, roles, table
+from tidemark.plans.workspace import new_job_folder
 from tidemark.sources.lines import conform_records, csv_records, field_map, malformed, with_header
 
 
-def partner_records(spark: SparkSession, tables: str, only_well_formed: bool = True) -> DataFrame:
-    """Partner records under the declared names, from files whose header has every declared column.
+def parsed_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Every data record of the partner's files with its fields and its file's header."""
+    return with_header(csv_records(table(spark, tables, "extract_lines")))
 
-    Output: ``file_name``, ``extract_id``, ``line_no`` and the declared columns.
-    """
-    spec = roles(spark, tables, PARTNER)
-    records = with_header(csv_records(table(spark, tables, "extract_lines")))
-    return conform_records(records, spec, only_well_formed=only_well_formed)
+
+def parsed_once(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """:func:`parsed_lines` written to a folder first, for jobs that read them several times."""
+    records = parsed_lines(spark, tables)
+    folder = f"{root or new_job_folder(spark, 'partner-lines')}/records"
+    records.write.mode("overwrite").parquet(folder)
+    return spark.read.schema(records.schema).parquet(folder)
 
 
 def conform_schema(spark: SparkSession, tables: str) -> DataFrame:
@@ -26,7 +30,7 @@ def conform_schema(spark: SparkSession, tables: str) -> DataFrame:
     and files lacking a declared column are left out.  Records with a wrong
     field count are included, missing trailing fields as NULL.
     """
-    return partner_records(spark, tables, only_well_formed=False)
+    return conform_records(parsed_lines(spark, tables), roles(spark, tables, PARTNER), only_well_formed=False)
 
 
 def _conflicting_keys(rows: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
@@ -44,7 +48,7 @@ def _on_keys(left: DataFrame, right: DataFrame, keys: list[str]):
     return [left[f"`{k}`"].eqNullSafe(right[f"`{k}`"]) for k in keys]
 
 
-def partner_snapshots(spark: SparkSession, tables: str) -> DataFrame:
+def partner_snapshots(spark: SparkSession, tables: str, records: DataFrame | None = None) -> DataFrame:
     """Partner extracts ready for capture: one row for each key that an extract names.
 
     A record with a wrong field count, and records that disagree about a key,
@@ -52,10 +56,10 @@ def partner_snapshots(spark: SparkSession, tables: str) -> DataFrame:
     the feed.  Their key is still at the source.  Where an extract has no other
     record of it, the key keeps the row of the extract before, if it had one.
     A file whose header lacks a declared column fails the evaluation: without
-    its keys the extract would not be complete.
+    its keys the extract would not be complete.  ``records`` may give the parsed lines.
     """
     spec = roles(spark, tables, PARTNER)
-    records = with_header(csv_records(table(spark, tables, "extract_lines")))
+    records = parsed_lines(spark, tables) if records is None else records
     records = records.withColumn("good", F.size("fields") == F.size("header"))
     rows = conform_records(records, spec, only_well_formed=False, refuse_incomplete=True)
     keys = [F.col(f"`{k}`") for k in spec.key_columns]
@@ -72,45 +76,32 @@ def partner_snapshots(spark: SparkSession, tables: str) -> DataFrame:
     return spells.select(EXTRACT, latest.alias("row")).where("row is not null").select(EXTRACT, "row.*")
 
 
-def conflicting_records(spark: SparkSession, tables: str) -> DataFrame:
-    """Well-formed partner records whose key has another, different record in the same extract."""
-    spec = roles(spark, tables, PARTNER)
-    records = partner_records(spark, tables)
-    keys = [EXTRACT, *spec.key_columns]
-    bad = _conflicting_keys(records, keys, list(spec.columns))
-    return records.join(bad, _on_keys(records, bad, keys), "left_semi")
-
-
-def partner_set_aside(spark: SparkSession, tables: str) -> DataFrame:
+def partner_set_aside(spark: SparkSession, tables: str, records: DataFrame | None = None) -> DataFrame:
     """Partner records kept out of every capture run, with the reason.
 
     ``too_few_fields`` and ``too_many_fields`` come from the field count,
     ``conflicting_key`` from a key named by disagreeing records of one extract.
+    ``records`` may give the parsed lines; otherwise they are parsed once and written.
     """
-    lines = with_header(csv_records(table(spark, tables, "extract_lines")))
-    bad_shape = malformed(lines).select("file_name", EXTRACT, "line_no", "reason", "raw")
+    records = parsed_once(spark, tables) if records is None else records
     spec = roles(spark, tables, PARTNER)
-    records = partner_records(spark, tables)
+    out = ["file_name", EXTRACT, "line_no", "reason", "text"]
+    rows = conform_records(records.withColumn("text", F.col("raw")), spec)
     keys = [EXTRACT, *spec.key_columns]
-    bad = _conflicting_keys(records, keys, list(spec.columns))
-    conflicts = records.join(bad, _on_keys(records, bad, keys), "left_semi").select("file_name", EXTRACT, "line_no")
-    raw = lines.select("file_name", "line_no", "raw")
-    return bad_shape.unionByName(
-        conflicts.join(raw, ["file_name", "line_no"]).select(
-            "file_name", EXTRACT, "line_no", F.lit("conflicting_key").alias("reason"), "raw"
-        )
-    )
+    bad = _conflicting_keys(rows, keys, list(spec.columns))
+    conflicts = rows.join(bad, _on_keys(rows, bad, keys), "left_semi").withColumn("reason", F.lit("conflicting_key"))
+    return malformed(records).withColumnRenamed("raw", "text").select(out).unionByName(conflicts.select(out)).withColumnRenamed("text", "raw")
 
 
 def csv_scan_header(spark: SparkSession, tables: str) -> DataFrame:
     """Every data record of every partner file as a map from header name to text value."""
-    records = with_header(csv_records(table(spark, tables, "extract_lines")))
+    records = parsed_lines(spark, tables)
     return records.select("file_name", EXTRACT, "line_no", field_map(F.col("header"), F.col("fields")).alias("fields"))
 
 
 def quarantine_bad_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Records whose field count differs from their file's header, set aside with the raw text."""
-    records = with_header(csv_records(table(spark, tables, "extract_lines")))
+    records = parsed_lines(spark, tables)
     return malformed(records).select(
         "file_name",
         "line_no",

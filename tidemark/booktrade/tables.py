@@ -35,15 +35,9 @@ def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 
-_ROLES: dict[tuple[int, str, str], ChangeSpec] = {}
-
-
 def roles(spark: SparkSession, tables: str, source: str) -> ChangeSpec:
-    """A source's declared roles; the role table is configuration, read once per session and folder."""
-    key = (id(spark), tables, source)
-    if key not in _ROLES:
-        _ROLES[key] = spec_from_roles(table(spark, tables, "role_specs"), source)
-    return _ROLES[key]
+    """A source's declared roles."""
+    return spec_from_roles(table(spark, tables, "role_specs"), source)
 
 
 def catalog_lines(spark: SparkSession, tables: str) -> DataFrame:

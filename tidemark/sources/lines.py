@@ -80,15 +80,16 @@ def _entered(d: DataFrame, window: WindowSpec, outside: str, inside: str, begin:
 
 
 def _record_numbers(d: DataFrame, file_col: str, text: str, block_size: int) -> DataFrame:
-    """Add ``record``: the number of the CSV record each physical line belongs to, from 1 per file.
+    """Add ``record``, the number of the CSV record each physical line belongs to, from 1 per file, and ``header``.
 
     Lines are cut into blocks of ``block_size`` line numbers.  Within a block,
     windows follow both states in which the block may be entered.  The block
     totals (one row per block) then give each block its real entering state and
-    the records started before it, in a second, small window.
+    the records started before it, in a second, small window.  The lines of the
+    file's first record travel the same way.
     """
-    names = ("blk", "eo", "ei", "bo", "bi", "co", "ci", "swaps", "fixed", "bf", "bb", "to", "ti", "no", "ni", "state", "carry")
-    blk, eo, ei, bo, bi, co, ci, swaps, fixed, bf, bb, to, ti, no, ni, state, carry = map(internal, names)
+    names = ("blk", "eo", "ei", "bo", "bi", "co", "ci", "swaps", "fixed", "bf", "bb", "to", "ti", "no", "ni", "state", "carry", "fo", "fi")
+    blk, eo, ei, bo, bi, co, ci, swaps, fixed, bf, bb, to, ti, no, ni, state, carry, fo, fi = map(internal, names)
     d = d.withColumns(
         {
             blk: F.floor(F.col("line_no") / F.lit(block_size)),
@@ -102,9 +103,13 @@ def _record_numbers(d: DataFrame, file_col: str, text: str, block_size: int) ->
     upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     d = d.withColumns({co: F.sum(1 - F.col(bo)).over(upto), ci: F.sum(1 - F.col(bi)).over(upto)})
 
+    one = F.struct("line_no", F.col(text).alias("t"))
+    lines_of = lambda own: F.transform(F.array_sort(F.collect_list(F.when(own, one))), lambda p: p["t"])
     left = lambda entered: F.max_by(F.when(F.col(entered) == 0, F.col(eo)).otherwise(F.col(ei)), "line_no")
     blocks = d.groupBy(col(file_col).alias(bf), F.col(blk).alias(bb)).agg(
-        left(bo).alias(to), left(bi).alias(ti), F.max(co).alias(no), F.max(ci).alias(ni)
+        left(bo).alias(to), left(bi).alias(ti), F.max(co).alias(no), F.max(ci).alias(ni),
+        # The record that a block begins with, if the block may hold the file's first one.
+        lines_of(F.col(co) == 1).alias(fo), lines_of(F.col(ci) == 0).alias(fi),
     )
     by_file = Window.partitionBy(bf).orderBy(bb)
     blocks, (entered,) = _entered(blocks, by_file, to, ti, (0,))
@@ -112,6 +117,10 @@ def _record_numbers(d: DataFrame, file_col: str, text: str, block_size: int) ->
     started = F.sum(F.when(F.col(state) == 0, F.col(no)).otherwise(F.col(ni)))
     blocks = blocks.withColumn(carry, F.coalesce(started.over(by_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
 
+    first = F.when((F.col(state) == 0) & (F.col(carry) == 0), F.col(fo)).when((F.col(state) == 1) & (F.col(carry) == 1), F.col(fi))
+    first = F.array_join(F.flatten(F.collect_list(first).over(by_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))), "\n")
+    blocks = blocks.withColumn("header", F.transform(split_fields(first), lambda name: F.coalesce(name, F.lit(""))))
+
     joined = d.drop(swaps, fixed).join(blocks, (col(file_col) == F.col(bf)) & (F.col(blk) == F.col(bb)))
     record = F.col(carry) + F.when(F.col(state) == 0, F.col(co)).otherwise(F.col(ci))
     return joined.withColumn("record", record).drop(*map(internal, names))
@@ -129,7 +138,8 @@ def csv_records(
 
     Output: ``file_col``, the ``carry`` columns, ``line_no`` (the record's first
     physical line), ``record`` (1 for the header), ``raw`` (the record's text,
-    lines joined by a line break) and ``fields``.
+    lines joined by a line break), ``header`` (the names in the file's first
+    record, empty ones as empty text) and ``fields``.
     """
     text = internal("text")
     d = lines.select(
@@ -142,26 +152,17 @@ def csv_records(
     grouped = d.groupBy(col(file_col), *[col(c) for c in carry], F.col("record")).agg(
         F.min("line_no").alias("line_no"),
         F.array_sort(F.collect_list(F.struct(F.col("line_no"), F.col(text).alias("t")))).alias(internal("parts")),
+        F.first("header").alias("header"),
     )
     raw = F.array_join(F.transform(F.col(internal("parts")), lambda p: p["t"]), "\n")
     return grouped.select(
-        col(file_col), *[col(c) for c in carry], "line_no", "record", raw.alias("raw")
+        col(file_col), *[col(c) for c in carry], "line_no", "record", raw.alias("raw"), "header"
     ).withColumn("fields", split_fields(F.col("raw")))
 
 
-def with_header(records: DataFrame, file_col: str = "file_name") -> DataFrame:
-    """Data records (all but the first of each file) with their file's ``header`` names.
-
-    Header names that are empty become the empty text, so every record maps to
-    names.  The header side has one row per file; adaptive execution broadcasts
-    it when its measured size is small and splits a skewed file otherwise.
-    """
-    headers = records.where(F.col("record") == 1).select(
-        col(file_col).alias(internal("hf")),
-        F.transform(F.col("fields"), lambda n: F.coalesce(n, F.lit(""))).alias("header"),
-    )
-    data = records.where(F.col("record") > 1)
-    return data.join(headers, col(file_col) == F.col(internal("hf"))).drop(internal("hf"))
+def with_header(records: DataFrame) -> DataFrame:
+    """The data records: all but the first of each file, whose names they carry as ``header``."""
+    return records.where(F.col("record") > 1)
 
 
 def field_map(header: Column, fields: Column) -> Column:
