@@ -3,6 +3,7 @@ import random
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -11,6 +12,7 @@ from tokenizers import Tokenizer
 
 from tidemark.llm import byte_bpe, packing, token_counts, token_files
 from tidemark.llm.encoding import library_encoder, split_words, tokenizer_file
+from tidemark.llm.words import Texts
 
 JSON, RANKS = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("byte_bpe_50k.tiktoken")
 # Made-up texts with odd white space, scripts and long runs.
@@ -44,18 +46,20 @@ def packed(ids):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text(alphabet=st.one_of(st.sampled_from(" \n\t's\0aBé1.東"), st.characters(exclude_categories=["Cs"])), max_size=40))
+@given(st.text(alphabet=st.one_of(st.sampled_from(" \n\t's\0aBé1.東\u00a0\u3000\u2003\x85\x1c«"), st.characters(exclude_categories=["Cs"])), max_size=40))
 def test_words_are_encoded_as_the_whole_text(library, ranked, text):
-    assert "".join(split_words(text)) == text
-    assert library_encoder(JSON).ids([text, None]) == [packed(library(text)), b""]
-    assert byte_bpe.rank_encoder(RANKS).ids([text, None]) == [packed(ranked(text)), b""]
+    column = pa.array([text, None, "b", text])
+    words, begin = split_words(Texts(column))
+    assert ["".join(words[a:b].to_pylist()) for a, b in zip(begin.tolist(), begin.tolist()[1:])] == [text, "", "b", text]
+    assert library_encoder(JSON).ids(column) == [packed(library(t)) for t in (text, "", "b", text)]
+    assert byte_bpe.rank_encoder(RANKS).ids(column) == [packed(ranked(t)) for t in (text, "", "b", text)]
 
 
 def test_encoders_forget_old_words(texts, library):
     encoder = library_encoder.__wrapped__(JSON)
     encoder.max_words = 500
     for text in list(texts.values())[:50]:
-        assert encoder.ids([text]) == [packed(library(text))]
+        assert encoder.ids(pa.array([text])) == [packed(library(text))]
         assert len(encoder) < 500 + 2 * len(text.split()) + 10
 
 
