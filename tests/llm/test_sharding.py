@@ -14,14 +14,15 @@ def check_even(rows, shards):
 def test_groups_stay_together(spark):
     """Made-up links: half of all rows in one group, many pairs, null links, a clashing column name."""
     links = ["hot"] * 300 + [f"pair{i // 2}" for i in range(160)] + [None] * 4 + [f"alone{i}" for i in range(137)]
-    rows = balanced_shards(spark.createDataFrame([(i, k, "x") for i, k in enumerate(links)], "doc_id long, link string, unit string"), 6).collect()
+    rows = balanced_shards(spark.createDataFrame([(i, k, "x", "y", 7) for i, k in enumerate(links)], "doc_id long, link string, unit string, place string, shard int"), 6).collect()
     assert sorted(r.doc_id for r in rows) == list(range(len(links)))
     check_even(rows, 6)
     shards = defaultdict(set)
     for r in rows:
         shards[r.link].add(r.shard)
     together = sum(len(s) == 1 for k, s in shards.items() if (k or "").startswith("pair"))
-    assert together >= 70
+    assert together == 80
+    assert {(r.unit, r.place) for r in rows} == {("x", "y")}
 
 
 def test_pairs_meet_where_every_row_has_a_link(spark):
@@ -30,7 +31,17 @@ def test_pairs_meet_where_every_row_has_a_link(spark):
     shards = defaultdict(set)
     for r in rows:
         shards[r.link].add(r.shard)
-    assert sum(len(s) == 1 for s in shards.values()) >= 1080
+    assert sum(len(s) == 1 for s in shards.values()) >= 1200 - 23
+
+
+def test_groups_without_loose_rows_meet_too(spark):
+    """Made-up links: groups of five fill all shards, so that rows can only be exchanged among each other."""
+    rows = balanced_shards(spark.createDataFrame([(i, f"five{i // 5}") for i in range(20_000)], "doc_id long, link string"), 24).collect()
+    check_even(rows, 24)
+    shards = defaultdict(set)
+    for r in rows:
+        shards[r.link].add(r.shard)
+    assert sum(len(s) == 1 for s in shards.values()) >= 4000 - 23
 
 
 def test_empty_table(spark):
