@@ -1,7 +1,7 @@
 import hashlib
 from collections import defaultdict
 
-from tidemark.llm.exact_dedup import exact_copies, exact_copy_groups
+from tidemark.llm.exact_dedup import exact_copies, exact_copy_groups, without_exact_copies
 
 SCHEMA = "doc_id long, text string, length string, digest string"
 
@@ -26,3 +26,12 @@ def test_given_documents(spark, tables):
         groups[r.text or ""].append(r.doc_id)
     want = {(d, max(ids), len(ids), d == max(ids), hashlib.sha256(t.encode()).hexdigest()) for t, ids in groups.items() for d in ids}
     assert {tuple(r) for r in exact_copy_groups(spark, tables).collect()} == want
+
+
+def test_columns_with_clashing_names(spark):
+    docs = spark.createDataFrame([(1, "a", "x", 7, 1.5), (2, "a", "y", 8, 2.5), (3, None, "z", 9, 3.5)], "doc_id long, text string, kept string, keep_id int, `a.b` double")
+    kept = without_exact_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [(2, "a", "y", 8, 2.5), (3, None, "z", 9, 3.5)]
+    groups = exact_copies(docs, ["kept", "a.b"]).collect()
+    assert sorted((r.doc_id, r["a.b"], r.keep_id, r.kept) for r in groups) == [(1, 1.5, 2, False), (2, 2.5, 2, True), (3, 3.5, 3, True)]

@@ -71,3 +71,18 @@ def test_given_documents(spark, tables):
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{tables}/documents.parquet").collect()}
     got = {(r.doc_id, r.license_id) for r in document_licenses(spark, tables).collect()}
     assert got == {(d, k) for d, t in texts.items() for k in named(t)}
+
+
+def test_other_versions_and_denials_are_no_notice(spark):
+    """Made-up lines that differ from a known notice in the version, or by a "not"."""
+    texts = [
+        "This work is licensed under the GNU General Public License, version 1.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 International License.",
+        'Licensed under the Apache License, Version 1.1 (the "License"); you may not use this file except in compliance with the License.',
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1.",
+        "This work is not licensed under the GNU General Public License, version 2.",
+        "word " * 500 + "This work is not licensed under the GNU General Public License, version 2.",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.doc_id, r.license_id) for r in find_licenses(docs).collect()} == {(6, "Apache-2.0")}

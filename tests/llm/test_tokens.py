@@ -125,7 +125,7 @@ def test_separators_across_blocks(spark):
     rows, want = [], set()
     for file in range(3):
         ids = [rng.choice([9, 9, 1, 2, 3]) if file else 1 for _ in range(95)] + [9]
-        rows += [(file, b, bytearray(np.array(ids[b * 8 : b * 8 + 8], "<u2").tobytes())) for b in range(12)]
+        rows += [(file, b, bytearray(np.array(ids[b * 8 : b * 8 + 8], "<u4").tobytes())) for b in range(12)]
         start = 0
         for place, end in enumerate(i for i, x in enumerate(ids) if x == 9):
             want.add((file, place, start, end - start))

@@ -81,7 +81,8 @@ def find_licenses(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, simi
 
     A passage is any run of words, within a line or over several, whose word
     bigrams have a Dice coefficient of at least ``similarity`` with those of a
-    notice.  Of passages that overlap, the most similar counts; among equals
+    notice, if it has the notice's numbers, above all its version, and no "not" that the notice lacks,
+    within it or just before it.  Of passages that overlap, the most similar counts; among equals
     the longest, then the last by name.  A null or empty text names none; rows
     that share a ``doc_id`` count as one document.  ``notices`` are broadcast
     and compared one by one with texts that share a rare part of any, so they
@@ -94,6 +95,7 @@ def find_licenses(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, simi
     known = known.select("license_id", _words(F.col("notice")).alias("words")).select("license_id", _bigrams("words").alias("all"))
     known = known.select("license_id", F.array_distinct("all").alias("notice"), (F.size("all") / share + 1).alias("most")).where("size(notice) > 0")
     known = known.withColumn("least", F.ceil(F.size("notice") * share - 1e-6).cast("int"))
+    known = known.withColumn("numbers", F.filter("notice", lambda x: x.rlike(r"\p{N}")))
     # Each passage has one of these, as it lacks fewer; long bigrams are rare ones.
     by_length = F.reverse(F.array_sort(F.transform("notice", lambda x: F.struct(F.length(x).alias("length"), x.alias("bigram")))))
     rare = known.select(F.explode(F.slice(by_length, F.lit(1), F.size("notice") - F.col("least") + 1)["bigram"]).alias("x")).agg(F.collect_set("x").alias("rare"))
@@ -101,15 +103,18 @@ def find_licenses(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, simi
     texts = docs.where("text is not null").select("doc_id", _words(F.col("text")).alias("words")).select("doc_id", _bigrams("words").alias("bigrams"))
     texts = texts.join(F.broadcast(rare), F.arrays_overlap("bigrams", "rare")).select("doc_id", F.monotonically_increasing_id().alias("place"), "bigrams")
     # Blocks overlap, so that each passage lies whole in the block in whose first half it starts.
-    cut = F.transform(F.sequence(F.lit(0), F.size("bigrams") - 1, F.lit(reach)), lambda i: F.struct(i.alias("offset"), F.slice("bigrams", i + 1, F.lit(2 * reach)).alias("block")))
+    cut = F.transform(F.sequence(F.lit(0), F.size("bigrams") - 1, F.lit(reach)), lambda i: F.struct(i.alias("offset"), F.slice("bigrams", i + 1, F.lit(2 * reach)).alias("block"), F.get("bigrams", i - 1).alias("before")))
     blocks = texts.select("doc_id", "place", F.explode(cut).alias("b")).select("doc_id", "place", "b.*")
     hits = F.filter(F.sequence(F.lit(0), F.size("block") - 1), lambda i: F.array_contains("notice", F.get("block", i)))
-    near = blocks.join(F.broadcast(known), F.size(F.array_intersect("block", "notice")) >= F.col("least")).withColumn("hits", hits)
+    alike = (F.size(F.array_intersect("block", "notice")) >= F.col("least")) & (F.size(F.array_except("numbers", "block")) == 0)
+    near = blocks.join(F.broadcast(known), alike).withColumn("hits", hits)
 
     def passage(first: Column, last: Column) -> Column:
         run = F.slice("block", first + 1, last - first + 1)
         shared = F.size(F.array_intersect(run, "notice"))
         dice = shared * 2 / (F.size(F.array_distinct(run)) + F.size("notice"))
+        denied = F.exists(F.array_except(F.concat(F.array(F.when(first > 0, F.get("block", first - 1)).otherwise(F.col("before"))), run), "notice"), lambda x: F.coalesce(x, F.lit("")).startswith("not "))
+        dice = F.when((F.size(F.array_except("numbers", run)) > 0) | denied, 0.0).otherwise(dice)
         return F.struct(dice.alias("similarity"), shared.alias("shared"), F.col("license_id"), (F.col("offset") + first).alias("first"), (F.col("offset") + last).alias("last"))
 
     ends = lambda first: F.filter("hits", lambda last: (last - first + 1 >= F.col("least")) & (last - first + 1 <= F.col("most")))

@@ -14,14 +14,12 @@ from tidemark.llm.encoding import IDS, binary, encoded_slices, id_type, library_
 from tidemark.llm.staging import read_documents, written
 
 BLOCK_IDS = 1 << 20
-# The ids of vocabularies of up to 65,536 tokens fit in two bytes.
-FLAT = np.dtype("<u2")
 
 
 def _flat(tokenizer: str, separator: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = library_encoder(tokenizer), np.array([separator], IDS).tobytes()
-        file, block, place, rest = TaskContext.get().partitionId(), 0, 0, np.empty(0, FLAT)
+        file, block, place, rest = TaskContext.get().partitionId(), 0, 0, np.empty(0, IDS)
 
         def row(ids: np.ndarray, names: pa.Array) -> pa.RecordBatch:
             lists = pa.ListArray.from_arrays(pa.array([0, len(names)], pa.int32()), names)
@@ -30,7 +28,7 @@ def _flat(tokenizer: str, separator: int):
 
         part = None
         for part, encoded in encoded_slices(batches, encoder, end):
-            rest = np.concatenate((rest, np.frombuffer(b"".join(encoded), IDS).astype(FLAT)))
+            rest = np.concatenate((rest, np.frombuffer(b"".join(encoded), IDS)))
             names = part.column("doc_id")
             while len(rest) >= BLOCK_IDS or len(names):
                 # Names of the texts go with any block; the ids are cut without regard to texts.
@@ -44,9 +42,9 @@ def _flat(tokenizer: str, separator: int):
 
 
 def write_flat_tokens(docs: DataFrame, tokenizer: str, separator: int) -> DataFrame:
-    """Token ids of ``docs`` end to end, in blocks of equal size that documents may cross.
+    """Token ids of ``docs`` end to end, in blocks of equal size that documents may cross; a null text is empty.
 
-    Rows: ``file``, ``block`` and ``ids`` (little-endian 16-bit).  Some rows
+    Rows: ``file``, ``block`` and ``ids`` (little-endian 32-bit).  Some rows
     hold no ids but ``doc_ids``, the names of the file's documents from number ``place`` on.
     """
     schema = f"file int, block long, ids binary, place long, doc_ids array<{id_type(docs)}>"
@@ -56,7 +54,7 @@ def write_flat_tokens(docs: DataFrame, tokenizer: str, separator: int) -> DataFr
 def _find(separator: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.flatnonzero(np.frombuffer(x, FLAT) == separator) for x in batch.column("ids").to_pylist()]
+            found = [np.flatnonzero(np.frombuffer(x, IDS) == separator) for x in batch.column("ids").to_pylist()]
             ends = pa.array(found, pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column("file"), batch.column("block"), ends], ["file", "block", "ends"])
 
@@ -69,7 +67,8 @@ def count_by_separator(blocks: DataFrame, separator: int, block_ids: int = BLOCK
     ``blocks``: ``file``, ``block`` (from 0) and ``ids``, ``block_ids`` of them
     in each block but the last of a file.  Blocks are searched on their own;
     running totals over one row per block then tell each block how many
-    separators come before it and where the last of them is.
+    separators come before it and where the last of them is.  Ids after a file's
+    last separator belong to no finished document and are not reported.
     """
     found = written(blocks.select("file", "block", "ids").mapInArrow(_find(separator), "file int, block long, ends array<long>"), "separators")
     offset = F.col("block") * block_ids
