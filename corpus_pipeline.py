@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.encoding import tokenizer_file
-from tidemark.llm.exact_dedup import exact_copies
+from tidemark.llm.exact_dedup import without_exact_copies
 from tidemark.llm.ngram_join import near_duplicates
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.quality import judged
@@ -37,7 +37,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one of all documents with the same text."""
-    return exact_copies(docs, docs.columns).where("kept").select(*docs.columns)
+    return without_exact_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
