@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from tidemark.llm import ngram_join
 from tidemark.llm.ngram_join import near_duplicate_groups, near_duplicates
 
 SCHEMA = "doc_id long, text string, class string, n string"
@@ -62,6 +63,31 @@ def test_small_sections_lose_no_link(spark, rows, monkeypatch):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in got} == brute_force(rows, 4, 85)
 
 
+@pytest.mark.parametrize("texts", [100, 400])
+def test_texts_that_quote_one_passage_do_not_meet(spark, texts, monkeypatch):
+    """Made-up texts of which half is the same; the last two are near copies."""
+    compared = []
+    read = ngram_join._with_homes
+    monkeypatch.setattr(ngram_join, "_with_homes", lambda classes: compared.append(classes.count()) or read(classes))
+    rng = random.Random(9)
+    passage = " ".join(f"p{i}" for i in range(60))
+    rows = [(i, passage + "".join(f" w{rng.randrange(10**6)}" for _ in range(60)), "x", None) for i in range(texts)]
+    rows.append((texts, rows[-1][1] + " end", "x", None))
+    got = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id for r in got if not r.kept} == {texts}
+    assert compared == [2]
+
+
+def test_a_row_given_many_times_is_compared_once(spark, monkeypatch):
+    sets = []
+    keep = ngram_join.written
+    monkeypatch.setattr(ngram_join, "written", lambda df, label: sets.append(keep(df, label)) or sets[-1] if label == "sets" else keep(df, label))
+    row = (3, "one two three four five six seven eight nine ten eleven", "x", None)
+    got = near_duplicates(spark.createDataFrame([row] * 50 + [(4, row[1] + " twelve", "x", None)], SCHEMA)).collect()
+    assert {r.component_id for r in got} == {3} and len(got) == 51
+    assert sets[0].count() == 2
+
+
 def test_empty_table_and_repeated_rows(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
     row = (3, "the same row given twice over", "x", None)

@@ -1,15 +1,16 @@
 """Near duplicates: an exact similarity join of documents on their word n-grams.
 
 1. Each text becomes its set of distinct n-grams; equal sets are one class.
-2. Two sets that are similar enough share several of their smallest n-grams.
-   Classes that share too few of theirs with any other class have no partner
-   and go no further.
+2. All n-grams are put in one order, those that many texts have last.  Two sets
+   that are similar enough share several of their first n-grams.  Classes that
+   share too few of theirs with any other class have no partner and go no
+   further; so a passage that many different texts quote brings none together.
 3. The rest meet, with their whole sets, in groups named by n-grams that many
    of them share.  A signature tree finds the links within each group.  A group
    of any size is dealt out over sections of bounded size.
 4. In groups of several sections, sets outside the largest connected part then
    visit the other sections, where a tree finds their links.
-5. Pairs that share small n-grams but no group, and that no chain of links
+5. Pairs that share first n-grams but no group, and that no chain of links
    connects yet, are compared one by one.
 
 Together these steps lose no link.
@@ -34,8 +35,13 @@ HOMES = 5
 # Bounds of one section of a group: sets, and elements of all its sets.
 SECTION_SETS = 2000
 SECTION_ELEMENTS = 2_000_000
-# Two partners share at least one of their smallest elements, and one more for each so many in the smaller set.
+# Two partners share at least one of their first elements, and one more for each so many in the smaller set.
 ELEMENTS_PER_KEY = 20
+# N-grams are counted over stretches of so many, and are frequent if as many sets of a stretch have them.
+STRETCH = 4_000_000
+FREQUENT = 8
+# Size of the table of frequent n-grams, whatever the size of the corpus.
+SLOTS = 1 << 22
 
 
 def _lists(values: list[np.ndarray]) -> pa.Array:
@@ -49,11 +55,55 @@ def _class_of(s: np.ndarray) -> int | None:
     return int((mix(np.add.reduce(mix(s ^ np.uint64(len(s))), keepdims=True)).view(np.int64))[0]) if len(s) else None
 
 
-def _fingerprints(words: int, percent: int):
+def _frequent(words: int):
+    """Elements that several sets of one stretch of documents have, and how many sets."""
+
+    def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
+        elements, rows = np.unique(np.concatenate(sets), return_counts=True)
+        often = rows >= FREQUENT
+        return pa.RecordBatch.from_arrays([pa.array(elements[often].view(np.int64)), pa.array(rows[often])], ["element", "rows"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for part in slices(batch):
+                sets = shingle_sets(part.column("text"), words)
+                held += sets
+                size += sum(map(len, sets))
+                if size >= STRETCH:
+                    yield counted(held)
+                    held, size = [], 0
+        if held:
+            yield counted(held)
+
+    return run
+
+
+def _frequency_levels(docs: DataFrame, words: int) -> np.ndarray:
+    """How frequent the elements of each slot are: 0 for rare ones, else the length of the highest count in bits.
+
+    An element's slot is given by its last bits.  The table only decides in
+    which order elements are looked at, so elements that share a slot or are
+    spread too thinly to be counted cost time but no link.
+    """
+    counts = docs.select("text").mapInArrow(_frequent(words), "element long, rows long").groupBy("element").agg(F.sum("rows").alias("rows"))
+    slots = counts.groupBy(F.col("element").bitwiseAND(SLOTS - 1).cast("int").alias("slot")).agg(F.length(F.bin(F.max("rows"))).cast("byte").alias("level")).toArrow()
+    levels = np.zeros(SLOTS, np.uint8)
+    levels[slots.column("slot").to_numpy()] = slots.column("level").to_numpy()
+    return levels
+
+
+def _first(elements: np.ndarray, k: int, levels: np.ndarray) -> np.ndarray:
+    """The first ``k`` elements in the order of all elements: by level, then by hash."""
+    level = levels[elements & np.uint64(SLOTS - 1)]
+    return (elements[np.argsort(level, kind="stable")] if level.any() else elements)[:k]
+
+
+def _fingerprints(words: int, percent: int, levels: np.ndarray):
     """Per document: size and class of its set, and the elements that every partner shares some of.
 
     Of ``n`` elements a partner shares at least ``t = percent * n / 100``.  The
-    first ``m`` shared ones then lie among the ``n - t + m`` smallest.
+    first ``m`` shared ones then lie among the first ``n - t + m``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,7 +113,7 @@ def _fingerprints(words: int, percent: int):
                 n = np.fromiter(map(len, sets), np.int64, len(sets))
                 keep = np.minimum(n, n - (percent * n + 99) // 100 + n // ELEMENTS_PER_KEY + 1)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("text_hash"), pa.array(n), pa.array(map(_class_of, sets), pa.int64()), _lists([s[:k] for s, k in zip(sets, keep)])],
+                    [part.column("doc_id"), part.column("text_hash"), pa.array(n), pa.array(map(_class_of, sets), pa.int64()), _lists([_first(s, k, levels) for s, k in zip(sets, keep)])],
                     ["doc_id", "text_hash", "n", "class", "keys"],
                 )
 
@@ -215,7 +265,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     base = written(
-        docs.mapInArrow(_fingerprints(words, percent), f"doc_id {id_type}, text_hash long, n long, class long, keys array<long>"),
+        docs.mapInArrow(_fingerprints(words, percent, _frequency_levels(docs, words)), f"doc_id {id_type}, text_hash long, n long, class long, keys array<long>"),
         "fingerprints",
     )
     keys = base.where("n > 0").select("class", "n", F.explode("keys").alias("key"))
@@ -224,10 +274,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     classes = _with_partners(classes.select("class", "n", F.explode("shared.key").alias("key")), percent)
     classes = written(_with_homes(classes), "candidates")
 
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash"))
-    firsts = base.where("n > 0").groupBy("class").agg(first.alias("first"))
-    wanted = classes.select("class").join(firsts, "class").select("class", "first.doc_id", "first.text_hash").alias("w")
-    texts = docs.alias("d").join(wanted, F.expr("d.doc_id <=> w.doc_id and d.text_hash = w.text_hash")).select("class", "text")
+    rows = base.where("n > 0").groupBy("class", "doc_id", "text_hash").agg(F.count("*").alias("rows"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "rows"))
+    firsts = rows.groupBy("class").agg(first.alias("first"))
+    wanted = classes.select("class").join(firsts, "class").select("class", "first.doc_id", "first.text_hash", "first.rows").alias("w")
+    texts = docs.alias("d").join(wanted, F.expr("d.doc_id <=> w.doc_id and d.text_hash = w.text_hash")).select("class", "text", "rows")
+    # Rows that repeat both id and text are one text, read once.
+    texts = texts.where("rows = 1").select("class", "text").union(texts.where("rows > 1").groupBy("class").agg(F.first("text").alias("text")))
     sets = written(texts.mapInArrow(_whole_sets(words), "class long, elements array<long>"), "sets")
 
     def with_part() -> DataFrame:
