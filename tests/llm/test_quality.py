@@ -1,6 +1,8 @@
 import random
 import re
 
+import numpy as np
+
 from tidemark.llm.quality import COUNTS, document_quality, judged
 
 SCHEMA = "doc_id long, text string, lang string, source string, pool string, n_words string"
@@ -16,6 +18,56 @@ def counted(text):
     return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(repeated)
 
 
+def middle(values):
+    return np.sort(values, axis=0)[(len(values) - 1) // 2]
+
+
+def distances(rows):
+    """A plain model: how far each (id, text, language, source) lies from the blend of its source, language and all."""
+    n, chars, symbols, lines, repeats = np.array([counted(r[1]) for r in rows], float).T
+    x = np.stack([np.log(chars / n), *(np.log(1 + 100 * k / n) for k in (symbols, lines, repeats))], axis=1)
+    languages, sources = np.array([r[2] for r in rows]), np.array([f"{r[2]} {r[3]}" for r in rows])
+    for language in set(languages):
+        x[languages == language, 0] -= middle(x[languages == language, 0])
+    least = np.diag([0.08, 0.5, 0.5, 1.0]) ** 2
+
+    def off(points, mean, spread):
+        return np.sqrt(np.einsum("ij,jk,ik->i", points - mean, np.linalg.inv(2.11 * spread + least), points - mean))
+
+    def estimate(points):
+        mean, spread, before = middle(points), np.zeros((4, 4)), np.inf
+        while True:
+            far = off(points, mean, spread)
+            half = points[far <= middle(far)]
+            mean, spread = half.mean(axis=0), np.cov(half.T, bias=True)
+            size = np.linalg.slogdet(2.11 * spread + least)[1]
+            if size >= before - 0.01:
+                return mean, spread
+            before = size
+
+    out = {}
+    for source in set(sources):
+        own, near = sources == source, languages == source.split()[0]
+        a, b = own.sum() / (own.sum() + 30), near.sum() / (near.sum() + 30)
+        mean, spread = (a * s + (1 - a) * (b * l + (1 - b) * e) for s, l, e in zip(estimate(x[own]), estimate(x[near]), estimate(x)))
+        out |= zip([r[0] for r, mine in zip(rows, own) if mine], off(x[own], mean, spread))
+    return out
+
+
+def test_distances_equal_those_of_a_plain_model(spark):
+    """Made-up prose of three languages and several sources, some of it with symbols or repeated lines."""
+    rng = random.Random(11)
+    rows = []
+    for i in range(400):
+        words = ["abcdefghijkl"[: rng.randrange(2, 12)] + rng.choice(["", "", "", "#"]) * rng.randrange(3) for _ in range(rng.randrange(25, 90))]
+        text = " ".join(words) + "\nthe end" * rng.choice([0, 0, 1, 3])
+        rows.append((i, text, rng.choice(["en", "en", "de", "fi"]), rng.choice(["web", "web", "web", "wiki", f"small{i % 9}"])))
+    got = judged(spark.createDataFrame([(*r, "p", "n") for r in rows], SCHEMA)).collect()
+    passed = {r.doc_id: r for r in got if not r.base_failed}
+    wanted = distances([r for r in rows if r[0] in passed])
+    assert all(abs(r.distance - wanted[i]) < 1e-6 and r.kept == (wanted[i] <= 18.467**0.5) for i, r in passed.items())
+
+
 def test_outliers_of_a_source_go_and_clean_rows_stay(spark):
     """Made-up prose in which two fifths of one source are tables of symbols, beside odd rows."""
     rng = random.Random(3)

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.staging import written
 
-MAX_STEPS = 60
-
 
 def components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links`` (long columns ``a`` and ``b``).
@@ -22,7 +20,7 @@ def components(links: DataFrame) -> DataFrame:
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     links = written(links, "links")
     before = None
-    for _ in range(MAX_STEPS):
+    while True:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
@@ -36,7 +34,5 @@ def components(links: DataFrame) -> DataFrame:
         if now == before:
             break
         before = now
-    else:
-        raise RuntimeError(f"components did not settle in {MAX_STEPS} steps")
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)

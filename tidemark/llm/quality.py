@@ -99,65 +99,93 @@ STATISTICS = {
 PAIRS = list(combinations_with_replacement(STATISTICS, 2))
 # One in a thousand clean documents lies further off, by the chi-square distribution for four statistics.
 MAX_DISTANCE = 18.467**0.5
-# Fewer documents than this are judged by an estimate over more than their own.
-MIN_GROUP = 30
-REFINEMENTS = 3
+# What is usual in a language counts as much as so many documents of the source itself; likewise all documents beside a language.
+PRIOR_DOCUMENTS = 30
+# An estimate has settled when a refinement lowers the logarithm of its covariance's determinant by less.
+SETTLED = 0.01
 # Ratio of the covariance of four normal variables to that of the half nearest to their centre.
 HALF_TO_WHOLE = 2.11
 
+MEANS = [f"mean_{k}" for k in STATISTICS]
+COVARIANCES = [f"{a}_{b}" for a, b in PAIRS]
+WEIGHTS = [f"weight_{k}" for k in COVARIANCES]
 
-def _inverted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn each group's covariances into the weights of squared distances."""
+
+def _weighted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the weights of squared distances, and ``size``, the logarithm of the determinant of the covariances."""
     least = np.diag([floor**2 for _, floor in STATISTICS.values()])
+    places = list(combinations_with_replacement(range(len(STATISTICS)), 2))
     for batch in batches:
         matrix = np.zeros((batch.num_rows, len(STATISTICS), len(STATISTICS)))
-        places = combinations_with_replacement(range(len(STATISTICS)), 2)
-        for (i, j), (a, b) in zip(places, PAIRS):
-            matrix[:, i, j] = matrix[:, j, i] = batch.column(f"{a}_{b}").to_numpy(zero_copy_only=False)
-        weights = np.linalg.inv(HALF_TO_WHOLE * matrix + least)
-        out = {k: batch.column(k) for k in ["pool", *(f"mean_{k}" for k in STATISTICS)]}
-        for (i, j), (a, b) in zip(combinations_with_replacement(range(len(STATISTICS)), 2), PAIRS):
-            out[f"{a}_{b}"] = pa.array(weights[:, i, j] * (1 if i == j else 2))
-        yield pa.RecordBatch.from_pydict(out)
+        for (i, j), k in zip(places, COVARIANCES):
+            matrix[:, i, j] = matrix[:, j, i] = batch.column(k).to_numpy(zero_copy_only=False)
+        matrix = HALF_TO_WHOLE * matrix + least
+        weights = np.linalg.inv(matrix)
+        new = [pa.array(weights[:, i, j] * (1 if i == j else 2)) for i, j in places] + [pa.array(np.linalg.slogdet(matrix)[1])]
+        yield pa.RecordBatch.from_arrays(batch.columns + new, batch.schema.names + WEIGHTS + ["size"])
 
 
-def _estimates(rows: DataFrame) -> DataFrame:
-    """Centre and distance weights of each ``pool`` of ``rows``."""
-    means = [F.avg(k).alias(f"mean_{k}") for k in STATISTICS]
-    spreads = [F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in PAIRS]
-    schema = "pool string, " + ", ".join(f"{k} double" for k in [*(f"mean_{k}" for k in STATISTICS), *(f"{a}_{b}" for a, b in PAIRS)])
-    return written(rows.groupBy("pool").agg(*means, *spreads).mapInArrow(_inverted, schema), "estimates")
+def _with_weights(estimates: DataFrame) -> DataFrame:
+    schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in estimates.schema.fields] + [f"{k} double" for k in [*WEIGHTS, "size"]])
+    return estimates.mapInArrow(_weighted, schema)
 
 
-def _with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
+def _with_distance(rows: DataFrame, estimates: DataFrame, key: str) -> DataFrame:
     off = {k: F.col(k) - F.col(f"mean_{k}") for k in STATISTICS}
-    squared = sum((F.col(f"{a}_{b}") * off[a] * off[b] for a, b in PAIRS), F.lit(0.0))
-    return rows.join(estimates, "pool").select(*rows.columns, F.sqrt(F.greatest(squared, F.lit(0.0))).alias("distance"))
+    squared = sum((F.col(w) * off[a] * off[b] for w, (a, b) in zip(WEIGHTS, PAIRS)), F.lit(0.0))
+    return rows.join(estimates.select(key, *MEANS, *WEIGHTS), key).select(*rows.columns, F.sqrt(F.greatest(squared, F.lit(0.0))).alias("distance"))
+
+
+def _robust_estimates(pooled: DataFrame) -> DataFrame:
+    """Centre and covariances of the half of each ``pool`` that lies closest together.
+
+    Each step takes the half nearest to the estimate before.  Its covariances
+    shrink with every step; a pool whose estimate has settled leaves.  Estimates
+    are written so that their size is known and a join with them need not gather
+    each pool in one task.
+    """
+    middle = pooled.groupBy("pool").agg(*(F.percentile_approx(k, 0.5).alias(m) for k, m in zip(STATISTICS, MEANS)))
+    middle = _with_weights(middle.select("*", *(F.lit(0.0).alias(k) for k in COVARIANCES))).withColumn("size", F.lit(float("inf")))
+    estimates = written(middle, "estimates")
+    settled = None
+    while True:
+        near = _with_distance(pooled, estimates, "pool")
+        half = written(near.groupBy("pool").agg(F.percentile_approx("distance", 0.5).alias("half")), "halves")
+        means = [F.avg(k).alias(m) for k, m in zip(STATISTICS, MEANS)]
+        spreads = [F.covar_pop(a, b).alias(k) for k, (a, b) in zip(COVARIANCES, PAIRS)]
+        refined = _with_weights(near.join(half, "pool").where("distance <= half").groupBy("pool").agg(*means, *spreads))
+        refined = written(refined.join(estimates.select("pool", F.col("size").alias("before")), "pool"), "estimates")
+        moving = F.col("size") < F.col("before") - SETTLED
+        done = refined.where(~moving).select("pool", *MEANS, *COVARIANCES)
+        settled = done if settled is None else settled.union(done)
+        estimates = refined.where(moving).drop("before")
+        if estimates.isEmpty():
+            return written(settled, "settled")
 
 
 # Names of pools: an origin is a JSON object, a language a JSON array, and this all documents.
 EVERYTHING = "[]"
 
 
-def _pools(rows: DataFrame) -> DataFrame:
-    """The pools that the documents of each ``origin`` help to estimate; ``own`` is the one that judges them.
+def _blended(origins: DataFrame, estimates: DataFrame) -> DataFrame:
+    """What is usual for each ``origin``: its own estimate, its language's and that of all documents, weighted by their documents.
 
-    A source of a language is judged by itself, a small one by its whole
-    language, and if that is small as well, by all documents.  Word length is
-    then taken from what is ``usual`` in each language, as languages differ in it.
+    ``origins`` has ``origin``, ``language`` and the numbers ``of_origin`` and ``of_language``.
     """
-    origins = rows.groupBy("origin", "language").agg(F.count("*").alias("of_origin"))
-    languages = rows.groupBy("language").agg(F.count("*").alias("of_language"), F.percentile_approx("word_length", 0.5).alias("usual"))
-    own = F.when(F.col("of_origin") >= MIN_GROUP, F.col("origin")).when(F.col("of_language") >= MIN_GROUP, F.col("language")).otherwise(EVERYTHING)
-    pools = origins.join(languages, "language").select("origin", "usual", own.alias("own"), F.explode(F.array("origin", "language", F.lit(EVERYTHING))).alias("pool"))
-    pools = pools.withColumn("usual", F.when(F.col("pool") == EVERYTHING, F.col("usual")).otherwise(0.0))
-    return written(pools.join(pools.select(F.col("own").alias("pool")).distinct(), "pool"), "pools")
+    columns = [*MEANS, *COVARIANCES]
+    levels = {"own": F.col("origin"), "near": F.col("language"), "all": F.lit(EVERYTHING)}
+    found = origins
+    for name, pool in levels.items():
+        of_level = estimates.select(F.col("pool").alias(f"{name}_pool"), F.struct(*columns).alias(name))
+        found = found.join(of_level, pool == F.col(f"{name}_pool"))
+    own, near = (F.col(n) / (F.col(n) + PRIOR_DOCUMENTS) for n in ("of_origin", "of_language"))
+    return found.select("origin", *((own * F.col(f"own.{k}") + (1 - own) * (near * F.col(f"near.{k}") + (1 - near) * F.col(f"all.{k}"))).alias(k) for k in columns))
 
 
 def judged(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Judge each row of ``docs`` by its text and by the other texts of its language and source.
 
-    Where those are few, the whole language or all of ``docs`` say what is usual.
+    The fewer those are, the more the whole language and all of ``docs`` say what is usual.
 
     ``docs`` needs ``doc_id``, ``text``, ``lang`` and ``source``.  Returns one
     row per row: ``doc_id``, the columns named in ``carry``, the counts named in
@@ -173,19 +201,15 @@ def judged(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
 
     origin = [F.to_json(F.struct("lang", "source")).alias("origin"), F.to_json(F.array("lang")).alias("language")]
     passed = written(rows.where("not base_failed").select("*", *origin, *(F.expr(x).alias(k) for k, (x, _) in STATISTICS.items())), "statistics")
-    placed = passed.join(_pools(passed), "origin").withColumn("word_length", F.col("word_length") - F.col("usual"))
-    pooled = placed.select("pool", *STATISTICS)
-    middle = pooled.groupBy("pool").agg(*(F.percentile_approx(k, 0.5).alias(f"mean_{k}") for k in STATISTICS))
-    weights = [F.lit(STATISTICS[a][1] ** -2 if a == b else 0.0).alias(f"{a}_{b}") for a, b in PAIRS]
-    # Written, as the halves below, so that its size is known and the join need not gather each pool in one task.
-    estimates = written(middle.select("*", *weights), "middles")
-    for _ in range(REFINEMENTS):
-        near = _with_distance(pooled, estimates)
-        half = written(near.groupBy("pool").agg(F.percentile_approx("distance", 0.5).alias("half")), "halves")
-        estimates = _estimates(near.join(half, "pool").where("distance <= half"))
+    languages = passed.groupBy("language").agg(F.count("*").alias("of_language"), F.percentile_approx("word_length", 0.5).alias("usual"))
+    origins = written(passed.groupBy("origin", "language").agg(F.count("*").alias("of_origin")).join(languages, "language"), "origins")
+    # Languages differ in the length of their words, so it is taken from what is usual in each.
+    placed = passed.join(origins.select("origin", "usual"), "origin").withColumn("word_length", F.col("word_length") - F.col("usual"))
+    pooled = placed.select(F.explode(F.array("origin", "language", F.lit(EVERYTHING))).alias("pool"), *STATISTICS)
+    estimates = written(_with_weights(_blended(origins, _robust_estimates(pooled))), "estimates")
 
     columns = ["row.*", *COUNTS, "base_failed"]
-    measured = _with_distance(placed.where("pool = own"), estimates).select(*columns, "distance", (F.col("distance") <= MAX_DISTANCE).alias("kept"))
+    measured = _with_distance(placed, estimates, "origin").select(*columns, "distance", (F.col("distance") <= MAX_DISTANCE).alias("kept"))
     return measured.union(rows.where("base_failed").select(*columns, F.lit(None).cast("double").alias("distance"), F.lit(False).alias("kept")))
 
 
