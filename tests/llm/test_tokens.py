@@ -143,6 +143,17 @@ def test_token_counts_of_given_and_odd_documents(spark, tables, texts, library):
     assert token_counts.write_flat_tokens(odd_docs(spark).limit(0), JSON, 50256).count() == 0
 
 
+def test_flat_tokens_lie_in_small_rows(spark, library):
+    """Rows of whole megabytes would fill the memory of the tasks that write and read them."""
+    texts = ["one two three " * 40_000, "", None, "four " * 9_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    blocks = token_counts.write_flat_tokens(docs, JSON, 50256).where("octet_length(ids) > 0")
+    rows = blocks.orderBy("block").collect()
+    assert max(len(r.ids) for r in rows) <= 1 << 16 and [r.block for r in rows] == list(range(len(rows)))
+    assert np.frombuffer(b"".join(r.ids for r in rows), "<u4").tolist() == [i for t in texts for i in [*library(t), 50256]]
+    assert sorted(r.n_tokens for r in token_counts.count_by_separator(blocks, 50256).collect()) == sorted(len(library(t)) for t in texts)
+
+
 def check_packing(rows, ids_of, capacity, partitions):
     by_sequence, by_doc = {}, {}
     for r in rows:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tidemark.llm.encoding import IDS, binary, encoded_slices, id_type, library_encoder, tokenizer_file
 from tidemark.llm.staging import read_documents, written
 
-BLOCK_IDS = 1 << 20
+# Parquet looks at the size of what it holds once in 100 rows and reads 4,096 rows at a time, so rows must be small.
+BLOCK_IDS = 1 << 11
 
 
 def _flat(tokenizer: str, separator: int):
@@ -21,22 +22,25 @@ def _flat(tokenizer: str, separator: int):
         encoder, end = library_encoder(tokenizer), np.array([separator], IDS).tobytes()
         file, block, place, rest = TaskContext.get().partitionId(), 0, 0, np.empty(0, IDS)
 
-        def row(ids: np.ndarray, names: pa.Array) -> pa.RecordBatch:
-            lists = pa.ListArray.from_arrays(pa.array([0, len(names)], pa.int32()), names)
-            columns = {"file": pa.array([file], pa.int32()), "block": pa.array([block], pa.int64()), "ids": binary([ids.tobytes()]), "place": pa.array([place], pa.int64()), "doc_ids": lists}
+        def rows(ids: np.ndarray, names: pa.Array) -> pa.RecordBatch:
+            # Names of the texts go with the first block; the ids are cut without regard to texts.
+            blocks = [ids[i : i + BLOCK_IDS].tobytes() for i in range(0, len(ids), BLOCK_IDS)] or [b""]
+            n = len(blocks)
+            lists = pa.ListArray.from_arrays(pa.array([0] + [len(names)] * n, pa.int32()), names)
+            columns = {
+                "file": pa.array([file] * n, pa.int32()), "block": pa.array(range(block, block + n), pa.int64()),
+                "ids": binary(blocks), "place": pa.array([place] * n, pa.int64()), "doc_ids": lists,
+            }
             return pa.RecordBatch.from_pydict(columns)
 
         part = None
         for part, encoded in encoded_slices(batches, encoder, end):
             rest = np.concatenate((rest, np.frombuffer(b"".join(encoded), IDS)))
-            names = part.column("doc_id")
-            while len(rest) >= BLOCK_IDS or len(names):
-                # Names of the texts go with any block; the ids are cut without regard to texts.
-                cut = BLOCK_IDS if len(rest) >= BLOCK_IDS else 0
-                yield row(rest[:cut], names)
-                block, place, rest, names = block + bool(cut), place + len(names), rest[cut:], names[:0]
+            names, full = part.column("doc_id"), len(rest) // BLOCK_IDS
+            yield rows(rest[: full * BLOCK_IDS], names)
+            block, place, rest = block + full, place + len(names), rest[full * BLOCK_IDS :]
         if len(rest):
-            yield row(rest, part.column("doc_id")[:0])
+            yield rows(rest, part.column("doc_id")[:0])
 
     return run
 
@@ -45,7 +49,7 @@ def write_flat_tokens(docs: DataFrame, tokenizer: str, separator: int) -> DataFr
     """Token ids of ``docs`` end to end, in blocks of equal size that documents may cross; a null text is empty.
 
     Rows: ``file``, ``block`` and ``ids`` (little-endian 32-bit).  Some rows
-    hold no ids but ``doc_ids``, the names of the file's documents from number ``place`` on.
+    also hold ``doc_ids``, the names of the file's documents from number ``place`` on; their ids may be empty.
     """
     schema = f"file int, block long, ids binary, place long, doc_ids array<{id_type(docs)}>"
     return written(docs.select("doc_id", "text").mapInArrow(_flat(tokenizer, separator), schema), "flat-tokens")
