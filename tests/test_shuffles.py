@@ -1,10 +1,14 @@
 """Full rows of all extracts are the bulk of the data, so jobs read and move them once."""
 
 from frames import plan_nodes
-from tidemark.booktrade import tables as booktrade
+from tidemark.booktrade import events, tables as booktrade
 from tidemark.operators.history import state_after
 
 
 def test_history_shuffles_once(spark, tables):
     state = state_after(booktrade.catalog_history(spark, tables), booktrade.LAST_EXTRACT)
     assert plan_nodes(state, ") Exchange", "hashpartitioning") == 1
+
+
+def test_enriched_stock_changes_read_catalogue_rows_once(spark, tables):
+    assert plan_nodes(events.enrich_stock_changes(spark, tables), ") Scan parquet", "title#") == 1

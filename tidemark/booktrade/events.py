@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.booktrade.chain_sql import CATALOG_EVENTS_SQL, STOCK_EVENTS_SQL
@@ -19,7 +19,7 @@ from tidemark.booktrade.tables import (
     table,
 )
 from tidemark.operators.align import DELETE, UNCHANGED
-from tidemark.operators.history import change_history, emitted_row
+from tidemark.operators.history import change_history, emitted_row, run_order
 from tidemark.spec import ChangeSpec
 
 DETAILS = ["title", "author", "publisher", "price"]
@@ -33,24 +33,29 @@ def enrich_stock_changes(spark: SparkSession, tables: str) -> DataFrame:
     case or outer white space only.  Both lookups find at most one book, so no change is lost or repeated.
     """
     manifest = table(spark, tables, "extract_manifest")
+    runs = run_order(catalog_lines(spark, tables), EXTRACT)
     dated = manifest.where(F.col("source") == STOCK).select(EXTRACT, "extract_date").distinct()
     valid = dated.join(extracts_by_date(manifest, [STOCK, CATALOG]), "extract_date").select(EXTRACT, F.col(CATALOG).alias("run"))
+    valid = valid.where(F.col("run").isin(runs))
 
     changes = stock_history(spark, tables).where(F.col("change_type") != UNCHANGED).select(EXTRACT, "change_type", emitted_row().alias("r"))
-    changes = changes.join(valid, EXTRACT, "left").select(
-        EXTRACT, "change_type", "run", *[f"r.{c}" for c in ("warehouse_code", "bin_code", "isbn_10", "qty_on_hand", "unit_cost")]
-    )
-
-    stored = catalog_history(spark, tables).where(F.col("change_type") != DELETE).select(F.col(EXTRACT).alias("run"), "stored")
-    book = F.struct("stored.isbn_10", *[f"stored.{c}" for c in DETAILS])
-    same_text = stored.select("run", F.col("stored.isbn_10").alias("isbn_10"), book.alias("same_text"))
-    same_book = stored.groupBy("run", clean_isbn(F.col("stored.isbn_10")).alias("book")).agg(F.min(book).alias("same_book"))
-    found = changes.withColumn("book", clean_isbn(F.col("isbn_10"))).join(same_book, ["run", "book"], "left").join(same_text, ["run", "isbn_10"], "left")
-    match = F.coalesce("same_text", "same_book")
-    return found.select(
-        EXTRACT, "change_type", "warehouse_code", "bin_code", "isbn_10", "qty_on_hand", "unit_cost",
-        match.isNotNull().alias("listed"), *[match[c].alias(c) for c in DETAILS],
-    )
+    columns = ["warehouse_code", "bin_code", "isbn_10", "qty_on_hand", "unit_cost"]
+    # One row per stock extract.
+    changes = changes.join(F.broadcast(valid), EXTRACT, "left").select(EXTRACT, "change_type", "run", *[f"r.{c}" for c in columns])
+    changes = changes.withColumn("book", clean_isbn(F.col("isbn_10")))
+
+    # A stored row holds from the run that stored it to the next one that changed its key.
+    events = catalog_history(spark, tables, runs=runs).where(F.col("change_type") != UNCHANGED)
+    events = events.select(clean_isbn(F.col("isbn_10")).alias("stored_book"), "isbn_10", F.col(EXTRACT).alias("since"), "stored").repartition("stored_book")
+    until = F.lead("since").over(Window.partitionBy("stored_book", "isbn_10").orderBy("since"))
+    details = F.struct("stored.isbn_10", *[f"stored.{c}" for c in DETAILS])
+    versions = events.select("stored_book", "since", until.alias("until"), details.alias("stored")).where("stored.isbn_10 is not null")
+
+    held = F.expr("book = stored_book and since <= run and (until is null or run < until)")
+    found = changes.join(versions, held, "left")
+    best = F.min(F.when(F.col("since").isNotNull(), F.struct((F.col("stored.isbn_10") != F.col("isbn_10")).alias("drifted"), "stored")))
+    found = found.groupBy("book", EXTRACT, "change_type", *columns).agg(best["stored"].alias("match"))
+    return found.select(EXTRACT, "change_type", *columns, F.col("match").isNotNull().alias("listed"), *[F.col("match")[c].alias(c) for c in DETAILS])
 
 
 def book_documents(spark: SparkSession, tables: str) -> DataFrame:
