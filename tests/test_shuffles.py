@@ -12,3 +12,7 @@ def test_history_shuffles_once(spark, tables):
 
 def test_enriched_stock_changes_read_catalogue_rows_once(spark, tables):
     assert plan_nodes(events.enrich_stock_changes(spark, tables), ") Scan parquet", "title#") == 1
+
+
+def test_book_documents_move_catalogue_rows_once(spark, tables):
+    assert plan_nodes(events.publish_book_documents(spark, tables), ") Exchange", "title#") == 1

@@ -63,14 +63,17 @@ def book_documents(spark: SparkSession, tables: str) -> DataFrame:
     days = extracts_by_date(table(spark, tables, "extract_manifest"), [CATALOG, STOCK]).toDF("extract_date", "catalog_extract", "stock_extract")
     clean = clean_isbn(F.col("isbn_10"))
     # The key text that is already clean counts, else the first one.
-    first = F.min(F.struct((F.col("isbn_10") != clean).alias("drifted"), "isbn_10", *DETAILS))
-    books = catalog_lines(spark, tables).groupBy(F.col(EXTRACT).alias("catalog_extract"), clean.alias("isbn")).agg(first.alias("book"))
+    first = F.min(F.struct((F.col("isbn_10") != F.col("isbn")).alias("drifted"), "isbn_10", *DETAILS))
+    # Books meet their stock and, later, their documents of other dates by number alone, so they are shuffled once.
+    lines = catalog_lines(spark, tables).select(F.col(EXTRACT).alias("catalog_extract"), clean.alias("isbn"), "isbn_10", *DETAILS)
+    books = lines.repartition("isbn").groupBy("isbn", "catalog_extract").agg(first.alias("book"))
     bins = stock_rows(spark, tables).select(F.col(EXTRACT).alias("stock_extract"), "warehouse_code", "bin_code", "isbn_10", "qty_on_hand").distinct()
     held = bins.groupBy("stock_extract", clean.alias("isbn"), "warehouse_code").agg(F.sum(F.coalesce("qty_on_hand", F.lit(0))).alias("qty"))
-    # One entry per warehouse.
+    # One entry per warehouse, then one per extract.
     held = held.groupBy("stock_extract", "isbn").agg(F.sort_array(F.collect_list(F.struct("warehouse_code", "qty"))).alias("stock"))
-    documents = books.join(days, "catalog_extract").join(held, ["stock_extract", "isbn"], "left")
-    stock = F.coalesce("stock", F.array().cast(held.schema["stock"].dataType))
+    held = held.groupBy("isbn").agg(F.map_from_entries(F.collect_list(F.struct("stock_extract", "stock"))).alias("held"))
+    documents = books.join(F.broadcast(days), "catalog_extract").join(held, "isbn", "left")
+    stock = F.coalesce(F.col("held")[F.col("stock_extract")], F.array().cast(held.schema["held"].dataType.valueType))
     return documents.select("extract_date", F.col("isbn").alias("isbn_10"), *[F.col("book")[c].alias(c) for c in DETAILS], stock.alias("stock"))
 
 
