@@ -40,8 +40,8 @@ def test_history_is_one_shuffle_by_key(spark, tables):
     lines = spark.read.parquet(f"{tables}/catalog_extracts.parquet")
     p = plan(change_history(lines, SPEC))
     assert not re.search(PYTHON, p)
-    assert len(re.findall(r"Exchange hashpartitioning\(_tm_k#", p)) == 1
-    assert len(re.findall(r"Exchange hashpartitioning", p)) == 2
+    assert len(re.findall(r"Exchange hashpartitioning\(isbn_10#", p)) == 1
+    assert len(re.findall(r"Exchange hashpartitioning", p)) == 1
     assert "BroadcastHashJoin" in p
 
 
