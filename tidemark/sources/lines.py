@@ -19,6 +19,8 @@ NULL.  The first record of a file is its header.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -192,12 +194,12 @@ def conform_records(records: DataFrame, spec: ChangeSpec, only_well_formed: bool
     reordered columns land under their own names.
     """
     declared = F.array(*[F.lit(c) for c in spec.columns])
-    complete = F.forall(declared, lambda c: F.array_contains(F.col("header"), c))
+    complete = reduce(and_, [F.array_contains("header", c) for c in spec.columns])
     if refuse_incomplete:
         lacking = F.array_join(F.array_except(declared, F.col("header")), ", ")
         complete = F.when(complete, True).otherwise(F.raise_error(F.concat(F.lit("a file header lacks declared columns: "), lacking)).cast("boolean"))
-    m = internal("m")
     kept = well_formed(records) if only_well_formed else records
-    rows = kept.where(complete).withColumn(m, field_map(F.col("header"), F.col("fields")))
     keep = [c for c in records.columns if c not in ("record", "raw", "fields", "header")]
-    return rows.select(*[col(c) for c in keep], *[F.element_at(F.col(m), F.lit(c)).alias(c) for c in spec.columns])
+    # The field at the name's first position in the header; NULL if the record ends before it.
+    values = [F.get("fields", (F.array_position("header", c) - 1).cast("int")).alias(c) for c in spec.columns]
+    return kept.where(complete).select(*[col(c) for c in keep], *values)
